@@ -11,6 +11,7 @@ from pricegrid.functions.columns import (
     hour_timestamp as hour_timestamp_column,
 )
 from pricegrid.operators import daily as D
+from pricegrid.plans.positions import positions_in_order
 from pricegrid.schemas import PRICE_HISTORY, STORED_DAILY_STATS, STORED_PRICES
 from pricegrid.sources import tables as TB
 
@@ -66,35 +67,6 @@ def chronological(spark: SparkSession, tables: str, limit: int | None = None) ->
                       "price_date", "price_hour", "price", "unit")
 
 
-def positions_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                       out_col: str) -> DataFrame:
-    """1-based position of each row within its group in a total order.
-
-    Rows are range-partitioned and sorted on (group, order), so each task
-    holds a contiguous slice of the order. Positions inside a slice come from
-    the sorted scan; a small table of per-slice counts (one row per task and
-    group) gives each slice its offset. No group has to fit in one task.
-    The order must be total (a unique key), which makes the positions
-    deterministic on recomputation; the sorted slices are checkpointed so
-    both uses read the same rows.
-    """
-    keys = group_cols + order_cols
-    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    sliced = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_slice", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    counts = (sliced.groupBy("_slice", *group_cols)
-              .agg(F.min("_mid").alias("_first_mid"), F.count(F.lit(1)).alias("_n")))
-    w = (Window.partitionBy(*group_cols).orderBy("_slice")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (sliced.join(offsets.select("_slice", *group_cols, "_first_mid", "_offset"),
-                        ["_slice", *group_cols])
-            .withColumn(out_col, F.col("_offset") + (F.col("_mid") - F.col("_first_mid")) + 1)
-            .drop("_slice", "_mid", "_first_mid", "_offset"))
-
-
 def scan_prices(spark: SparkSession, tables: str) -> DataFrame:
     return TB.scan_prices(TB.read_table(spark, tables, STORED_PRICES))
 

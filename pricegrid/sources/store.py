@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricegrid.session import checkpoint_root
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -106,7 +107,7 @@ class MonthStore:
     def create(self, rows: DataFrame) -> None:
         """Write the whole table, partitioned by month."""
         (rows.withColumn("price_month", month_of(F.col(self.date_col)))
-         .repartition("price_month")
+         .sortWithinPartitions("price_month")
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("price_month").parquet(self.path))
 
@@ -126,8 +127,10 @@ class MonthStore:
         ``merged`` is checkpointed first so the write does not read the files
         it replaces.
         """
-        stable = merged.withColumn("price_month", month_of(F.col(self.date_col))).checkpoint(eager=True)
-        (stable.repartition("price_month")
+        checkpoint_root(self.spark)
+        stable = (merged.withColumn("price_month", month_of(F.col(self.date_col)))
+                  .checkpoint(eager=True))
+        (stable.sortWithinPartitions("price_month")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("price_month").parquet(self.path))
 
