@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricegrid.functions.columns import pct_change
+from pricegrid.functions.columns import pct_change, round_label
 from pricegrid.operators.analytics import (
     Period,
     _band_struct,
@@ -67,7 +67,8 @@ def period_metrics(prices: DataFrame, period: Period, threshold: float = DEFAULT
 
 
 def _fmt(template: str, *cols: Column) -> Column:
-    return F.format_string(template, *[F.round(c, 1) for c in cols])
+    """A message with numbers written to one decimal, rounded half away from zero."""
+    return F.format_string(template, *[round_label(c, 1) for c in cols])
 
 
 def trend_rule(pct: float = DEFAULT_TREND_PCT) -> Column:
@@ -76,11 +77,11 @@ def trend_rule(pct: float = DEFAULT_TREND_PCT) -> Column:
     down = F.col("has_previous") & (change < F.lit(-float(pct)))
     return (F.when(up, F.struct(F.lit(1).alias("rule_order"), F.lit("trend_up").alias("code"),
                                 change.alias("metric"),
-                                _fmt("Mean price rose %.1f%% against the previous period",
+                                _fmt("Mean price rose %s%% against the previous period",
                                      change).alias("message")))
             .when(down, F.struct(F.lit(1).alias("rule_order"), F.lit("trend_down").alias("code"),
                                  (-change).alias("metric"),
-                                 _fmt("Mean price fell %.1f%% against the previous period",
+                                 _fmt("Mean price fell %s%% against the previous period",
                                       -change).alias("message"))))
 
 
@@ -88,7 +89,7 @@ def volatility_rule(pct: float = DEFAULT_VOLATILITY_PCT) -> Column:
     v = F.col("volatility_pct")
     return F.when(v > F.lit(float(pct)), F.struct(
         F.lit(2).alias("rule_order"), F.lit("high_volatility").alias("code"), v.alias("metric"),
-        _fmt("High volatility: the standard deviation is %.1f%% of the mean price", v)
+        _fmt("High volatility: the standard deviation is %s%% of the mean price", v)
         .alias("message")))
 
 
@@ -96,16 +97,16 @@ def high_price_rule(threshold: float = DEFAULT_THRESHOLD, pct: float = DEFAULT_H
     h = F.col("high_pct")
     return F.when(h > F.lit(float(pct)), F.struct(
         F.lit(3).alias("rule_order"), F.lit("high_price_risk").alias("code"), h.alias("metric"),
-        F.format_string(f"High-price risk: %.1f%% of hours are above {threshold:g} EUR/MWh",
-                        F.round(h, 1)).alias("message")))
+        F.format_string(f"High-price risk: %s%% of hours are above {threshold:g} EUR/MWh",
+                        round_label(h, 1)).alias("message")))
 
 
 def band_spread_rule(pct: float = DEFAULT_SPREAD_PCT) -> Column:
     s = F.col("spread_pct")
     return F.when(s > F.lit(float(pct)), F.struct(
         F.lit(4).alias("rule_order"), F.lit("band_dispersion").alias("code"), s.alias("metric"),
-        F.format_string("Strong band dispersion: %s is %.1f%% dearer than %s",
-                        F.col("dearest_band"), F.round(s, 1), F.col("cheapest_band"))
+        F.format_string("Strong band dispersion: %s is %s%% dearer than %s",
+                        F.col("dearest_band"), round_label(s, 1), F.col("cheapest_band"))
         .alias("message")))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricegrid.functions.columns import parse_hour_text
 from pricegrid.session import checkpoint_root
 
 
@@ -163,28 +164,32 @@ def write_prices_csv(batch: DataFrame, path: str, label_cols: list[str]) -> None
 
 def read_prices_csv(spark: SparkSession, paths: list[str] | str,
                     label_schema: T.StructType | None = None) -> DataFrame:
-    """Read processed price CSV files with a header and an explicit schema.
-
-    Fields that do not parse are null ('NaN' included); a missing path fails
-    the read. ``label_schema`` types the folder labels of a partitioned write.
+    """Read processed price CSV files with a header; a missing path is an error.
+
+    The files are read as text with an explicit schema and each field is
+    parsed by the store's rules: ``fecha`` a date only when written
+    YYYY-MM-DD, ``hora`` and ``precio_kwh`` numbers with surrounding blanks
+    ignored ('NaN' and unparsable text read as null), ``unidad`` exactly as
+    written with empty text as null. ``label_schema`` types the folder labels
+    of a partitioned write.
     """
-    fields = [
-        T.StructField("fecha", T.DateType()),
-        T.StructField("hora", T.IntegerType()),
-        T.StructField("precio_kwh", T.DoubleType()),
-        T.StructField("unidad", T.StringType()),
-    ]
-    schema = T.StructType(fields + (list(label_schema.fields) if label_schema else []))
+    text = [T.StructField(c, T.StringType()) for c in ("fecha", "hora", "precio_kwh", "unidad")]
+    schema = T.StructType(text + (list(label_schema.fields) if label_schema else []))
     paths = [paths] if isinstance(paths, str) else list(paths)
     for p in paths:
         if not _exists(spark, p):
             raise FileNotFoundError(p)
-    df = (spark.read.schema(schema)
-          .option("header", True)
-          .option("mode", "PERMISSIVE")
-          .option("dateFormat", "yyyy-MM-dd")
-          .option("ignoreLeadingWhiteSpace", True)
-          .option("ignoreTrailingWhiteSpace", True)
-          .csv(paths))
-    return df.withColumn("precio_kwh", F.nanvl("precio_kwh", F.lit(None).cast("double")))
-
+    raw = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(paths))
+    fecha = F.when(F.col("fecha").rlike(r"^\d{4}-\d{2}-\d{2}$"),
+                   F.try_to_date(F.col("fecha"), "yyyy-MM-dd"))
+    price = F.trim(F.col("precio_kwh")).try_cast("double")
+    labels = [f.name for f in label_schema.fields] if label_schema else []
+    return raw.select(
+        *labels,
+        fecha.alias("fecha"),
+        parse_hour_text("hora").alias("hora"),
+        F.nanvl(price, F.lit(None).cast("double")).alias("precio_kwh"),
+        F.when(F.col("unidad") != "", F.col("unidad")).alias("unidad"),
+    )
