@@ -105,14 +105,19 @@ def insert_only_batch(spark: SparkSession, tables: str) -> DataFrame:
                         F.col("price_value").alias("price"), "unit")
 
 
+NEW_ROW_COLUMNS = ["seq", "series_id", "price_date", "price_hour", "price", "unit"]
+
+
 def new_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Valid insert-only landed rows whose hour is not in the history."""
-    return M.new_rows(insert_only_batch(spark, tables), TB.read_history(spark, tables))
+    return (M.new_rows(insert_only_batch(spark, tables), TB.read_history(spark, tables))
+            .select(*NEW_ROW_COLUMNS))
 
 
 def new_rows_scoped(spark: SparkSession, tables: str) -> DataFrame:
     """The rows of :func:`new_rows`, checked only against stored rows on the batch's dates."""
-    return M.new_rows_scoped(insert_only_batch(spark, tables), TB.read_history(spark, tables))
+    return (M.new_rows_scoped(insert_only_batch(spark, tables), TB.read_history(spark, tables))
+            .select(*NEW_ROW_COLUMNS))
 
 
 def history_table(spark: SparkSession, tables: str, append_dir: str | None = None) -> HistoryTable:
@@ -154,7 +159,7 @@ def load_landed_insert_only(spark: SparkSession, tables: str,
     table = history_table(spark, tables, os.path.join(out, "history"))
     batch = valid.select("seq", "series_id", "price_date", "price_hour",
                          F.col("price_value").alias("price"), "unit")
-    fresh = M.new_rows(batch, TB.history_prices(table.read()))
+    fresh = M.new_rows(batch, TB.history_prices(table.read())).select(*NEW_ROW_COLUMNS)
     staged = os.path.join(out, "appended")
     fresh.write.mode("overwrite").parquet(staged)
     appended = spark.read.parquet(staged)

@@ -36,7 +36,8 @@ def rebuild_daily_stats(spark: SparkSession, tables: str, now=None) -> DataFrame
     from pricegrid.plans.load_jobs import default_now, write_stats_table
 
     stats = TB.read_stored_stats(spark, tables)
-    now = now if now is not None else default_now(spark, tables)
+    now = now if now is not None else default_now(spark, tables, STORED_DAILY_STATS,
+                                                  "fecha_creacion")
     rebuilt = D.rebuild_daily_stats(stats, TB.read_stored_prices(spark, tables), now)
     return write_stats_table(spark, rebuilt, "rebuild_daily_stats")
 
