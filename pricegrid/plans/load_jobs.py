@@ -225,16 +225,31 @@ def upsert_landed_batch(valid: DataFrame) -> DataFrame:
             .select(*KEY, "price", "unit"))
 
 
+def stage_landed(spark: SparkSession, rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse and check landed rows once; write the quarantine and the deduplicated batch.
+
+    Returns (batch, quarantine) read back from the run folder, so later steps
+    read the small typed batch instead of parsing the landed text again.
+    """
+    typed = Q.typed_landed(rows)
+    typed_path = os.path.join(out, "typed")
+    typed.write.mode("overwrite").parquet(typed_path)
+    typed = spark.read.parquet(typed_path)
+    quarantine_path = os.path.join(out, "quarantine")
+    Q.quarantined(typed).write.mode("overwrite").parquet(quarantine_path)
+    batch_path = os.path.join(out, "batch")
+    upsert_landed_batch(Q.accepted(typed)).write.mode("overwrite").parquet(batch_path)
+    return spark.read.parquet(batch_path), spark.read.parquet(quarantine_path)
+
+
 def load_landed_upsert(spark: SparkSession, tables: str, now=None,
                        out: str | None = None) -> DataFrame:
     """Batch upsert of all landed rows of upsert series; returns the merged price table."""
     out = out or run_folder(spark, "upsert_load")
-    rows = landed(spark, tables, UPSERT)
     now = now if now is not None else default_now(spark, tables)
-    valid, quarantine = Q.split_landed(rows)
-    quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    batch, _ = stage_landed(spark, landed(spark, tables, UPSERT), out)
     stores = PriceStores(spark, out).seed(tables)
-    upsert_batch(stores, upsert_landed_batch(valid), now)
+    upsert_batch(stores, batch, now)
     return stores.read_prices().select(*KEY, "price", "unit", "created_at")
 
 
@@ -246,9 +261,9 @@ def upsert_prices(spark: SparkSession, tables: str, since=None, now=None,
     if since is not None:
         rows = rows.where(F.col("landed_at") >= F.lit(str(since)).cast("timestamp_ntz"))
     now = now if now is not None else default_now(spark, tables)
-    valid = Q.valid_landed(rows)
+    batch, _ = stage_landed(spark, rows, out)
     stores = PriceStores(spark, out).seed(tables)
-    upsert_batch(stores, upsert_landed_batch(valid), now, refresh_stats=False)
+    upsert_batch(stores, batch, now, refresh_stats=False)
     return stores.read_prices().select(*KEY, "price", "unit", "created_at")
 
 
