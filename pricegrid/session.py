@@ -75,3 +75,24 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run below the checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Tasks that run Python (the API fetcher) unpickle objects of this
+    package. Installed on every executor it needs nothing; otherwise the
+    package is zipped once into the checkpoint folder and added with
+    ``addPyFile``.
+    """
+    if spark.conf.get("pricegrid.shipped", "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_root(spark), "packages", uuid.uuid4().hex[:12])
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "pricegrid"), "zip",
+                                  os.path.dirname(package_dir), "pricegrid")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("pricegrid.shipped", "true")
