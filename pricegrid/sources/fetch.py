@@ -77,15 +77,17 @@ class ArchiveTransport:
         self.archive = archive
 
     def __call__(self, request: dict) -> tuple[int, str | None]:
+        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
-        folder = os.path.join(
-            self.archive, f"series_id={urllib.parse.quote(request['series_id'], safe='')}",
-            f"range_start={request['range_start']}", f"range_end={request['range_end']}")
-        if not os.path.isdir(folder):
+        fs, root = pafs.FileSystem.from_uri(self.archive if "://" in self.archive
+                                            else os.path.abspath(self.archive))
+        folder = "/".join([
+            root.rstrip("/"), f"series_id={urllib.parse.quote(request['series_id'], safe='')}",
+            f"range_start={request['range_start']}", f"range_end={request['range_end']}"])
+        if fs.get_file_info(folder).type != pafs.FileType.Directory:
             return 404, None
-        table = pq.read_table(folder, columns=["body"])
-        bodies = table.column("body").to_pylist()
+        bodies = pq.read_table(folder, columns=["body"], filesystem=fs).column("body").to_pylist()
         return (200, bodies[0]) if bodies else (404, None)
 
 
