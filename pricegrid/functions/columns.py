@@ -60,7 +60,7 @@ def local_date_hour(text: Column | str) -> tuple[Column, Column]:
 def positional_date(text: Column | str) -> Column:
     """Fallback date: the first ten characters read as YYYY-MM-DD."""
     head = F.substring(_col(text), 1, 10)
-    return F.when(head.rlike(_ISO_DATE_SHAPE), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(_ISO_DATE_SHAPE), head.try_cast("date"))
 
 
 def positional_hour(text: Column | str) -> Column:
@@ -146,7 +146,7 @@ def clean_price(price: Column | str) -> Column:
 def parse_iso_date_text(text: Column | str) -> Column:
     """A date written YYYY-MM-DD, surrounding blanks ignored; null otherwise."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(_ISO_DATE_SHAPE), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(_ISO_DATE_SHAPE), t.try_cast("date"))
 
 
 def parse_hour_text(text: Column | str) -> Column:
