@@ -167,6 +167,11 @@ def recommendations(prices: DataFrame, bands: bool = True) -> DataFrame:
     monitoring. With bands off only the monitoring advice is given.
     """
     ext = extremes_of_bands(band_aggregates(prices)).where(F.col("dearest_band").isNotNull())
+    return recommendations_from(ext, bands)
+
+
+def recommendations_from(ext: DataFrame, bands: bool = True) -> DataFrame:
+    """The recommendations from rows carrying ``dearest_band`` and ``cheapest_band``."""
     monitor = F.struct(F.lit(3).alias("rule_order"), F.lit("keep_monitoring").alias("code"),
                        F.lit(None).cast("string").alias("band"),
                        F.lit("Keep monitoring price volatility, above all in the critical hours")
@@ -187,4 +192,4 @@ def recommendations(prices: DataFrame, bands: bool = True) -> DataFrame:
 
 
 __all__ = ["period_metrics", "trend_signal", "volatility_signal", "high_price_signal",
-           "band_spread_signal", "insights", "recommendations"]
+           "band_spread_signal", "insights", "recommendations", "recommendations_from"]

@@ -1,8 +1,9 @@
 """The whole price-risk report for every series over one period.
 
 The period (and the previous period) is read once with the date bounds
-pushed into the Parquet scan and persisted; every figure is then one
-grouped aggregate over that slice. :class:`MarketReport` holds the figures
+pushed into the Parquet scan and persisted. The figures come from four
+grouped passes over that slice (per series, per series and hour, per
+series and day, per series and price), not one pass per figure. :class:`MarketReport` holds the figures
 as separate DataFrames; :meth:`MarketReport.long` stacks them into one
 table ``series_id, section, item, position, value, label`` for storage or
 display.
@@ -16,17 +17,21 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricegrid.functions.columns import pct_change, weekday_number
 from pricegrid.operators import analytics as A
 from pricegrid.operators import insights as R
 from pricegrid.operators.analytics import Period
 from pricegrid.plans.common import history_for, resolve_period
 from pricegrid.schemas import (
+    DEFAULT_BANDS,
     DEFAULT_HIGH_PCT,
     DEFAULT_HISTOGRAM_BINS,
     DEFAULT_SPREAD_PCT,
     DEFAULT_THRESHOLD,
     DEFAULT_TREND_PCT,
     DEFAULT_VOLATILITY_PCT,
+    PERCENTILES,
+    WEEKDAYS_ES,
 )
 
 
@@ -118,35 +123,130 @@ def _melt(df: DataFrame, section: str, value_cols: list[str], position: str | No
                     "value", "label"))
 
 
+def _weekday_structs(mask: Column) -> list[Column]:
+    wd = weekday_number("price_date")
+    out = []
+    for i, name in enumerate(WEEKDAYS_ES):
+        p = F.when(mask & (wd == i), F.col("price"))
+        out.append(F.struct(F.lit(i).alias("weekday"), F.lit(name).alias("weekday_es"),
+                            F.avg(p).alias("avg_price"), F.stddev_samp(p).alias("std_price")))
+    return out
+
+
+def series_figures(rows: DataFrame, period: Period, threshold: float = DEFAULT_THRESHOLD,
+                   bands=DEFAULT_BANDS) -> DataFrame:
+    """Every per-series figure of the report in one grouped pass.
+
+    ``rows`` hold the current and the previous period; each aggregate is
+    masked to the period it belongs to. One row per series with a row in
+    the current period.
+    """
+    prev = period.previous()
+    d, p = F.col("price_date"), F.col("price")
+    cur, old = period.contains(d), prev.contains(d)
+    cur_p, old_p = F.when(cur, p), F.when(old, p)
+    fractions = F.array(*[F.lit(q / 100.0) for q, _ in PERCENTILES])
+    agg = (rows.groupBy("series_id")
+           .agg(F.count_if(cur).alias("row_count"),
+                F.count(cur_p).alias("priced_rows"),
+                F.avg(cur_p).alias("avg_price"), F.max(cur_p).alias("max_price"),
+                F.min(cur_p).alias("min_price"), F.stddev_samp(cur_p).alias("std_price"),
+                F.count_if(cur & (p > F.lit(float(threshold)))).alias("high_hours"),
+                F.count_if(old).alias("prev_rows"),
+                F.avg(old_p).alias("prev_avg"), F.max(old_p).alias("prev_max"),
+                F.min(old_p).alias("prev_min"),
+                F.array(*[A._band_struct(b, threshold, mask=cur) for b in bands]).alias("bands"),
+                F.array(*_weekday_structs(cur)).alias("weekdays"),
+                F.percentile(cur_p, fractions).alias("pcts"))
+           .where(F.col("row_count") > 0))
+    ext = A.extreme_band_columns(F.col("bands"))
+    return agg.select("*", *[c.alias(n) for n, c in ext.items()])
+
+
 def build_report(rows: DataFrame, period: Period, threshold: float = DEFAULT_THRESHOLD,
                  bins: int = DEFAULT_HISTOGRAM_BINS, trend_pct: float = DEFAULT_TREND_PCT,
                  volatility_pct: float = DEFAULT_VOLATILITY_PCT,
                  high_pct: float = DEFAULT_HIGH_PCT, spread_pct: float = DEFAULT_SPREAD_PCT,
                  bands: bool = True) -> MarketReport:
-    """All figures from the rows of the period and the previous period."""
+    """All figures from the rows of the period and the previous period.
+
+    Four grouped passes over the rows: per series, per series and hour of
+    day, per series and day, and per series and distinct price (the
+    histogram). The small per-series and per-hour results are persisted and
+    every figure is a projection or a second-level aggregate of them.
+    """
     cur = A.in_period(rows, period)
-    risk = A.hourly_risk(cur, period, threshold)
-    metrics = R.period_metrics(rows, period, threshold)
+    s = series_figures(rows, period, threshold).persist(StorageLevel.MEMORY_AND_DISK)
+    h = F.col("price_hour")
+    hourly = (cur.groupBy("series_id", "price_hour")
+              .agg(F.avg("price").alias("avg_price"),
+                   F.avg(F.col("price").cast(A.EXACT)).alias("_exact"),
+                   F.count_if(F.col("price") > F.lit(float(threshold))).alias("high_count"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    days = period.days
+    risk = (hourly.where(F.col("high_count") > 0)
+            .select("series_id", "price_hour", "high_count", F.lit(days).alias("days"),
+                    (F.lit(100.0) * F.col("high_count") / F.lit(days)).alias("risk_pct")))
+    label, _ = A.band_of(h)
+    has_prev = F.col("prev_rows") > 0
+
+    def change(name: str) -> Column:
+        return (F.when(has_prev, pct_change(f"{name}_price", f"prev_{name}"))
+                .otherwise(F.lit(0.0)).alias(f"{name}_change_pct"))
+
+    comparison = s.select("series_id", F.col("avg_price").alias("cur_avg"),
+                          F.col("max_price").alias("cur_max"), F.col("min_price").alias("cur_min"),
+                          "prev_avg", "prev_max", "prev_min", has_prev.alias("has_previous"),
+                          change("avg"), change("max"), change("min"))
+    metrics = s.select(
+        "series_id", has_prev.alias("has_previous"),
+        F.when(has_prev, pct_change("avg_price", "prev_avg")).otherwise(F.lit(0.0))
+        .alias("avg_change_pct"),
+        (F.try_divide(F.col("std_price"), F.col("avg_price")) * F.lit(100.0)).alias("volatility_pct"),
+        (F.lit(100.0) * F.col("high_hours") / F.col("row_count")).alias("high_pct"),
+        pct_change("dearest_avg", "cheapest_avg").alias("spread_pct"),
+        "dearest_band", "cheapest_band")
+    priced = F.col("_exact").isNotNull()
+    item = F.struct(h.alias("hour"), F.col("avg_price").alias("avg"))
+    extreme_hours = (hourly.groupBy("series_id")
+                     .agg(F.max_by(item, F.when(priced, F.struct(F.col("_exact"), -h))).alias("_max"),
+                          F.min_by(item, F.when(priced, F.struct(F.col("_exact"), h))).alias("_min"))
+                     .where(F.col("_max").isNotNull())
+                     .select("series_id", F.col("_max.hour").alias("max_hour"),
+                             F.col("_max.avg").alias("max_avg"), F.col("_min.hour").alias("min_hour"),
+                             F.col("_min.avg").alias("min_avg")))
     return MarketReport(
-        kpis=A.period_kpis(cur),
-        exceedance=A.threshold_exceedance(cur, threshold),
-        volatility=A.volatility(cur),
-        comparison=A.compare_periods(rows, period),
-        bands=A.band_stats(cur, threshold),
-        band_hourly=A.band_hourly_profile(cur),
-        band_spread=A.band_spread(cur),
-        extreme_bands=A.extreme_bands(cur),
-        hourly_profile=A.hourly_profile(cur),
-        extreme_hours=A.extreme_hours(cur),
-        weekday=A.weekday_stats(cur),
+        kpis=s.select("series_id", "avg_price", "max_price", "min_price", "std_price",
+                      "row_count", "priced_rows"),
+        exceedance=s.select("series_id", "high_hours", F.col("row_count").alias("total_rows"),
+                            (F.lit(100.0) * F.col("high_hours") / F.col("row_count"))
+                            .alias("high_pct")),
+        volatility=s.select("series_id", (F.try_divide(F.col("std_price"), F.col("avg_price"))
+                                          * F.lit(100.0)).alias("volatility_pct")),
+        comparison=comparison,
+        bands=(s.select("series_id", F.inline("bands"))
+               .select("series_id", "band", "band_order", "avg_price", "max_price", "min_price",
+                       "std_price", "high_hours", "total_hours",
+                       F.try_divide(F.lit(100.0) * F.col("high_hours"), F.col("total_hours"))
+                       .alias("high_pct"))),
+        band_hourly=hourly.select("series_id", label.alias("band"), "price_hour", "avg_price"),
+        band_spread=s.select("series_id", F.col("dearest_avg").alias("max_band_avg"),
+                             F.col("cheapest_avg").alias("min_band_avg"),
+                             pct_change("dearest_avg", "cheapest_avg").alias("spread_pct")),
+        extreme_bands=s.where(F.col("dearest_band").isNotNull()).select(
+            "series_id", "dearest_band", "dearest_avg", "cheapest_band", "cheapest_avg"),
+        hourly_profile=hourly.select("series_id", "price_hour", "avg_price"),
+        extreme_hours=extreme_hours,
+        weekday=s.select("series_id", F.inline("weekdays")),
         daily_average=A.daily_average(cur),
-        percentiles=A.price_percentiles(cur),
+        percentiles=s.select("series_id", F.inline(A._percentile_rows(F.col("pcts")))),
         histogram=A.price_histogram(cur, bins),
         hourly_risk=risk,
         worst_risk_hour=A.worst_risk_hour(risk),
         insights=R.insights(metrics, threshold, trend_pct, volatility_pct, high_pct,
                             spread_pct, bands),
-        recommendations=R.recommendations(cur, bands),
+        recommendations=R.recommendations_from(
+            s.where(F.col("dearest_band").isNotNull()), bands),
     )
 
 

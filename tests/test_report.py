@@ -178,3 +178,40 @@ def test_band_boundaries(spark):
     got = {r.price_hour: r.band for r in A.assign_bands(rows).collect()}
     assert got == {7: "Valle (0-7h)", 8: "Llano (8-17h)", 17: "Llano (8-17h)",
                    18: "Punta (18-23h)", 24: None}
+
+
+@pytest.mark.parametrize("section,job,cols", [
+    ("kpis", "period_kpis", ["avg_price", "max_price", "min_price", "std_price", "row_count"]),
+    ("exceedance", "threshold_exceedance", ["high_hours", "total_rows", "high_pct"]),
+    ("volatility", "volatility", ["volatility_pct"]),
+    ("comparison", "compare_periods", ["cur_avg", "prev_avg", "avg_change_pct", "min_change_pct"]),
+    ("band_spread", "band_spread", ["max_band_avg", "min_band_avg", "spread_pct"]),
+    ("extreme_hours", "extreme_hours", ["max_hour", "max_avg", "min_hour", "min_avg"]),
+    ("worst_risk_hour", "worst_risk_hour", ["worst_hour", "high_count", "risk_pct"]),
+])
+def test_report_sections_equal_standalone_jobs(spark, data_root, section, job, cols):
+    folder = os.path.join(data_root, "sf0.01")
+    start, end = date(2024, 11, 15), date(2024, 12, 10)
+    long = report.market_report(spark, folder, start, end).where(f"section = '{section}'")
+    got = {(r.series_id, r.item): r.value for r in long.collect()}
+    want = getattr(report_jobs, job)(spark, folder, start, end).collect()
+    assert want
+    for row in want:
+        for c in cols:
+            v = row[c]
+            g = got[(row.series_id, c)]
+            assert (g is None and v is None) or g == pytest.approx(float(v), rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("section,job", [
+    ("bands", "band_stats"), ("weekday", "weekday_stats"), ("percentiles", "price_percentiles"),
+    ("histogram", "price_histogram"), ("hourly_risk", "hourly_risk"),
+    ("hourly_profile", "hourly_profile"), ("insights", "insights"),
+    ("recommendations", "recommendations"), ("daily_average", "daily_average"),
+])
+def test_report_section_row_counts(spark, data_root, section, job):
+    folder = os.path.join(data_root, "sf0.01")
+    start, end = date(2024, 11, 15), date(2024, 12, 10)
+    fig = report.market_report(spark, folder, start, end).where(f"section = '{section}'")
+    keys = fig.select("series_id", "position", "label").distinct().count()
+    assert keys == getattr(report_jobs, job)(spark, folder, start, end).count()
