@@ -49,25 +49,29 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
+_PRIVATE_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables, stores and streaming checkpoints
     below it, so it must be on storage every executor can reach. Only a
-    local-mode session without the setting gets a private folder of its own.
+    local-mode session without the setting gets a private folder of its own,
+    made once per Spark context.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = _PRIVATE_ROOTS.get(id(sc))
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder on a cluster")
+        if not (sc.master or "").startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="pricegrid-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        _PRIVATE_ROOTS[id(sc)] = root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 

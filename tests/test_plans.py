@@ -48,3 +48,11 @@ def test_upsert_reads_only_touched_months(spark, tmp_path):
     stores.prices.create(rows)
     plan = plan_of(stores.prices.read_months(["2024-03"]))
     assert "PartitionFilters: [isnotnull(price_month" in plan and "2024-03" in plan
+
+
+def test_checkpoint_root_is_the_session_setting(spark):
+    from pricegrid.session import checkpoint_root, run_folder
+
+    root = checkpoint_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir")
+    assert run_folder(spark, "x").startswith(root) and run_folder(spark, "x") != run_folder(spark, "x")
