@@ -9,14 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session clock (all timestamps are
-# zone-less wall-clock values), adaptive execution for runtime re-planning,
-# skew splitting of large join partitions and dynamic partition overwrite so
-# that an upsert rewrites only the months it touches.
+# zone-less wall-clock values), adaptive execution for runtime re-planning
+# (partitions sized by bytes, small sides broadcast by their measured size,
+# skewed join partitions split) and dynamic partition overwrite so that an
+# upsert rewrites only the months it touches.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

@@ -105,10 +105,20 @@ class MonthStore:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rows range-partitioned and sorted on (month, key).
+
+        Each task then writes a contiguous run of the order: few files per
+        month, sorted by series and date, so Parquet statistics let filters
+        on series or date skip row groups. A series holding many rows is
+        split across tasks by date.
+        """
+        order = ["price_month", *self.key]
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
     def create(self, rows: DataFrame) -> None:
         """Write the whole table, partitioned by month."""
-        (rows.withColumn("price_month", month_of(F.col(self.date_col)))
-         .sortWithinPartitions("price_month")
+        (self._laid_out(rows.withColumn("price_month", month_of(F.col(self.date_col))))
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("price_month").parquet(self.path))
 
@@ -131,7 +141,7 @@ class MonthStore:
         checkpoint_root(self.spark)
         stable = (merged.withColumn("price_month", month_of(F.col(self.date_col)))
                   .checkpoint(eager=True))
-        (stable.sortWithinPartitions("price_month")
+        (self._laid_out(stable)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("price_month").parquet(self.path))
 
