@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricegrid.functions.columns import hour_timestamp, pct_change, weekday_number
+from pricegrid.operators.positions import weighted_positions
 from pricegrid.schemas import (
     DEFAULT_BANDS,
     DEFAULT_HISTOGRAM_BINS,
@@ -283,9 +284,41 @@ def _percentile_rows(values: Column) -> Column:
 def price_percentiles(prices: DataFrame) -> DataFrame:
     """Exact, linearly interpolated P10, P25, P50, P75 and P90 per series.
 
-    Spark's exact ``percentile`` keeps a count per distinct price and is
-    combined map-side, so its state is bounded by the number of distinct
-    prices, not the number of rows.
+    For n prices sorted x0..x(n-1) and r = (n - 1) * p / 100 the value is
+    x(floor r) + (r - floor r) * (x(ceil r) - x(floor r)). Computed without
+    holding a series in one task: prices are counted per distinct value,
+    each distinct value gets the number of prices below it (slice by slice),
+    and the two ranks around each target are found by a join against a
+    small table of ten target ranks per series.
+    """
+    counts = (prices.where(F.col("price").isNotNull())
+              .groupBy("series_id", "price").agg(F.count(F.lit(1)).alias("_c")))
+    ranked = weighted_positions(counts, ["series_id"], ["price"], "_c", "_below")
+    totals = prices.groupBy("series_id").agg(F.count("price").alias("_n"))
+    targets = totals.select("series_id", "_n", F.inline(F.array(*[
+        F.struct(F.lit(p).alias("percentile"), F.lit(label).alias("label"),
+                 ((F.col("_n") - 1) * F.lit(p / 100.0)).alias("_r"))
+        for p, label in PERCENTILES])))
+    ranks = targets.where(F.col("_n") > 0).select(
+        "series_id", "percentile", F.inline(F.array(
+            F.struct(F.lit(0).alias("_side"), F.floor("_r").alias("_k")),
+            F.struct(F.lit(1).alias("_side"), F.ceil("_r").alias("_k")))))
+    hits = (ranked.join(ranks, "series_id")
+            .where((F.col("_k") >= F.col("_below")) & (F.col("_k") < F.col("_below") + F.col("_c")))
+            .groupBy("series_id", "percentile")
+            .agg(F.max(F.when(F.col("_side") == 0, F.col("price"))).alias("_lo"),
+                 F.max(F.when(F.col("_side") == 1, F.col("price"))).alias("_hi")))
+    frac = F.col("_r") - F.floor("_r")
+    return (targets.join(hits, ["series_id", "percentile"], "left")
+            .select("series_id", "percentile", "label",
+                    (F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))).alias("value")))
+
+
+def price_percentiles_in_memory(prices: DataFrame) -> DataFrame:
+    """The same percentiles with Spark's ``percentile`` aggregate.
+
+    Its state is a count per distinct price, merged in the one task of each
+    series: fastest when a series has few distinct prices.
     """
     fractions = F.array(*[F.lit(p / 100.0) for p, _ in PERCENTILES])
     return (prices.groupBy("series_id")

@@ -39,3 +39,30 @@ def positions_in_order(df: DataFrame, group_cols: list[str], order_cols: list[st
                         ["_slice", *group_cols])
             .withColumn(out_col, F.col("_offset") + (F.col("_mid") - F.col("_first_mid")) + 1)
             .drop("_slice", "_mid", "_first_mid", "_offset"))
+
+
+def weighted_positions(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                       weight_col: str, out_col: str) -> DataFrame:
+    """Sum of ``weight_col`` over the rows before each row in its group's order.
+
+    The same slice technique as :func:`positions_in_order`: range slices in
+    (group, order), a running sum inside each slice (a window bounded by the
+    slice), and per-slice group totals turned into offsets by a small
+    window. The order must be total within a group.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = group_cols + order_cols
+    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    sliced = (df.repartitionByRange(n, *keys)
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
+    inside = Window.partitionBy("_slice", *group_cols).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_local", F.coalesce(F.sum(weight_col).over(inside), F.lit(0)))
+    totals = sliced.groupBy("_slice", *group_cols).agg(F.sum(weight_col).alias("_total"))
+    w = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
+    w = w.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(w), F.lit(0)))
+    return (local.join(offsets.select("_slice", *group_cols, "_offset"), ["_slice", *group_cols])
+            .withColumn(out_col, F.col("_offset") + F.col("_local"))
+            .drop("_slice", "_local", "_offset"))

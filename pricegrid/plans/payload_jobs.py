@@ -13,7 +13,7 @@ from pricegrid.functions.columns import (
     wall_clock,
 )
 from pricegrid.operators import normalize as N
-from pricegrid.plans.positions import positions_in_order
+from pricegrid.operators.positions import positions_in_order
 from pricegrid.schemas import API_RESPONSES, INSERT_ONLY, PRICE_SERIES
 from pricegrid.session import run_folder
 from pricegrid.sources import payloads as P

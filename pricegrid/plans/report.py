@@ -30,7 +30,6 @@ from pricegrid.schemas import (
     DEFAULT_THRESHOLD,
     DEFAULT_TREND_PCT,
     DEFAULT_VOLATILITY_PCT,
-    PERCENTILES,
     WEEKDAYS_ES,
 )
 
@@ -145,7 +144,6 @@ def series_figures(rows: DataFrame, period: Period, threshold: float = DEFAULT_T
     d, p = F.col("price_date"), F.col("price")
     cur, old = period.contains(d), prev.contains(d)
     cur_p, old_p = F.when(cur, p), F.when(old, p)
-    fractions = F.array(*[F.lit(q / 100.0) for q, _ in PERCENTILES])
     agg = (rows.groupBy("series_id")
            .agg(F.count_if(cur).alias("row_count"),
                 F.count(cur_p).alias("priced_rows"),
@@ -156,8 +154,7 @@ def series_figures(rows: DataFrame, period: Period, threshold: float = DEFAULT_T
                 F.avg(old_p).alias("prev_avg"), F.max(old_p).alias("prev_max"),
                 F.min(old_p).alias("prev_min"),
                 F.array(*[A._band_struct(b, threshold, mask=cur) for b in bands]).alias("bands"),
-                F.array(*_weekday_structs(cur)).alias("weekdays"),
-                F.percentile(cur_p, fractions).alias("pcts"))
+                F.array(*_weekday_structs(cur)).alias("weekdays"))
            .where(F.col("row_count") > 0))
     ext = A.extreme_band_columns(F.col("bands"))
     return agg.select("*", *[c.alias(n) for n, c in ext.items()])
@@ -170,9 +167,9 @@ def build_report(rows: DataFrame, period: Period, threshold: float = DEFAULT_THR
                  bands: bool = True) -> MarketReport:
     """All figures from the rows of the period and the previous period.
 
-    Four grouped passes over the rows: per series, per series and hour of
-    day, per series and day, and per series and distinct price (the
-    histogram). The small per-series and per-hour results are persisted and
+    Grouped passes over the rows: per series, per series and hour of day,
+    per series and day, and per series and distinct price (histogram and
+    exact percentiles). The small per-series and per-hour results are persisted and
     every figure is a projection or a second-level aggregate of them.
     """
     cur = A.in_period(rows, period)
@@ -239,7 +236,7 @@ def build_report(rows: DataFrame, period: Period, threshold: float = DEFAULT_THR
         extreme_hours=extreme_hours,
         weekday=s.select("series_id", F.inline("weekdays")),
         daily_average=A.daily_average(cur),
-        percentiles=s.select("series_id", F.inline(A._percentile_rows(F.col("pcts")))),
+        percentiles=A.price_percentiles(cur),
         histogram=A.price_histogram(cur, bins),
         hourly_risk=risk,
         worst_risk_hour=A.worst_risk_hour(risk),

@@ -12,7 +12,7 @@ from pricegrid.functions.columns import (
 )
 from pricegrid.operators import daily as D
 from pricegrid.plans.load_jobs import default_now, write_stats_table
-from pricegrid.plans.positions import positions_in_order
+from pricegrid.operators.positions import positions_in_order
 from pricegrid.schemas import PRICE_HISTORY, STORED_DAILY_STATS, STORED_PRICES
 from pricegrid.sources import tables as TB
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricegrid.functions.columns import parse_price_decimal
 from pricegrid.plans import store_jobs
-from pricegrid.plans.positions import positions_in_order
+from pricegrid.operators.positions import positions_in_order
 
 
 def test_positions_equal_row_number_with_a_dominant_group(spark):
@@ -60,3 +60,30 @@ def test_price_text_rounding_matches_decimal_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.p for r in df.select(parse_price_decimal("t").alias("p")).collect()]
     assert got == [python_price(t) for t in texts]
+
+
+def test_distributed_percentiles_equal_in_memory_percentiles(spark, data_root):
+    from pricegrid.operators import analytics as A
+    from pricegrid.sources.tables import read_history
+
+    for tables in ("sf0.01", "odd"):
+        rows = read_history(spark, os.path.join(data_root, tables))
+        got = {(r.series_id, r.percentile): r.value for r in A.price_percentiles(rows).collect()}
+        want = {(r.series_id, r.percentile): r.value
+                for r in A.price_percentiles_in_memory(rows).collect()}
+        assert got.keys() == want.keys()
+        for k, v in want.items():
+            assert (v is None and got[k] is None) or abs(got[k] - v) < 1e-9
+
+
+def test_percentiles_of_a_dominant_series_with_repeats(spark):
+    from pricegrid.operators import analytics as A
+
+    rows = ([("hot", float(i % 997) / 4) for i in range(20000)]
+            + [("one", 5.0), ("none", None)])
+    df = spark.createDataFrame(rows, "series_id string, price double").withColumn(
+        "price_date", F.lit(None).cast("date")).repartition(6)
+    got = {(r.series_id, r.percentile): r.value for r in A.price_percentiles(df).collect()}
+    want = {(r.series_id, r.percentile): r.value
+            for r in A.price_percentiles_in_memory(df).collect()}
+    assert got == want
