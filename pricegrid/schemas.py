@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 # Unit the price API reports; prices are never converted.
 PRICE_UNIT = "EUR/MWh"
 
-# Column names of the store tables (the language of the upstream database).
+# The hourly key of every store, in canonical column names.
 KEY = ["series_id", "price_date", "price_hour"]
 
 # Table names inside a tables folder.
