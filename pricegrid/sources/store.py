@@ -33,6 +33,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds anything besides commit markers."""
+    if not _exists(spark, path):
+        return False
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(not st.getPath().getName().startswith(("_", "."))
+               for st in fs.listStatus(hpath))
+
+
 class TableExists(RuntimeError):
     """Raised when a create would replace a table the caller asked to keep."""
 
@@ -98,11 +109,15 @@ class MonthStore:
         self.path = path
         self.key = key
         self.date_col = date_col
+        self.schema: T.StructType | None = None
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        """Whether the store holds data (an empty table writes no files)."""
+        return _has_data(self.spark, self.path)
 
     def read(self) -> DataFrame:
+        if not self.exists() and self.schema is not None:
+            return self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(self.path)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
@@ -118,7 +133,9 @@ class MonthStore:
 
     def create(self, rows: DataFrame) -> None:
         """Write the whole table, partitioned by month."""
-        (self._laid_out(rows.withColumn("price_month", month_of(F.col(self.date_col))))
+        laid_out = self._laid_out(rows.withColumn("price_month", month_of(F.col(self.date_col))))
+        self.schema = laid_out.schema
+        (laid_out
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("price_month").parquet(self.path))
 

@@ -3,7 +3,11 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import re
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricegrid.functions import columns as C
@@ -107,3 +111,33 @@ def test_weekday_names(spark):
 def test_clean_price_reads_nan_as_null(spark):
     assert one(spark, C.clean_price("t"), float("nan"), "t double") is None
     assert one(spark, C.clean_price(F.col("t")), 3.5, "t double") == 3.5
+
+
+def python_wall_clock(text):
+    # The rule written with Python's parser: strip a trailing offset, then
+    # read YYYY-MM-DDTHH:MM:SS with an optional fraction (microseconds kept).
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?", text)
+    if not m:
+        return None
+    try:
+        base = datetime.strptime(m.group(1), "%Y-%m-%dT%H:%M:%S")
+    except ValueError:
+        return None
+    frac = (m.group(2) or ".")[1:7].ljust(6, "0")
+    return base.replace(microsecond=int(frac))
+
+
+stamps = st.builds(
+    lambda y, mo, d, h, mi, s, frac, off: f"{y:04d}-{mo:02d}-{d:02d}T{h:02d}:{mi:02d}:{s:02d}{frac}{off}",
+    st.integers(1990, 2030), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25),
+    st.integers(0, 59), st.integers(0, 59), st.sampled_from(["", ".000", ".5", ".123456"]),
+    st.sampled_from(["", "Z", "+01:00", "+02:00", "-03:00", "+1:00"]))
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(stamps, st.sampled_from(["n/a", "", "2024", "2024-10-27 02:00:00"])),
+                min_size=1, max_size=30))
+def test_wall_clock_matches_python_parser(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.x for r in df.select(C.wall_clock("t").alias("x")).collect()]
+    assert got == [python_wall_clock(t) for t in texts]
