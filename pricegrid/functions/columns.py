@@ -168,3 +168,14 @@ def parse_price_double(text: Column | str) -> Column:
     """Price text as an unrounded double; null unless it fits DECIMAL(10,5)."""
     t = F.trim(_col(text))
     return F.when(parse_price_decimal(text).isNotNull(), t.try_cast("double"))
+
+
+def ntz_literal(moment) -> Column:
+    """A zone-less timestamp literal from a datetime or ISO text.
+
+    Built from text so that the session time zone never shifts it.
+    """
+    if moment is None:
+        return F.lit(None).cast("timestamp_ntz")
+    text = moment.isoformat(sep=" ") if hasattr(moment, "isoformat") else str(moment)
+    return F.lit(text).cast("timestamp_ntz")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricegrid.functions.columns import ntz_literal
 from pricegrid.schemas import PRICE_DECIMAL
 
 STATS_COLUMNS = ["avg_price", "max_price", "min_price", "peak_hour", "valley_hour"]
@@ -89,7 +90,7 @@ def merge_stats(stats: DataFrame, fresh: DataFrame, now) -> DataFrame:
     cols = [F.when(in_fresh, F.col(f"_f_{c}")).otherwise(F.col(f"_s_{c}")).alias(c)
             for c in STATS_COLUMNS]
     created = F.when(in_store, F.col("_s_created")).otherwise(
-        F.lit(now).cast("timestamp_ntz"))
+        ntz_literal(now))
     return m.select(*key, *cols, created.alias("created_at"))
 
 
@@ -105,7 +106,7 @@ def rebuild_daily_stats(stats: DataFrame, prices: DataFrame, now) -> DataFrame:
                            F.lit(True).alias("_in_store"))
     m = fresh.join(created, key, "left")
     c = F.when(F.col("_in_store"), F.col("_s_created")).otherwise(
-        F.lit(now).cast("timestamp_ntz"))
+        ntz_literal(now))
     return m.select(*key, *STATS_COLUMNS, c.alias("created_at"))
 
 

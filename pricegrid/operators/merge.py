@@ -13,14 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricegrid.functions.columns import ntz_literal
 from pricegrid.schemas import KEY, PRICE_DECIMAL
 
 
-def stored_keys(history: DataFrame) -> DataFrame:
-    """Distinct hourly keys of a store (canonical column names)."""
-    return history.select(*KEY).distinct()
-
-
 def batch_dates(batch: DataFrame) -> DataFrame:
     """Distinct (series_id, price_date) pairs of a batch with their row count."""
     return (batch.where(F.col("price_date").isNotNull())
@@ -87,7 +83,7 @@ def merge_upsert(stored: DataFrame, batch: DataFrame, now) -> DataFrame:
 
 def stamp_created_at(in_store, stored_created, now):
     """Creation time of a merged row: kept when stored, ``now`` when new."""
-    return F.when(in_store, stored_created).otherwise(F.lit(now).cast("timestamp_ntz"))
+    return F.when(in_store, stored_created).otherwise(ntz_literal(now))
 
 
 def created_at_for_keys(stored: DataFrame, batch_keys: DataFrame, now) -> DataFrame:

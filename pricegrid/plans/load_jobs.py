@@ -19,6 +19,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pricegrid.functions.columns import ntz_literal
 from pricegrid.operators import daily as D
 from pricegrid.operators import merge as M
 from pricegrid.operators import quality as Q
@@ -214,7 +215,7 @@ def upsert_batch(stores: PriceStores, batch: DataFrame, now,
         stats = stores.stats.read_months(months) if stores.stats.exists() else None
         fresh = D.daily_stats(prices.join(touched, ["series_id", "price_date"], "left_semi"))
         if stats is None:
-            stores.stats.create(fresh.withColumn("created_at", F.lit(now).cast("timestamp_ntz")))
+            stores.stats.create(fresh.withColumn("created_at", ntz_literal(now)))
         else:
             stores.stats.overwrite_months(D.merge_stats(stats, fresh, now))
 
@@ -259,7 +260,7 @@ def upsert_prices(spark: SparkSession, tables: str, since=None, now=None,
     out = out or run_folder(spark, "upsert")
     rows = landed(spark, tables, UPSERT)
     if since is not None:
-        rows = rows.where(F.col("landed_at") >= F.lit(str(since)).cast("timestamp_ntz"))
+        rows = rows.where(F.col("landed_at") >= ntz_literal(since))
     now = now if now is not None else default_now(spark, tables)
     batch, _ = stage_landed(spark, rows, out)
     stores = PriceStores(spark, out).seed(tables)

@@ -56,3 +56,21 @@ def test_checkpoint_root_is_the_session_setting(spark):
     root = checkpoint_root(spark)
     assert root == spark.conf.get("spark.checkpoint.dir")
     assert run_folder(spark, "x").startswith(root) and run_folder(spark, "x") != run_folder(spark, "x")
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    from pricegrid.plans import load_jobs, payload_jobs, report_jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    jobs = [lambda: load_jobs.load_landed_upsert(spark, folder),
+            lambda: payload_jobs.local_date_hour(spark, folder),
+            lambda: report_jobs.price_evolution(spark, folder),
+            lambda: load_jobs.stamp_created_at(spark, folder)]
+    before = [sorted(j().collect()) for j in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        after = [sorted(j().collect()) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
