@@ -87,3 +87,23 @@ def test_percentiles_of_a_dominant_series_with_repeats(spark):
     want = {(r.series_id, r.percentile): r.value
             for r in A.price_percentiles_in_memory(df).collect()}
     assert got == want
+
+
+def test_approx_percentiles_within_rank_error(spark, data_root):
+    from pricegrid.operators import analytics as A
+    from pricegrid.sources.tables import read_history
+
+    eps = 0.01
+    rows = read_history(spark, os.path.join(data_root, "sf0.01"))
+    approx = A.price_percentiles_approx(rows, eps).collect()
+    prices = {}
+    for r in rows.where("price IS NOT NULL").select("series_id", "price").collect():
+        prices.setdefault(r.series_id, []).append(r.price)
+    assert {r.series_id for r in approx} == set(prices)
+    for r in approx:
+        xs = prices[r.series_id]
+        n, p = len(xs), r.percentile / 100.0
+        below = sum(x < r.value for x in xs)
+        at_most = sum(x <= r.value for x in xs)
+        assert r.value in xs
+        assert below <= (p + eps) * n and at_most >= (p - eps) * n
