@@ -74,6 +74,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "insights": report_jobs.insights,
     "recommendations": report_jobs.recommendations,
     "market_report": report.market_report,
+    "hour_coverage": report_jobs.hour_coverage,
+    "monthly_summary": report_jobs.monthly_summary,
     "explode_payloads": payload_jobs.explode_payloads,
     "classify_payloads": payload_jobs.classify_payloads,
     "filter_zone": payload_jobs.filter_zone,

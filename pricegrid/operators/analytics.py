@@ -429,3 +429,36 @@ def pct_change_between(prices: DataFrame, current: Period, previous: Period) ->
             .where(F.col("_cur_rows") > 0)
             .select("series_id", "cur_avg", "prev_avg",
                     pct_change("cur_avg", "prev_avg").alias("change_pct")))
+
+
+# Audits and monthly summary ------------------------------------------------
+
+def hour_coverage(prices: DataFrame) -> DataFrame:
+    """Per series and day: rows, distinct hours, missing and repeated hours.
+
+    A complete day has 24 distinct hours; the spring clock-change day has 23
+    and the autumn day repeats hour 2. ``missing_hours`` counts hours 0..23
+    without a row and ``repeated_rows`` the rows beyond the first of their
+    hour, so both kinds of gap show up for every day that has a row.
+    """
+    h = F.col("price_hour")
+    in_day = h.between(0, 23)
+    return (prices.groupBy("series_id", "price_date")
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 F.count_distinct(F.when(in_day, h)).alias("hours_present"),
+                 F.count(F.when(F.col("price").isNull(), 1)).alias("null_prices"))
+            .select("series_id", "price_date", "row_count", "hours_present",
+                    (F.lit(24) - F.col("hours_present")).cast("int").alias("missing_hours"),
+                    (F.col("row_count") - F.col("hours_present")).alias("repeated_rows"),
+                    "null_prices"))
+
+
+def monthly_summary(prices: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per series and calendar month: mean, extremes and hours below zero or above a threshold."""
+    p = F.col("price")
+    return (prices.withColumn("month", F.trunc("price_date", "month"))
+            .groupBy("series_id", "month")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.avg(p).alias("avg_price"),
+                 F.min(p).alias("min_price"), F.max(p).alias("max_price"),
+                 F.count_if(p < 0).alias("negative_hours"),
+                 F.count_if(p > F.lit(float(threshold))).alias("high_hours")))

@@ -242,3 +242,16 @@ def weekday_label(spark: SparkSession, tables: str) -> DataFrame:
     return dates.select("price_date", wd.alias("weekday"),
                         weekday_en("price_date").alias("weekday_en"),
                         weekday_es(wd).alias("weekday_es"))
+
+
+def hour_coverage(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Audit of hours per series and day: missing hours, repeats, null prices."""
+    _, rows = _period_rows(spark, tables, start, end)
+    return A.hour_coverage(rows)
+
+
+def monthly_summary(spark: SparkSession, tables: str, start=None, end=None,
+                    threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per series and month: mean, extremes, negative-price and high-price hours."""
+    _, rows = _period_rows(spark, tables, start, end)
+    return A.monthly_summary(rows, threshold)

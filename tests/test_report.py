@@ -215,3 +215,28 @@ def test_report_section_row_counts(spark, data_root, section, job):
     fig = report.market_report(spark, folder, start, end).where(f"section = '{section}'")
     keys = fig.select("series_id", "position", "label").distinct().count()
     assert keys == getattr(report_jobs, job)(spark, folder, start, end).count()
+
+
+def test_hour_coverage_on_clock_change_days(spark):
+    spring = [(SERIES, date(2024, 3, 31), h, 10.0) for h in range(24) if h != 2]
+    autumn = [(SERIES, date(2024, 10, 27), h, 10.0) for h in range(24)] + \
+             [(SERIES, date(2024, 10, 27), 2, None)]
+    rows = spark.createDataFrame(spring + autumn,
+                                 "series_id string, price_date date, price_hour int, price double")
+    got = {r.price_date: r for r in A.hour_coverage(rows).collect()}
+    s, a = got[date(2024, 3, 31)], got[date(2024, 10, 27)]
+    assert (s.row_count, s.hours_present, s.missing_hours, s.repeated_rows) == (23, 23, 1, 0)
+    assert (a.row_count, a.hours_present, a.missing_hours, a.repeated_rows, a.null_prices) == \
+        (25, 24, 0, 1, 1)
+
+
+def test_monthly_summary_counts_negative_and_high_hours(spark):
+    rows = spark.createDataFrame(
+        [(SERIES, date(2024, 4, 1), 0, -5.0), (SERIES, date(2024, 4, 2), 0, 200.0),
+         (SERIES, date(2024, 4, 3), 0, None), (SERIES, date(2024, 5, 1), 0, 150.0)],
+        "series_id string, price_date date, price_hour int, price double")
+    got = {r.month: r for r in A.monthly_summary(rows).collect()}
+    april = got[date(2024, 4, 1)]
+    assert (april.row_count, april.negative_hours, april.high_hours) == (3, 1, 1)
+    assert april.avg_price == pytest.approx(97.5)
+    assert got[date(2024, 5, 1)].high_hours == 0
