@@ -281,15 +281,37 @@ def _percentile_rows(values: Column) -> Column:
         for i, (p, label) in enumerate(PERCENTILES)])
 
 
-def price_percentiles(prices: DataFrame) -> DataFrame:
+# Largest number of distinct prices one series may have for its exact
+# percentiles to be merged in one task (about 32 MB of counts).
+MAX_DISTINCT_IN_MEMORY = 1_000_000
+
+
+def price_percentiles(prices: DataFrame,
+                      max_distinct_in_memory: int = MAX_DISTINCT_IN_MEMORY) -> DataFrame:
     """Exact, linearly interpolated P10, P25, P50, P75 and P90 per series.
 
     For n prices sorted x0..x(n-1) and r = (n - 1) * p / 100 the value is
-    x(floor r) + (r - floor r) * (x(ceil r) - x(floor r)). Computed without
-    holding a series in one task: prices are counted per distinct value,
-    each distinct value gets the number of prices below it (slice by slice),
-    and the two ranks around each target are found by a join against a
-    small table of ten target ranks per series.
+    x(floor r) + (r - floor r) * (x(ceil r) - x(floor r)). The number of
+    distinct prices of the widest series is estimated first (HyperLogLog,
+    combined map-side); below the bound the in-memory aggregate is used,
+    above it :func:`price_percentiles_distributed`, which never holds a
+    series in one task.
+    """
+    widest = (prices.where(F.col("price").isNotNull()).groupBy("series_id")
+              .agg(F.approx_count_distinct("price", 0.02).alias("_d"))
+              .agg(F.max("_d").alias("_w")).first())
+    if widest is None or (widest["_w"] or 0) <= max_distinct_in_memory:
+        return price_percentiles_in_memory(prices)
+    return price_percentiles_distributed(prices)
+
+
+def price_percentiles_distributed(prices: DataFrame) -> DataFrame:
+    """The exact percentiles without holding a series in one task.
+
+    Prices are counted per distinct value, each distinct value gets the
+    number of prices below it (slice by slice), and the two ranks around
+    each target are found by a join against a small table of ten target
+    ranks per series.
     """
     counts = (prices.where(F.col("price").isNotNull())
               .groupBy("series_id", "price").agg(F.count(F.lit(1)).alias("_c")))
@@ -318,7 +340,7 @@ def price_percentiles_in_memory(prices: DataFrame) -> DataFrame:
     """The same percentiles with Spark's ``percentile`` aggregate.
 
     Its state is a count per distinct price, merged in the one task of each
-    series: fastest when a series has few distinct prices.
+    series: fastest when every series has a bounded number of distinct prices.
     """
     fractions = F.array(*[F.lit(p / 100.0) for p, _ in PERCENTILES])
     return (prices.groupBy("series_id")

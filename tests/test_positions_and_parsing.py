@@ -68,7 +68,8 @@ def test_distributed_percentiles_equal_in_memory_percentiles(spark, data_root):
 
     for tables in ("sf0.01", "odd"):
         rows = read_history(spark, os.path.join(data_root, tables))
-        got = {(r.series_id, r.percentile): r.value for r in A.price_percentiles(rows).collect()}
+        got = {(r.series_id, r.percentile): r.value
+               for r in A.price_percentiles_distributed(rows).collect()}
         want = {(r.series_id, r.percentile): r.value
                 for r in A.price_percentiles_in_memory(rows).collect()}
         assert got.keys() == want.keys()
@@ -83,7 +84,8 @@ def test_percentiles_of_a_dominant_series_with_repeats(spark):
             + [("one", 5.0), ("none", None)])
     df = spark.createDataFrame(rows, "series_id string, price double").withColumn(
         "price_date", F.lit(None).cast("date")).repartition(6)
-    got = {(r.series_id, r.percentile): r.value for r in A.price_percentiles(df).collect()}
+    got = {(r.series_id, r.percentile): r.value
+           for r in A.price_percentiles_distributed(df).collect()}
     want = {(r.series_id, r.percentile): r.value
             for r in A.price_percentiles_in_memory(df).collect()}
     assert got == want
@@ -107,3 +109,12 @@ def test_approx_percentiles_within_rank_error(spark, data_root):
         at_most = sum(x <= r.value for x in xs)
         assert r.value in xs
         assert below <= (p + eps) * n and at_most >= (p - eps) * n
+
+
+def test_percentile_method_follows_the_distinct_bound(spark):
+    from pricegrid.operators import analytics as A
+
+    df = spark.createDataFrame([("a", float(i)) for i in range(50)], "series_id string, price double")
+    small = sorted(A.price_percentiles(df).collect())
+    forced = sorted(A.price_percentiles(df, max_distinct_in_memory=10).collect())
+    assert small == forced
