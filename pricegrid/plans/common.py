@@ -7,23 +7,21 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricegrid.functions.columns import ntz_literal
 from pricegrid.operators.analytics import Period
 from pricegrid.schemas import PRICE_HISTORY
 from pricegrid.sources.tables import history_prices, read_table
 
 
 def as_date(value) -> date | None:
-    if value is None or isinstance(value, date) and not isinstance(value, datetime):
+    """A date from a date, a datetime or ISO text (None stays None)."""
+    if value is None or (isinstance(value, date) and not isinstance(value, datetime)):
         return value
     if isinstance(value, datetime):
         return value.date()
     return date.fromisoformat(str(value))
 
 
-def _ntz(moment: datetime):
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
 def raw_history_between(spark: SparkSession, tables: str, first: date, last: date) -> DataFrame:
     """Raw history rows whose date lies in [first, last].
 
@@ -33,7 +31,7 @@ def raw_history_between(spark: SparkSession, tables: str, first: date, last: dat
     raw = read_table(spark, tables, PRICE_HISTORY)
     lo = datetime.combine(first, time())
     hi = datetime.combine(last + timedelta(days=1), time())
-    return raw.where((F.col("fecha") >= _ntz(lo)) & (F.col("fecha") < _ntz(hi)))
+    return raw.where((F.col("fecha") >= ntz_literal(lo)) & (F.col("fecha") < ntz_literal(hi)))
 
 
 def stored_span(spark: SparkSession, tables: str) -> Period | None:
