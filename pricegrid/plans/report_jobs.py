@@ -30,10 +30,19 @@ from pricegrid.schemas import (
     DEFAULT_VOLATILITY_PCT,
     PRICE_HISTORY,
 )
-from pricegrid.sources.tables import read_table
+from pricegrid.sources.tables import read_history, read_table
 
 
-def _period_rows(spark: SparkSession, tables: str, start, end) -> tuple[Period, DataFrame]:
+def _period_rows(spark: SparkSession, tables: str, start, end,
+                 need_bounds: bool = False) -> tuple[Period | None, DataFrame]:
+    """The period and its history rows.
+
+    Without a period every stored row qualifies, so the scan needs no
+    filter; the stored span is only looked up when the figure depends on
+    the period's bounds (calendar days, the previous period).
+    """
+    if start is None and end is None and not need_bounds:
+        return None, read_history(spark, tables)
     period = resolve_period(spark, tables, start, end)
     return period, history_for(spark, tables, period)
 
@@ -140,20 +149,20 @@ def price_histogram(spark: SparkSession, tables: str, start=None, end=None,
 
 def hourly_risk(spark: SparkSession, tables: str, start=None, end=None,
                 threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    period, rows = _period_rows(spark, tables, start, end)
+    period, rows = _period_rows(spark, tables, start, end, need_bounds=True)
     return A.hourly_risk(rows, period, threshold)
 
 
 def worst_risk_hour(spark: SparkSession, tables: str, start=None, end=None,
                     threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    period, rows = _period_rows(spark, tables, start, end)
+    period, rows = _period_rows(spark, tables, start, end, need_bounds=True)
     return A.worst_risk_hour(A.hourly_risk(rows, period, threshold))
 
 
 def value_labels(spark: SparkSession, tables: str, start=None, end=None,
                  threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Display labels of the hourly profile and hourly risk of a period."""
-    period, rows = _period_rows(spark, tables, start, end)
+    period, rows = _period_rows(spark, tables, start, end, need_bounds=True)
     profile = A.hourly_profile(rows)
     risk = A.hourly_risk(rows, period, threshold).select("series_id", "price_hour", "risk_pct")
     return (profile.join(risk, ["series_id", "price_hour"], "left")
