@@ -105,12 +105,17 @@ def date_bounds(spark: SparkSession, tables: str) -> DataFrame:
                  F.count(F.lit(1)).alias("row_count")))
 
 
-def read_table_by_date(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored prices read as a database would serve them: typed columns, date split.
-
-    A JDBC source uses :func:`pricegrid.sources.tables.read_jdbc_table` with
-    the same projection; a Parquet table is split by file and row group.
+def read_table_by_date(spark: SparkSession, tables: str, columns: list[str] | None = None,
+                       where: str | None = None) -> DataFrame:
+    """The stored prices as a database would serve a query: typed columns, optional filter.
+
+    ``columns`` selects canonical columns and ``where`` is a SQL condition on
+    them; both reach the Parquet scan (column pruning, pushed filters). A
+    JDBC source uses :func:`pricegrid.sources.tables.read_jdbc_table`, split
+    on the date column, with the same projection.
     """
     rows = TB.read_stored_prices(spark, tables)
-    return rows.select("series_id", "price_date", "price_hour", "price", "unit", "created_at")
-
+    if where:
+        rows = rows.where(where)
+    cols = columns or ["series_id", "price_date", "price_hour", "price", "unit", "created_at"]
+    return rows.select(*cols)

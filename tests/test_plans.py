@@ -74,3 +74,14 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_read_table_prunes_and_filters(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    df = store_jobs.read_table_by_date(spark, folder, ["series_id", "price"],
+                                       "price_date >= DATE'2024-11-01'")
+    plan = plan_of(df)
+    assert "GreaterThanOrEqual(fecha,2024-11-01)" in plan
+    read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
+    assert "unidad" not in read_schema and "fecha_creacion" not in read_schema
+    assert df.columns == ["series_id", "price"] and df.count() > 0
