@@ -55,6 +55,15 @@ CSV_SCHEMA = T.StructType([
     T.StructField("unidad", T.StringType()),
 ])
 
+# Stored layout of the insert-only history.
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("series_id", T.StringType()),
+    T.StructField("fecha", T.TimestampNTZType()),
+    T.StructField("hora", T.IntegerType()),
+    T.StructField("precio_kwh", T.DoubleType()),
+    T.StructField("unidad", T.StringType()),
+])
+
 # Normalised batch: one row per hourly observation.
 BATCH_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricegrid.functions.columns import parse_hour_text
+from pricegrid.schemas import HISTORY_SCHEMA
 from pricegrid.session import checkpoint_root
 
 
@@ -70,7 +71,7 @@ class HistoryTable:
         paths = self._paths()
         if not paths:
             raise FileNotFoundError("history table has no data yet")
-        return (self.spark.read.parquet(*paths)
+        return (self.spark.read.schema(HISTORY_SCHEMA).parquet(*paths)
                 .select("series_id", "fecha", "hora", "precio_kwh", "unidad"))
 
     def append(self, rows: DataFrame) -> None:

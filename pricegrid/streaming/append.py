@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from pricegrid.operators import merge as M
 from pricegrid.operators import normalize as N
-from pricegrid.schemas import INSERT_ONLY, PRICE_HISTORY, PRICE_SERIES
+from pricegrid.schemas import HISTORY_SCHEMA, INSERT_ONLY, PRICE_HISTORY, PRICE_SERIES
 from pricegrid.session import run_folder
 from pricegrid.sources import tables as TB
 from pricegrid.sources.store import path_exists, to_history_rows
@@ -41,6 +41,10 @@ RESPONSE_SCHEMA = T.StructType([
 ])
 
 
+# Appended rows carry the batch that wrote them as a folder label.
+APPENDS_SCHEMA = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+
+
 class AppendSink:
     """History = the stored table plus one folder of appended rows per batch."""
 
@@ -54,7 +58,7 @@ class AppendSink:
             "series_id", "fecha", "hora", "precio_kwh", "unidad")
         if not path_exists(self.spark, self.appends):
             return base
-        added = self.spark.read.parquet(self.appends)
+        added = self.spark.read.schema(APPENDS_SCHEMA).parquet(self.appends)
         if excluding_batch is not None:
             added = added.where(F.col("batch") != excluding_batch)
         return base.unionByName(added.drop("batch"))
@@ -66,9 +70,8 @@ class AppendSink:
     def appended(self) -> DataFrame:
         """Every row appended by the stream, in canonical columns."""
         if not path_exists(self.spark, self.appends):
-            return self.spark.createDataFrame([], "series_id string, fecha timestamp_ntz, "
-                                                  "hora int, precio_kwh double, unidad string")
-        return self.spark.read.parquet(self.appends).drop("batch")
+            return self.spark.createDataFrame([], HISTORY_SCHEMA)
+        return self.spark.read.schema(APPENDS_SCHEMA).parquet(self.appends).drop("batch")
 
 
 def new_rows_of_batch(responses: DataFrame, catalog: DataFrame,

@@ -170,3 +170,20 @@ def test_append_job_is_idempotent(spark, data_root, tmp_path):
     first = load_jobs.append_new(spark, folder, target).first().rows_appended
     second = load_jobs.append_new(spark, folder, target).first().rows_appended
     assert first > 0 and second == 0
+
+
+def test_stream_survives_a_batch_with_nothing_new(spark, data_root, tmp_path):
+    from pricegrid.streaming.append import AppendSink
+
+    sink = AppendSink(spark, os.path.join(data_root, "sf0.001", "price_history.parquet"),
+                      str(tmp_path / "stream"))
+    empty = spark.createDataFrame([], "series_id string, price_date date, price_hour int, "
+                                      "price double, unit string")
+    sink.write_batch(0, empty)
+    base = sink.history().count()
+    sink.write_batch(1, spark.createDataFrame([(SERIES, DAY, 3, 1.0, "EUR/MWh")],
+                                              "series_id string, price_date date, price_hour int, "
+                                              "price double, unit string"))
+    assert sink.history().count() == base + 1
+    assert sink.history(excluding_batch=1).count() == base
+    assert sink.appended().count() == 1
