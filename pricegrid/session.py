@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -86,19 +87,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session).
 
-    Tasks that run Python (the API fetcher) unpickle objects of this
-    package. Installed on every executor it needs nothing; otherwise the
-    package is zipped once into the checkpoint folder and added with
-    ``addPyFile``.
+    Tasks that run Python unpickle objects of this package. It is zipped into
+    a private folder of the machine that runs the Spark driver, and Spark
+    copies the archive to the executors.
     """
     if spark.conf.get("pricegrid.shipped", "false") == "true":
         return
-    import shutil
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), "packages", uuid.uuid4().hex[:12])
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "pricegrid"), "zip",
-                                  os.path.dirname(package_dir), "pricegrid")
-    spark.sparkContext.addPyFile(archive)
+    target = tempfile.mkdtemp(prefix="pricegrid-package-")
+    spark.sparkContext.addPyFile(shutil.make_archive(
+        os.path.join(target, "pricegrid"), "zip", os.path.dirname(package_dir), "pricegrid"))
     spark.conf.set("pricegrid.shipped", "true")

@@ -4,9 +4,8 @@ A request is one row: the series, its indicator and zone, and the local
 date bounds. :func:`fetch` spreads the requests over a bounded number of
 tasks (``parallelism``, so the API never sees more concurrent calls than
 that) and calls a *transport* for each row with ``mapInPandas``. The
-transport is injected: :class:`HttpTransport` calls the API, and
-:class:`ArchiveTransport` re-serves answers saved by the raw archive, for
-reprocessing without calling the API again.
+transport is injected; :class:`HttpTransport` calls the API. Answers saved by
+the raw archive are a table: read them with ``spark.read.parquet``.
 
 The API token lives only in the transport object; it is never written to a
 column, a file or the archive.
@@ -14,7 +13,6 @@ column, a file or the archive.
 
 from __future__ import annotations
 
-import os
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -66,31 +64,6 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", errors="replace")
 
 
-class ArchiveTransport:
-    """Re-serves archived raw answers: 200 with the body, or 404 when absent.
-
-    The archive is the folder written by the raw archive job, one folder per
-    series and range; each call reads only its own folder.
-    """
-
-    def __init__(self, archive: str):
-        self.archive = archive
-
-    def __call__(self, request: dict) -> tuple[int, str | None]:
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        fs, root = pafs.FileSystem.from_uri(self.archive if "://" in self.archive
-                                            else os.path.abspath(self.archive))
-        folder = "/".join([
-            root.rstrip("/"), f"series_id={urllib.parse.quote(request['series_id'], safe='')}",
-            f"range_start={request['range_start']}", f"range_end={request['range_end']}"])
-        if fs.get_file_info(folder).type != pafs.FileType.Directory:
-            return 404, None
-        bodies = pq.read_table(folder, columns=["body"], filesystem=fs).column("body").to_pylist()
-        return (200, bodies[0]) if bodies else (404, None)
-
-
 def range_requests(plan: DataFrame, catalog: DataFrame) -> DataFrame:
     """Requests for planned ranges of one zone: whole local days, start to end.
 
@@ -135,7 +108,6 @@ def fetch(requests: DataFrame, transport, parallelism: int = 8,
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for req in pdf.to_dict("records"):
                 status, body, error = None, None, None
                 try:
@@ -145,11 +117,13 @@ def fetch(requests: DataFrame, transport, parallelism: int = 8,
                 if strict and status != 200:
                     raise FetchFailed(f"{req['series_id']} {req['range_start']}: "
                                       f"status {status} {error or ''}")
-                out.append({"series_id": req["series_id"], "range_start": req["range_start"],
-                            "range_end": req["range_end"],
-                            "requested_at": datetime.now(timezone.utc).replace(tzinfo=None),
-                            "http_status": status, "body": body, "error": error})
-            yield pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields])
+                # One answer at a time: bodies are large and must not pile up.
+                yield pd.DataFrame([{
+                    "series_id": req["series_id"], "range_start": req["range_start"],
+                    "range_end": req["range_end"],
+                    "requested_at": datetime.now(timezone.utc).replace(tzinfo=None),
+                    "http_status": status, "body": body, "error": error}],
+                    columns=[f.name for f in FETCH_SCHEMA.fields])
 
     return requests.select(*cols).repartition(parallelism).mapInPandas(call, FETCH_SCHEMA)
 

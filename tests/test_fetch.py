@@ -58,3 +58,29 @@ def test_transport_exception_is_kept_as_error(spark):
 
     row = FT.fetch(requests(spark).limit(1), broken, parallelism=1).collect()[0]
     assert row.http_status is None and "TimeoutError" in row.error
+
+
+def test_http_transport_sends_bounds_and_keeps_error_bodies(monkeypatch):
+    import io
+    import urllib.error
+
+    sent = []
+
+    def urlopen(request, timeout):
+        # Stands in for the network: the first call succeeds, the next is refused.
+        sent.append(request)
+        if len(sent) > 1:
+            raise urllib.error.HTTPError(request.full_url, 429, "busy", {}, io.BytesIO(b"wait"))
+        answer = io.BytesIO(b"{}")
+        answer.status = 200
+        return answer
+
+    monkeypatch.setattr(FT.urllib.request, "urlopen", urlopen)
+    transport = FT.HttpTransport("https://api.invalid/indicators/", "made-up")
+    request = {"indicator_id": 7, "geo_id": 8741, "start_text": "2024-01-01T00:00:00",
+               "end_text": "2024-01-02T00:00:00"}
+    assert transport(request) == (200, "{}")
+    assert transport({**request, "geo_id": None}) == (429, "wait")
+    assert "/7?" in sent[0].full_url and "8741" in sent[0].full_url
+    assert "geo_ids" not in sent[1].full_url
+    assert sent[0].get_header("X-api-key") == "made-up"
