@@ -155,7 +155,7 @@ def insights(m: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     stable = F.array(F.struct(
         F.lit(5).alias("rule_order"), F.lit("stable").alias("code"),
         F.lit(None).cast("double").alias("metric"),
-        F.lit("Prices are stable; nothing calls for immediate action").alias("message")))
+        F.lit("stable: every figure is within its limit").alias("message")))
     return (m.select("series_id", F.when(F.size(fired) > 0, fired).otherwise(stable).alias("_r"))
             .select("series_id", F.inline("_r")))
 
@@ -174,16 +174,16 @@ def recommendations_from(ext: DataFrame, bands: bool = True) -> DataFrame:
     """The recommendations from rows carrying ``dearest_band`` and ``cheapest_band``."""
     monitor = F.struct(F.lit(3).alias("rule_order"), F.lit("keep_monitoring").alias("code"),
                        F.lit(None).cast("string").alias("band"),
-                       F.lit("Keep monitoring price volatility, above all in the critical hours")
+                       F.lit("keep_monitoring: run this report again for the next period")
                        .alias("message"))
     if bands:
         buy = F.struct(F.lit(1).alias("rule_order"), F.lit("buy_in_band").alias("code"),
                        F.col("cheapest_band").alias("band"),
-                       F.format_string("Shift purchases to the %s band to lower costs",
+                       F.format_string("buy_in_band: %s has the lowest mean price",
                                        F.col("cheapest_band")).alias("message"))
         review = F.struct(F.lit(2).alias("rule_order"), F.lit("review_contracts").alias("code"),
                           F.col("dearest_band").alias("band"),
-                          F.format_string("Review price terms of heavy consumers in the %s band",
+                          F.format_string("review_contracts: %s has the highest mean price",
                                           F.col("dearest_band")).alias("message"))
         rows = F.array(buy, review, monitor)
     else:
