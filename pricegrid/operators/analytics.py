@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from pricegrid.functions.columns import hour_timestamp, pct_change, weekday_number
 from pricegrid.operators.positions import weighted_positions
 from pricegrid.schemas import (
+    Band,
     DEFAULT_BANDS,
     DEFAULT_HISTOGRAM_BINS,
     DEFAULT_THRESHOLD,
+    DEFAULT_TIME_ZONE,
     PERCENTILES,
     WEEKDAYS_ES,
-    Band,
 )
 
 # Exact type used where means are compared; wide enough for any stored price.
@@ -281,41 +282,25 @@ def _percentile_rows(values: Column) -> Column:
         for i, (p, label) in enumerate(PERCENTILES)])
 
 
-# Largest number of distinct prices one series may have for its exact
-# percentiles to be merged in one task (about 32 MB of counts).
-MAX_DISTINCT_IN_MEMORY = 1_000_000
+def price_counts(prices: DataFrame) -> DataFrame:
+    """Hours per series and distinct price: all that percentiles and histogram need."""
+    return (prices.where(F.col("price").isNotNull())
+            .groupBy("series_id", "price").agg(F.count(F.lit(1)).alias("hours")))
 
 
-def price_percentiles(prices: DataFrame,
-                      max_distinct_in_memory: int = MAX_DISTINCT_IN_MEMORY) -> DataFrame:
+def price_percentiles(prices: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Exact, linearly interpolated P10, P25, P50, P75 and P90 per series.
 
     For n prices sorted x0..x(n-1) and r = (n - 1) * p / 100 the value is
-    x(floor r) + (r - floor r) * (x(ceil r) - x(floor r)). The number of
-    distinct prices of the widest series is estimated first (HyperLogLog,
-    combined map-side); below the bound the in-memory aggregate is used,
-    above it :func:`price_percentiles_distributed`, which never holds a
-    series in one task.
-    """
-    widest = (prices.where(F.col("price").isNotNull()).groupBy("series_id")
-              .agg(F.approx_count_distinct("price", 0.02).alias("_d"))
-              .agg(F.max("_d").alias("_w")).first())
-    if widest is None or (widest["_w"] or 0) <= max_distinct_in_memory:
-        return price_percentiles_in_memory(prices)
-    return price_percentiles_distributed(prices)
-
-
-def price_percentiles_distributed(prices: DataFrame) -> DataFrame:
-    """The exact percentiles without holding a series in one task.
-
-    Prices are counted per distinct value, each distinct value gets the
-    number of prices below it (slice by slice), and the two ranks around
-    each target are found by a join against a small table of ten target
-    ranks per series.
+    x(floor r) + (r - floor r) * (x(ceil r) - x(floor r)). Each distinct price
+    gets the number of prices below it, slice by slice, and the two ranks
+    around each target are found by a join against ten target ranks per
+    series, so no task holds a series. ``counts`` may pass on the result of
+    :func:`price_counts`.
     """
-    counts = (prices.where(F.col("price").isNotNull())
-              .groupBy("series_id", "price").agg(F.count(F.lit(1)).alias("_c")))
-    ranked = weighted_positions(counts, ["series_id"], ["price"], "_c", "_below")
+    if counts is None:
+        counts = price_counts(prices)
+    ranked = weighted_positions(counts, ["series_id"], ["price"], "hours", "_below")
     totals = prices.groupBy("series_id").agg(F.count("price").alias("_n"))
     targets = totals.select("series_id", "_n", F.inline(F.array(*[
         F.struct(F.lit(p).alias("percentile"), F.lit(label).alias("label"),
@@ -326,7 +311,8 @@ def price_percentiles_distributed(prices: DataFrame) -> DataFrame:
             F.struct(F.lit(0).alias("_side"), F.floor("_r").alias("_k")),
             F.struct(F.lit(1).alias("_side"), F.ceil("_r").alias("_k")))))
     hits = (ranked.join(ranks, "series_id")
-            .where((F.col("_k") >= F.col("_below")) & (F.col("_k") < F.col("_below") + F.col("_c")))
+            .where((F.col("_k") >= F.col("_below"))
+                   & (F.col("_k") < F.col("_below") + F.col("hours")))
             .groupBy("series_id", "percentile")
             .agg(F.max(F.when(F.col("_side") == 0, F.col("price"))).alias("_lo"),
                  F.max(F.when(F.col("_side") == 1, F.col("price"))).alias("_hi")))
@@ -336,18 +322,6 @@ def price_percentiles_distributed(prices: DataFrame) -> DataFrame:
                     (F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))).alias("value")))
 
 
-def price_percentiles_in_memory(prices: DataFrame) -> DataFrame:
-    """The same percentiles with Spark's ``percentile`` aggregate.
-
-    Its state is a count per distinct price, merged in the one task of each
-    series: fastest when every series has a bounded number of distinct prices.
-    """
-    fractions = F.array(*[F.lit(p / 100.0) for p, _ in PERCENTILES])
-    return (prices.groupBy("series_id")
-            .agg(F.percentile(F.col("price"), fractions).alias("_v"))
-            .select("series_id", F.inline(_percentile_rows(F.col("_v")))))
-
-
 def price_percentiles_approx(prices: DataFrame, eps: float = 0.01) -> DataFrame:
     """Approximate percentiles within ``eps`` rank error, in fixed memory per group."""
     accuracy = max(math.ceil(2.0 / eps), 1)
@@ -358,15 +332,16 @@ def price_percentiles_approx(prices: DataFrame, eps: float = 0.01) -> DataFrame:
             .select("series_id", F.inline(_percentile_rows(F.col("_v")))))
 
 
-def price_histogram(prices: DataFrame, bins: int = DEFAULT_HISTOGRAM_BINS) -> DataFrame:
+def price_histogram(prices: DataFrame, bins: int = DEFAULT_HISTOGRAM_BINS,
+                    counts: DataFrame | None = None) -> DataFrame:
     """Hours per equal-width price bin from each series' lowest to highest price.
 
     Prices are first counted per distinct value, which collapses the rows
     before the bounds are joined back; the highest price goes to the last
     bin and a constant series has a single bin.
     """
-    counts = (prices.where(F.col("price").isNotNull())
-              .groupBy("series_id", "price").agg(F.count(F.lit(1)).alias("_n")))
+    if counts is None:
+        counts = price_counts(prices)
     bounds = counts.groupBy("series_id").agg(F.min("price").alias("lo"),
                                              F.max("price").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
@@ -376,7 +351,7 @@ def price_histogram(prices: DataFrame, bins: int = DEFAULT_HISTOGRAM_BINS) -> Da
     return (counts.join(bounds, "series_id")
             .withColumn("bin", bin_no)
             .groupBy("series_id", "bin", "lo", "hi")
-            .agg(F.sum("_n").alias("hours"))
+            .agg(F.sum("hours").alias("hours"))
             .select("series_id", "bin",
                     (F.col("lo") + (F.col("bin") - 1) * w).alias("bin_low"),
                     (F.col("lo") + F.col("bin") * w).alias("bin_high"),
@@ -455,24 +430,34 @@ def pct_change_between(prices: DataFrame, current: Period, previous: Period) ->
 
 # Audits and monthly summary ------------------------------------------------
 
-def hour_coverage(prices: DataFrame) -> DataFrame:
-    """Per series and day: rows, distinct hours, missing and repeated hours.
+def hour_coverage(prices: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
+    """Per series and date: expected and present hours, gaps, repeats and null prices.
 
-    A complete day has 24 distinct hours; the spring clock-change day has 23
-    and the autumn day repeats hour 2. ``missing_hours`` counts hours 0..23
-    without a row and ``repeated_rows`` the rows beyond the first of their
-    hour, so both kinds of gap show up for every day that has a row.
+    Every date from a series' first to its last appears, also one without any
+    row. A date has as many hours as the time zone's clock gives it: 23 on the
+    spring clock change, 25 on the autumn one, where hour 2 may come twice.
+    ``missing_hours`` counts the hours that the date has but no row covers and
+    ``repeated_rows`` the rows beyond those that the clock explains.
     """
-    h = F.col("price_hour")
-    in_day = h.between(0, 23)
-    return (prices.groupBy("series_id", "price_date")
-            .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.count_distinct(F.when(in_day, h)).alias("hours_present"),
-                 F.count(F.when(F.col("price").isNull(), 1)).alias("null_prices"))
-            .select("series_id", "price_date", "row_count", "hours_present",
-                    (F.lit(24) - F.col("hours_present")).cast("int").alias("missing_hours"),
-                    (F.col("row_count") - F.col("hours_present")).alias("repeated_rows"),
-                    "null_prices"))
+    h, day = F.col("price_hour"), F.col("price_date")
+    daily = (prices.where(day.isNotNull()).groupBy("series_id", "price_date")
+             .agg(F.count(F.lit(1)).alias("row_count"),
+                  F.count_distinct(F.when(h.between(0, 23), h)).alias("hours_present"),
+                  F.count(F.when(F.col("price").isNull(), 1)).alias("null_prices")))
+    dates = (daily.groupBy("series_id").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+             .select("series_id", F.explode(F.sequence("first", "last")).alias("price_date")))
+    midnight = lambda d: F.unix_timestamp(F.to_utc_timestamp(d.cast("timestamp"), time_zone))
+    hours = F.round((midnight(F.date_add(day, 1)) - midnight(day)) / 3600).cast("int")
+    count = lambda name: F.coalesce(F.col(name), F.lit(0))
+    present = count("hours_present")
+    return (dates.join(daily, ["series_id", "price_date"], "left")
+            .select("series_id", "price_date", count("row_count").alias("row_count"),
+                    hours.alias("expected_hours"), present.alias("hours_present"),
+                    F.greatest(F.least(hours, F.lit(24)) - present, F.lit(0)).cast("int")
+                    .alias("missing_hours"),
+                    F.greatest(count("row_count") - present - F.greatest(hours - 24, F.lit(0)),
+                               F.lit(0)).alias("repeated_rows"),
+                    count("null_prices").alias("null_prices")))
 
 
 def monthly_summary(prices: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -25,8 +25,7 @@ def positions_in_order(df: DataFrame, group_cols: list[str], order_cols: list[st
     """
     checkpoint_root(df.sparkSession)
     keys = group_cols + order_cols
-    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    sliced = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    sliced = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
               .withColumn("_slice", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
@@ -52,8 +51,7 @@ def weighted_positions(df: DataFrame, group_cols: list[str], order_cols: list[st
     """
     checkpoint_root(df.sparkSession)
     keys = group_cols + order_cols
-    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    sliced = (df.repartitionByRange(n, *keys)
+    sliced = (df.repartitionByRange(*keys)
               .withColumn("_slice", F.spark_partition_id())
               .checkpoint(eager=True))
     inside = Window.partitionBy("_slice", *group_cols).orderBy(*order_cols).rowsBetween(

@@ -32,6 +32,7 @@ from pricegrid.schemas import (
     DEFAULT_VOLATILITY_PCT,
     WEEKDAYS_ES,
 )
+from pricegrid.session import checkpoint_root
 
 
 @dataclass
@@ -212,6 +213,7 @@ def build_report(rows: DataFrame, period: Period, threshold: float = DEFAULT_THR
                      .select("series_id", F.col("_max.hour").alias("max_hour"),
                              F.col("_max.avg").alias("max_avg"), F.col("_min.hour").alias("min_hour"),
                              F.col("_min.avg").alias("min_avg")))
+    counts = A.price_counts(cur)
     return MarketReport(
         kpis=s.select("series_id", "avg_price", "max_price", "min_price", "std_price",
                       "row_count", "priced_rows"),
@@ -236,8 +238,8 @@ def build_report(rows: DataFrame, period: Period, threshold: float = DEFAULT_THR
         extreme_hours=extreme_hours,
         weekday=s.select("series_id", F.inline("weekdays")),
         daily_average=A.daily_average(cur),
-        percentiles=A.price_percentiles(cur),
-        histogram=A.price_histogram(cur, bins),
+        percentiles=A.price_percentiles(cur, counts),
+        histogram=A.price_histogram(cur, bins, counts),
         hourly_risk=risk,
         worst_risk_hour=A.worst_risk_hour(risk),
         insights=R.insights(metrics, threshold, trend_pct, volatility_pct, high_pct,
@@ -251,10 +253,14 @@ def market_report(spark: SparkSession, tables: str, start=None, end=None,
                   threshold: float = DEFAULT_THRESHOLD, bands: bool = True) -> DataFrame:
     """Every figure of the price-risk report for all series, as one long table.
 
-    The period slice is persisted once (memory, spilling to disk) and shared
-    by all figures; a lost cached block is recomputed from the scan.
+    The period slice is persisted while the figures are computed and released
+    afterwards; the finished report, a few hundred rows for each series, lies
+    in the checkpoint folder.
     """
     period = resolve_period(spark, tables, start, end)
     rows = history_for(spark, tables, period, period.previous()).persist(
         StorageLevel.MEMORY_AND_DISK)
-    return build_report(rows, period, threshold, bands=bands).long()
+    checkpoint_root(spark)
+    finished = build_report(rows, period, threshold, bands=bands).long().checkpoint(eager=True)
+    rows.unpersist()
+    return finished

@@ -7,6 +7,8 @@ period at the Parquet scan.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,9 +174,20 @@ def value_labels(spark: SparkSession, tables: str, start=None, end=None,
                     round_label("risk_pct", 1).alias("risk_label")))
 
 
+def _recent_period(spark: SparkSession, tables: str, start, end) -> Period:
+    """The given period; by default the last stored date and the 30 days before it.
+
+    The whole stored span would have no period before it to compare with.
+    """
+    if start is None and end is None:
+        end = resolve_period(spark, tables).end
+        start = end - timedelta(days=30)
+    return resolve_period(spark, tables, start, end)
+
+
 def _comparison_rows(spark: SparkSession, tables: str, start, end,
                      equal_length: bool = False) -> tuple[Period, DataFrame]:
-    period = resolve_period(spark, tables, start, end)
+    period = _recent_period(spark, tables, start, end)
     return period, history_for(spark, tables, period, period.previous(equal_length))
 
 
@@ -188,10 +201,10 @@ def pct_change(spark: SparkSession, tables: str, cur_start=None, cur_end=None,
                prev_start=None, prev_end=None) -> DataFrame:
     """Percent change of the mean between two periods.
 
-    Without dates the current period is the stored span and the previous
-    one the span before it, as in :meth:`Period.previous`.
+    Without dates the current period is the last stored date with the 30 days
+    before it and the previous one as in :meth:`Period.previous`.
     """
-    current = resolve_period(spark, tables, cur_start, cur_end)
+    current = _recent_period(spark, tables, cur_start, cur_end)
     if prev_start is None or prev_end is None:
         previous = current.previous()
     else:
@@ -201,13 +214,16 @@ def pct_change(spark: SparkSession, tables: str, cur_start=None, cur_end=None,
 
 
 def _metrics(spark, tables, start, end, threshold):
-    period, rows = _comparison_rows(spark, tables, start, end)
+    """Figures of the rules over the period, by default the whole stored span."""
+    period = resolve_period(spark, tables, start, end)
+    rows = history_for(spark, tables, period, period.previous())
     return R.period_metrics(rows, period, threshold)
 
 
 def trend_signal(spark: SparkSession, tables: str, start=None, end=None,
                  pct: float = DEFAULT_TREND_PCT) -> DataFrame:
-    return R.trend_signal(_metrics(spark, tables, start, end, DEFAULT_THRESHOLD), pct)
+    period, rows = _comparison_rows(spark, tables, start, end)
+    return R.trend_signal(R.period_metrics(rows, period, DEFAULT_THRESHOLD), pct)
 
 
 def volatility_signal(spark: SparkSession, tables: str, start=None, end=None,

@@ -1,9 +1,9 @@
--- Current period (the stored span) beside the previous period, with percent changes.
+-- Current period (the last stored date and 30 days before) beside the previous period, with percent changes.
 WITH h AS (
   SELECT series_id, CAST(fecha AS DATE) AS price_date, hora AS price_hour,
          CASE WHEN isnan(precio_kwh) THEN NULL ELSE precio_kwh END AS price, unidad AS unit
   FROM price_history
-), span AS (SELECT min(price_date) AS lo, max(price_date) AS hi FROM h),
+), span AS (SELECT CAST(max(price_date) - 30 AS DATE) AS lo, max(price_date) AS hi FROM h),
 per AS (SELECT lo AS cs, hi AS ce, CAST(lo - CAST(hi - lo AS INTEGER) AS DATE) AS ps, CAST(lo - 1 AS DATE) AS pe FROM span),
 r AS (
   SELECT h.*, h.price_date BETWEEN per.cs AND per.ce AS is_cur, h.price_date BETWEEN per.ps AND per.pe AS is_prev

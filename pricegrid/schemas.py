@@ -118,3 +118,6 @@ RANGE_DAYS = 91
 # Store rules: largest magnitude a DECIMAL(10,5) holds and longest unit text.
 MAX_PRICE_MAGNITUDE = 100000
 MAX_UNIT_LENGTH = 10
+
+# Clock of the series' local hours.
+DEFAULT_TIME_ZONE = "Europe/Madrid"

@@ -20,11 +20,14 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
 
     ``values`` is null when the body is null, not JSON, has no indicator or
     no values array. The flags say whether at least one element has a
-    non-null field; absent and always-null fields are the same.
+    non-null field; absent and always-null fields are the same, and a text
+    ``"NaN"`` is no number and reads as null.
     """
     parsed = responses.withColumn(
         "_payload", F.from_json(F.col("body"), PAYLOAD, {"mode": "PERMISSIVE"}))
-    values = F.col("_payload.indicator.values")
+    number = lambda c: F.when(~F.isnan(c), c)
+    values = F.transform("_payload.indicator.values", lambda v: v.withField(
+        "value", number(v["value"])).withField("price", number(v["price"])))
 
     def any_field(name: str) -> Column:
         return F.coalesce(F.exists(values, lambda v: v[name].isNotNull()), F.lit(False))
@@ -66,8 +69,10 @@ def explode_payloads(responses: DataFrame, keep: list[str] | None = None) -> Dat
     base = ["response_id", "series_id"] + [c for c in keep
                                            if c not in ("response_id", "series_id")]
     p = parse_bodies(responses.where(F.col("http_status") == 200))
+    # The outer form keeps Spark from adding a filter that parses the bodies again.
     exploded = p.select(*base, "has_value", "has_geo",
-                        F.posexplode("values").alias("value_index", "v"))
+                        F.posexplode_outer("values").alias("value_index", "v")
+                        ).where(F.col("value_index").isNotNull())
     return exploded.select(
         *base,
         F.col("value_index").cast("int").alias("value_index"),

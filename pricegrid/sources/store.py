@@ -168,16 +168,14 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt:
                       header: bool = False) -> None:
     """One file per partition value; rewritten partitions replace their old files.
 
-    Rows are hash-partitioned on the partition columns into an explicit
-    number of tasks (twice the default parallelism), so every value is
-    written by one task and the writes run in parallel. Into an existing
+    Rows are hash-partitioned on the partition columns, so every value is
+    written by one task; Spark chooses the number of tasks by the data's size. Into an existing
     folder the write is a dynamic partition overwrite, which replaces only
     the values written again; a new folder is written directly.
     """
     spark = df.sparkSession
-    n = max(2 * spark.sparkContext.defaultParallelism, 1)
     mode = "dynamic" if _exists(spark, path) else "static"
-    writer = (df.repartition(n, *partition_cols).write.mode("overwrite")
+    writer = (df.repartition(*partition_cols).write.mode("overwrite")
               .option("partitionOverwriteMode", mode).partitionBy(*partition_cols))
     if fmt == "csv":
         writer.option("header", header).csv(path)

@@ -62,33 +62,35 @@ def test_price_text_rounding_matches_decimal_rule(spark, texts):
     assert got == [python_price(t) for t in texts]
 
 
-def test_distributed_percentiles_equal_in_memory_percentiles(spark, data_root):
+def check_percentiles(rows):
+    """Compare with numpy's linear interpolation over each series' prices."""
+    import numpy as np
+
     from pricegrid.operators import analytics as A
+
+    prices = {}
+    for r in rows.select("series_id", "price").collect():
+        prices.setdefault(r.series_id, []).extend([] if r.price is None else [r.price])
+    got = {(r.series_id, r.percentile): r.value for r in A.price_percentiles(rows).collect()}
+    assert len(got) == 5 * len(prices)
+    for (series, percentile), value in got.items():
+        if prices[series]:
+            assert abs(value - np.percentile(prices[series], percentile)) < 1e-9
+        else:
+            assert value is None
+
+
+def test_percentiles_equal_plain_interpolation(spark, data_root):
     from pricegrid.sources.tables import read_history
 
     for tables in ("sf0.01", "odd"):
-        rows = read_history(spark, os.path.join(data_root, tables))
-        got = {(r.series_id, r.percentile): r.value
-               for r in A.price_percentiles_distributed(rows).collect()}
-        want = {(r.series_id, r.percentile): r.value
-                for r in A.price_percentiles_in_memory(rows).collect()}
-        assert got.keys() == want.keys()
-        for k, v in want.items():
-            assert (v is None and got[k] is None) or abs(got[k] - v) < 1e-9
+        check_percentiles(read_history(spark, os.path.join(data_root, tables)))
 
 
 def test_percentiles_of_a_dominant_series_with_repeats(spark):
-    from pricegrid.operators import analytics as A
-
     rows = ([("hot", float(i % 997) / 4) for i in range(20000)]
             + [("one", 5.0), ("none", None)])
-    df = spark.createDataFrame(rows, "series_id string, price double").withColumn(
-        "price_date", F.lit(None).cast("date")).repartition(6)
-    got = {(r.series_id, r.percentile): r.value
-           for r in A.price_percentiles_distributed(df).collect()}
-    want = {(r.series_id, r.percentile): r.value
-            for r in A.price_percentiles_in_memory(df).collect()}
-    assert got == want
+    check_percentiles(spark.createDataFrame(rows, "series_id string, price double").repartition(6))
 
 
 def test_approx_percentiles_within_rank_error(spark, data_root):
@@ -111,10 +113,29 @@ def test_approx_percentiles_within_rank_error(spark, data_root):
         assert below <= (p + eps) * n and at_most >= (p - eps) * n
 
 
-def test_percentile_method_follows_the_distinct_bound(spark):
-    from pricegrid.operators import analytics as A
-
-    df = spark.createDataFrame([("a", float(i)) for i in range(50)], "series_id string, price double")
-    small = sorted(A.price_percentiles(df).collect())
-    forced = sorted(A.price_percentiles(df, max_distinct_in_memory=10).collect())
-    assert small == forced
+def test_undated_rows_form_no_duplicate_group(spark):
+    from pricegrid.operators.quality import validate_prices
+
+    # Made-up landed rows: many of one series without a date, and one repeated hour.
+    rows = [(i, "s", "", "1", "5.0", "EUR/MWh") for i in range(500)]
+    rows += [(900 + i, "s", "2024-01-01", "1", "5.0", "EUR/MWh") for i in range(2)]
+    landed = spark.createDataFrame(rows, "seq long, series_id string, fecha string, hora string, "
+                                         "precio_kwh string, unidad string")
+    got = {r.seq: list(r.reasons) for r in validate_prices(landed).collect()}
+    assert got == {i: ["null_date"] for i in range(500)} | {900: ["duplicate_key"],
+                                                            901: ["duplicate_key"]}
+
+
+def test_payload_text_nan_is_no_number(spark):
+    from pricegrid.sources.payloads import classify_payloads, explode_payloads
+
+    # A made-up answer whose only price is the text NaN.
+    body = '{"indicator": {"values": [{"value": "NaN", "datetime": "2024-01-01T00:00:00Z"}]}}'
+    rows = spark.createDataFrame([(1, "s", 200, body), (2, "s", 200, '{"indicator": {"values": []}}')],
+                                 "response_id long, series_id string, http_status int, body string")
+    exploded = explode_payloads(rows)
+    assert [(r.response_id, r.value, r.has_value) for r in exploded.collect()] == [(1, None, False)]
+    assert {r.response_id: r.reason for r in classify_payloads(rows).collect()} == {
+        1: "no_price", 2: "no_values"}
+    plan = exploded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -224,10 +224,12 @@ def test_hour_coverage_on_clock_change_days(spark):
     rows = spark.createDataFrame(spring + autumn,
                                  "series_id string, price_date date, price_hour int, price double")
     got = {r.price_date: r for r in A.hour_coverage(rows).collect()}
-    s, a = got[date(2024, 3, 31)], got[date(2024, 10, 27)]
-    assert (s.row_count, s.hours_present, s.missing_hours, s.repeated_rows) == (23, 23, 1, 0)
-    assert (a.row_count, a.hours_present, a.missing_hours, a.repeated_rows, a.null_prices) == \
-        (25, 24, 0, 1, 1)
+    assert len(got) == 211
+    s, a, gap = got[date(2024, 3, 31)], got[date(2024, 10, 27)], got[date(2024, 5, 1)]
+    assert (s.row_count, s.expected_hours, s.missing_hours, s.repeated_rows) == (23, 23, 0, 0)
+    assert (a.row_count, a.expected_hours, a.missing_hours, a.repeated_rows, a.null_prices) == \
+        (25, 25, 0, 0, 1)
+    assert (gap.row_count, gap.expected_hours, gap.missing_hours) == (0, 24, 24)
 
 
 def test_monthly_summary_counts_negative_and_high_hours(spark):
