@@ -83,7 +83,7 @@ def held_out_part(parts: int, part: int) -> Column:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A model learned from labelled documents outside the held-out part."""
     known = labels.where(~held_out_part(3, 1)).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit(docs.select("doc_id", "text"), known)
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:

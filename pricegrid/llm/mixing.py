@@ -170,6 +170,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: f
         seed: int = 7) -> DataFrame:
     """The mixed documents: each row as often as the mix takes it, columns unchanged.
 
+    The counts have a row for each document, so they are never broadcast: the
+    documents are joined to them by a merge join at every size.
     Rows that repeat an id count as one document here, so repeat ids no more
     than the texts they stand for.
     """
@@ -177,6 +179,6 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: f
     counts = mix_counts(docs, weights, most_repeats, id_col, text_col, source_col, seed)
     taken = stored(counts.where("copies > 0").groupBy(F.col("doc_id").alias(key))
                    .agg(F.max("copies").alias(copies)), "mix-copies")
-    return (docs.join(taken, named(id_col).eqNullSafe(named(key)))
+    return (docs.join(taken.hint("merge"), named(id_col).eqNullSafe(named(key)))
             .withColumn(copy, F.explode(F.sequence(F.lit(1), named(copies))))
             .select(*map(named, docs.columns)))

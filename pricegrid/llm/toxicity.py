@@ -91,19 +91,22 @@ class ToxicityModel:
             "score", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "calibrated")))
 
 
-def fit(labelled: DataFrame, lexicon: frozenset[str] = INSULTS) -> ToxicityModel:
-    """Fit on rows with ``text``, ``label`` (0 or 1) and an id column ``doc_id``.
-
-    At most about ``TRAINING_ROWS`` documents are used, chosen by the hash of
-    their id: two thirds for the trees, the rest for the calibration. Rows
-    without a label are left out; without any labelled row there is no model
-    and this raises a ValueError.
+def fit(docs: DataFrame, labels: DataFrame,
+        lexicon: frozenset[str] = INSULTS) -> ToxicityModel:
+    """Fit on documents (``doc_id``, ``text``) with labels (``doc_id``, ``label`` 0 or 1).
+
+    At most about ``TRAINING_ROWS`` labels are used, chosen by the hash of
+    their id: two thirds for the trees, the rest for the calibration. That
+    many labels are broadcast, so only the sampled texts are looked at and
+    none is shuffled. Without any labelled document there is no model and this
+    raises a ValueError.
     """
-    known = labelled.where("label is not null")
+    known = labels.where("label is not null and doc_id is not null")
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(3_000_000))
-    share = min(1.0, TRAINING_ROWS / max(1, known.count()))
-    sample = stored(known.withColumn("turn", turn).where(F.col("turn") < int(3_000_000 * share))
-                    .select("turn", F.col("label").cast("double").alias("label"),
+    last = int(3_000_000 * min(1.0, TRAINING_ROWS / max(1, known.count())))
+    chosen = known.where(turn < last).select("doc_id", F.col("label").cast("double").alias("label"))
+    sample = stored(docs.where(turn < last).join(F.broadcast(chosen), "doc_id")
+                    .select(turn.alias("turn"), "label",
                             features(F.col("text"), lexicon).alias("features")),
                     "toxicity-sample").coalesce(2)
     if sample.isEmpty():
