@@ -40,7 +40,11 @@ def new_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def new_rows_scoped(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The same rows as :func:`new_rows`, reading only stored rows on the batch's dates."""
+    """The same rows as :func:`new_rows`, joined only to stored rows on the batch's dates.
+
+    Callers that know the batch's first and last date filter ``history`` by
+    them first, so that the scan skips the rest.
+    """
     scoped = existing_for_dates(history.select(*KEY), batch)
     return batch.join(scoped, KEY, "left_anti")
 

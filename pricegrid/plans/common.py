@@ -28,10 +28,20 @@ def raw_history_between(spark: SparkSession, tables: str, first: date, last: dat
     The bounds are written on the stored timestamp column itself, so the
     Parquet scan receives them as pushed filters and skips row groups.
     """
-    raw = read_table(spark, tables, PRICE_HISTORY)
+    return on_dates(read_table(spark, tables, PRICE_HISTORY), first, last)
+
+
+def date_bounds_of(batch: DataFrame) -> tuple[date, date]:
+    """First and last date of a batch; without any dated row a range that holds nothing."""
+    row = batch.agg(F.min("price_date").alias("lo"), F.max("price_date").alias("hi")).first()
+    return (row["lo"], row["hi"]) if row["lo"] else (date(1970, 1, 2), date(1970, 1, 1))
+
+
+def on_dates(history: DataFrame, first: date, last: date) -> DataFrame:
+    """Stored history rows from ``first`` to ``last``, as a filter that reaches the scan."""
     lo = datetime.combine(first, time())
     hi = datetime.combine(last + timedelta(days=1), time())
-    return raw.where((F.col("fecha") >= ntz_literal(lo)) & (F.col("fecha") < ntz_literal(hi)))
+    return history.where((F.col("fecha") >= ntz_literal(lo)) & (F.col("fecha") < ntz_literal(hi)))
 
 
 def stored_span(spark: SparkSession, tables: str) -> Period | None:

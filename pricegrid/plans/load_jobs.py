@@ -24,6 +24,7 @@ from pricegrid.operators import daily as D
 from pricegrid.operators import merge as M
 from pricegrid.operators import quality as Q
 from pricegrid.plans.common import as_date
+from pricegrid.plans.common import date_bounds_of, raw_history_between
 from pricegrid.schemas import (
     INSERT_ONLY,
     KEY,
@@ -117,7 +118,9 @@ def new_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def new_rows_scoped(spark: SparkSession, tables: str) -> DataFrame:
     """The rows of :func:`new_rows`, checked only against stored rows on the batch's dates."""
-    return (M.new_rows_scoped(insert_only_batch(spark, tables), TB.read_history(spark, tables))
+    batch = insert_only_batch(spark, tables)
+    stored = raw_history_between(spark, tables, *date_bounds_of(batch))
+    return (M.new_rows_scoped(batch, TB.history_prices(stored))
             .select(*NEW_ROW_COLUMNS))
 
 
@@ -152,7 +155,10 @@ def create_or_replace(spark: SparkSession, tables: str, replace: bool = True,
 
 def load_landed_insert_only(spark: SparkSession, tables: str,
                             out: str | None = None) -> DataFrame:
-    """Batch insert-only load: quarantine bad rows, append new hours, return them."""
+    """Batch insert-only load: quarantine bad rows, append new hours, return them.
+
+    ``run_report`` in the run folder has the number of appended rows per series.
+    """
     out = out or run_folder(spark, "insert_only_load")
     rows = landed(spark, tables, INSERT_ONLY)
     valid, quarantine = Q.split_landed(rows)
@@ -165,6 +171,8 @@ def load_landed_insert_only(spark: SparkSession, tables: str,
     fresh.write.mode("overwrite").parquet(staged)
     appended = spark.read.parquet(staged)
     table.append(appended.drop("seq"))
+    (appended.groupBy("series_id").agg(F.count(F.lit(1)).alias("rows_appended"))
+     .write.mode("overwrite").parquet(os.path.join(out, "run_report")))
     return appended
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pricegrid.functions.columns import wall_clock
 from pricegrid.operators import normalize as N
+from pricegrid.plans.common import as_date
 from pricegrid.plans.load_jobs import PriceStores, default_now, upsert_batch
 from pricegrid.schemas import API_RESPONSES, KEY, PRICE_DECIMAL, PRICE_SERIES, PRICE_UNIT, UPSERT
 from pricegrid.session import run_folder
@@ -82,13 +83,15 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
 
 
 def load_day_upsert(spark: SparkSession, tables: str, now=None, out: str | None = None,
-                    fail_fast: bool = False) -> DataFrame:
+                    fail_fast: bool = False, day=None) -> DataFrame:
     """Apply every one-day answer of the upsert series; return the merged price table.
 
     Steps: write each run's rows as a processed CSV, stage the typed batch
     (replacing the previous stage), write the merged prices, then upsert the
     statistics of every touched series and date from the merged prices.
-    Failed runs write nothing; ``fail_fast=True`` raises on the first one.
+    A failed run writes no prices; the verdict of every run is kept as
+    ``run_report`` in the run folder. ``day`` limits the load to one day and
+    ``fail_fast=True`` raises on a failed run before anything is written.
     """
     out = out or run_folder(spark, "day_upsert")
     responses = (TB.read_table(spark, tables, API_RESPONSES)
@@ -97,6 +100,8 @@ def load_day_upsert(spark: SparkSession, tables: str, now=None, out: str | None
     series = catalog.where(F.col("write_policy") == UPSERT).select("series_id")
     chosen = P.latest_responses(responses.join(series, "series_id", "left_semi"),
                                 ["series_id", "range_start"])
+    if day is not None:
+        chosen = chosen.where(F.col("range_start") == F.lit(as_date(day)))
     runs = day_runs(chosen, catalog)
     if fail_fast:
         bad = runs.verdicts.where(~F.col("ok")).limit(1).collect()
@@ -104,6 +109,7 @@ def load_day_upsert(spark: SparkSession, tables: str, now=None, out: str | None
             raise RunFailed(f"run {bad[0]['series_id']} {bad[0]['range_start']}: "
                             f"{bad[0]['failure']}")
     now = now if now is not None else default_now(spark, tables, API_RESPONSES, "requested_at")
+    runs.verdicts.write.mode("overwrite").parquet(os.path.join(out, "run_report"))
     staged = os.path.join(out, "runs")
     runs.rows.write.mode("overwrite").parquet(staged)
     rows = spark.read.parquet(staged)
@@ -116,3 +122,9 @@ def load_day_upsert(spark: SparkSession, tables: str, now=None, out: str | None
     stores = PriceStores(spark, os.path.join(out, "store")).seed(tables)
     upsert_batch(stores, batch, now)
     return stores.read_prices().select(*KEY, "price", "unit", "created_at")
+
+
+def load_one_day(spark: SparkSession, tables: str, day, now=None,
+                 out: str | None = None) -> DataFrame:
+    """Apply the answers of one day; any failed run raises and leaves the stores as they were."""
+    return load_day_upsert(spark, tables, now, out, fail_fast=True, day=day)

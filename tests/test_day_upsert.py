@@ -80,3 +80,45 @@ def test_failed_run_writes_nothing(spark, tables, status, payload):
 def test_other_zone_null_price_does_not_fail_the_run(spark, tables):
     write_responses(spark, tables, [(date(2024, 1, 5), 200, body([v(1, 30.0), v(1, None, geo=1)]))])
     assert prices(upsert_jobs.load_day_upsert(spark, tables))[(date(2024, 1, 5), 1)] == 30.0
+
+
+def test_every_run_is_reported_and_a_single_day_raises(spark, tables, tmp_path):
+    # Made-up answers: the first day is fine, the second failed.
+    write_responses(spark, tables, [(date(2024, 1, 5), 200, body([v(1, 30.0)])),
+                                    (date(2024, 1, 6), 503, None)])
+    out = str(tmp_path / "load")
+    upsert_jobs.load_day_upsert(spark, tables, out=out)
+    report = spark.read.parquet(os.path.join(out, "run_report")).collect()
+    assert {r.range_start: r.failure for r in report} == {date(2024, 1, 5): None,
+                                                          date(2024, 1, 6): "http_error"}
+    assert prices(upsert_jobs.load_one_day(spark, tables, "2024-01-05"))[date(2024, 1, 5), 1] == 30.0
+    with pytest.raises(upsert_jobs.RunFailed):
+        upsert_jobs.load_one_day(spark, tables, "2024-01-06")
+
+
+@pytest.mark.parametrize("load,kind", [("backfill", "backfill"), ("daily", "daily")])
+def test_history_loads_report_failed_empty_and_repeated_answers(spark, tmp_path, load, kind):
+    from pricegrid.plans import history_jobs
+
+    # Made-up answers of one series: a good one, the same again, an empty and a failed one.
+    days = [date(2024, 1, d) for d in (5, 5, 6, 7)]
+    good = body([v(0, 1.0), v(1, 2.0)])
+    rows = [(i + 1, SERIES, kind, d, d, datetime(2024, 1, 10, i), s, b) for i, (d, s, b) in enumerate(
+        zip(days, (200, 200, 200, 500), (good, good, body([]), None), strict=True))]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "response_id bigint, series_id string, request_kind string, "
+                                "range_start date, range_end date, requested_at timestamp_ntz, "
+                                "http_status int, body string") \
+        .write.parquet(os.path.join(folder, "api_responses.parquet"))
+    spark.createDataFrame([(SERIES, 1001, 8741, "insert_only")],
+                          "series_id string, indicator_id int, geo_id int, write_policy string") \
+        .write.parquet(os.path.join(folder, "price_series.parquet"))
+    spark.createDataFrame([(SERIES, datetime(2024, 1, 5), 0, 9.0, "EUR/MWh")],
+                          "series_id string, fecha timestamp_ntz, hora int, precio_kwh double, "
+                          "unidad string").write.parquet(os.path.join(folder, "price_history.parquet"))
+    result = getattr(history_jobs, load)(spark, folder)
+    assert [(r.price_hour, r.price) for r in result.appended.collect()] == [(1, 2.0)]
+    assert {r.response_id: (r.reason, r.rows_appended) for r in result.runs.collect()} == {
+        2: (None, 1), 3: ("no_values", 0), 4: ("http_error", 0)}
+    assert {r.range_start: r.http_status for r in result.skipped.collect()} == {days[2]: 200,
+                                                                                days[3]: 500}
