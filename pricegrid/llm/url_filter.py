@@ -78,10 +78,11 @@ def label_by_words(url: Column, words: Sequence[str] = UNWANTED) -> Column:
     return host(url).rlike(rf"(^|[.-])({'|'.join(words)})([.-]|$)").cast("double")
 
 
-def fit(labelled: DataFrame) -> GBTClassificationModel:
+def fit(labelled: DataFrame) -> GBTClassificationModel | None:
     """Fit on rows with ``url`` and ``label`` (1: block).
 
     At most about ``TRAINING_ROWS`` URLs are used, chosen by their hash.
+    Without any labelled URL there is no model: the result is None.
     """
     known = labelled.where("label is not null and url is not null")
     share = min(1.0, TRAINING_ROWS / max(1, known.count()))
@@ -89,22 +90,24 @@ def fit(labelled: DataFrame) -> GBTClassificationModel:
                     .select("label", features(F.col("url")).alias("features")),
                     "url-sample").coalesce(2)
     if sample.isEmpty():
-        raise ValueError("no labelled URL to learn from")
+        return None
     return GBTClassifier(maxDepth=4, maxIter=8, seed=5).fit(sample)
 
 
-def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], model: GBTClassificationModel,
-          id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge(pages: DataFrame, rules: Sequence[tuple[str, str]],
+          model: GBTClassificationModel | None, id_col: str = "page_id",
+          url_col: str = "url") -> DataFrame:
     """page_id, host, path, rule and verdict for each page.
 
     A null URL, or one without ``://``, has an empty host and path and no
-    rule; like every URL without a rule it gets the model's verdict.
+    rule; like every URL without a rule it gets the model's verdict, and
+    ``allow`` where there is no model.
     """
     rows = pages.select(named(id_col).alias("page_id"), named(url_col).alias("url"))
     rows = rows.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"),
                        features(F.col("url")).alias("features"))
-    rows = model.transform(rows.withColumn("found", matching_rule(F.col("host"), F.col("path"),
-                                                                  rules)))
+    rows = rows.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
+    rows = model.transform(rows) if model else rows.withColumn("prediction", F.lit(0.0))
     judged = F.when(F.col("prediction") == 1, BLOCK).otherwise(ALLOW)
     return rows.select("page_id", "host", "path", F.col("found.rule").alias("rule"),
                        F.coalesce("found.verdict", judged).alias("verdict"))
