@@ -10,7 +10,7 @@ spreads over as many partitions as it has hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricegrid.functions.columns import ntz_literal
@@ -105,12 +105,11 @@ def first_carrier_rows(rows: DataFrame, order_cols: list[str]) -> DataFrame:
     """Rows of each key that come from the first response carrying the key.
 
     ``rows`` has a ``response_id``; ``order_cols`` order responses (the last
-    should be ``response_id``). The first response per key is an aggregate
-    on the key, then a join on (key, response) keeps all of its repeats.
+    should be ``response_id``). All repeats from the first response stay; rows
+    with an incomplete key go. One window over the hourly key decides, so the
+    rows are made and shuffled once.
     """
-    order = F.struct(*order_cols)
-    firsts = (rows.groupBy(*KEY)
-              .agg(F.min_by("response_id", order).alias("_first_response")))
-    return (rows.join(firsts, KEY)
+    first = F.min_by("response_id", F.struct(*order_cols)).over(Window.partitionBy(*KEY))
+    return (rows.dropna(subset=list(KEY)).withColumn("_first_response", first)
             .where(F.col("response_id") == F.col("_first_response"))
             .drop("_first_response"))

@@ -23,8 +23,7 @@ from pricegrid.functions.columns import ntz_literal
 from pricegrid.operators import daily as D
 from pricegrid.operators import merge as M
 from pricegrid.operators import quality as Q
-from pricegrid.plans.common import as_date
-from pricegrid.plans.common import date_bounds_of, raw_history_between
+from pricegrid.plans.common import as_date, date_bounds_of, on_dates, raw_history_between
 from pricegrid.schemas import (
     INSERT_ONLY,
     KEY,
@@ -130,6 +129,11 @@ def history_table(spark: SparkSession, tables: str, append_dir: str | None = Non
                         [TB.table_path(tables, PRICE_HISTORY)])
 
 
+def stored_near(table: HistoryTable, batch: DataFrame) -> DataFrame:
+    """Stored history between the batch's first and last date; the scan skips the rest."""
+    return TB.history_prices(on_dates(table.read(), *date_bounds_of(batch)))
+
+
 def append_counted(table: HistoryTable, rows: DataFrame) -> int:
     """Append rows and return how many were written (counted during the write)."""
     obs = Observation("appended")
@@ -140,7 +144,8 @@ def append_counted(table: HistoryTable, rows: DataFrame) -> int:
 def append_new(spark: SparkSession, tables: str, append_dir: str | None = None) -> DataFrame:
     """Append the new valid insert-only landed rows to the history; return their number."""
     table = history_table(spark, tables, append_dir)
-    fresh = M.new_rows(insert_only_batch(spark, tables), TB.history_prices(table.read()))
+    batch = insert_only_batch(spark, tables)
+    fresh = M.new_rows(batch, stored_near(table, batch))
     n = append_counted(table, fresh.drop("seq"))
     return spark.createDataFrame([(n,)], "rows_appended bigint")
 
@@ -166,7 +171,7 @@ def load_landed_insert_only(spark: SparkSession, tables: str,
     table = history_table(spark, tables, os.path.join(out, "history"))
     batch = valid.select("seq", "series_id", "price_date", "price_hour",
                          F.col("price_value").alias("price"), "unit")
-    fresh = M.new_rows(batch, TB.history_prices(table.read())).select(*NEW_ROW_COLUMNS)
+    fresh = M.new_rows(batch, stored_near(table, batch)).select(*NEW_ROW_COLUMNS)
     staged = os.path.join(out, "appended")
     fresh.write.mode("overwrite").parquet(staged)
     appended = spark.read.parquet(staged)

@@ -3,6 +3,7 @@
 import os
 from datetime import date
 
+from pricegrid.operators import merge
 from pricegrid.plans import load_jobs, report_jobs, store_jobs
 
 
@@ -18,6 +19,26 @@ def test_period_bounds_reach_the_scan(spark, data_root):
     assert "unidad" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_stored_hours_are_looked_up_on_the_dates_of_the_batch(spark, data_root):
+    table = load_jobs.history_table(spark, os.path.join(data_root, "sf0.01"))
+    batch = spark.createDataFrame([("a", date(2024, 3, 5)), ("b", date(2024, 3, 7)), ("b", None)],
+                                  "series_id string, price_date date")
+    plan = plan_of(load_jobs.stored_near(table, batch))
+    assert "GreaterThanOrEqual(fecha,2024-03-05T00:00)" in plan
+    assert "LessThan(fecha,2024-03-08T00:00)" in plan
+
+
+def test_first_response_of_an_hour_keeps_its_repeats(spark):
+    day = date(2024, 3, 5)
+    rows = spark.createDataFrame(
+        [("a", day, 1, 7, 2), ("a", day, 1, 7, 2), ("a", day, 1, 8, 3), ("a", day, 2, 8, 3),
+         ("a", None, 2, 7, 2)],
+        "series_id string, price_date date, price_hour int, response_id long, requested int")
+    kept = merge.first_carrier_rows(rows, ["requested", "response_id"])
+    assert sorted((r["price_hour"], r["response_id"]) for r in kept.collect()) == [
+        (1, 7), (1, 7), (2, 8)]
+
+
 def test_report_and_loads_run_no_python(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     jobs = [report_jobs.insights(spark, folder), report_jobs.band_stats(spark, folder),
