@@ -3,23 +3,21 @@
 * :class:`HistoryTable` is append-only: its content is the union of its
   base files and every batch appended later, read in one scan. Appending
   never rewrites stored files.
-* :class:`MonthStore` is an upsert table partitioned by ``price_month``.
-  A merge reads only the months a batch touches, and dynamic partition
-  overwrite rewrites only those months; untouched months are never read or
-  written. The merged months are checkpointed to the shared checkpoint
-  folder before they overwrite their own input, so a lost executor cannot
-  make the write read half-replaced files.
+* :class:`MonthStore` is an upsert table in calendar months. A merge reads
+  only the months a batch touches and writes new versions of them beside the
+  old ones; Spark's completion marker then switches to them in one step.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricegrid.functions.columns import parse_hour_text
 from pricegrid.schemas import HISTORY_SCHEMA
-from pricegrid.session import checkpoint_root
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -34,15 +32,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds anything besides commit markers."""
+def complete_folders(spark: SparkSession, path: str, label: str) -> dict[str, list[str]]:
+    """Completely written folders ``<label>=<value>`` below a path: value and entries, in order.
+
+    Spark writes the marker ``_SUCCESS`` last, so a folder without it is the
+    rest of a write that stopped half-way.
+    """
     if not _exists(spark, path):
-        return False
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return {}
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return any(not st.getPath().getName().startswith(("_", "."))
-               for st in fs.listStatus(hpath))
+    found = {}
+    for folder in sorted((f.getPath() for f in fs.listStatus(hpath)), key=lambda f: f.getName()):
+        if folder.getName().startswith(f"{label}="):
+            entries = [f.getPath().getName() for f in fs.listStatus(folder)]
+            if "_SUCCESS" in entries:
+                found[folder.getName().partition("=")[2]] = entries
+    return found
 
 
 class TableExists(RuntimeError):
@@ -103,7 +109,14 @@ def month_of(date_col) -> F.Column:
 
 
 class MonthStore:
-    """An upsert table partitioned by ``price_month`` (``yyyy-MM``)."""
+    """An upsert table kept as versions of its calendar months.
+
+    Every write makes one folder ``version=<number>-all`` or ``-months`` with
+    the months it holds, and each month is read from its latest complete
+    folder. A write that stops half-way therefore changes nothing. Replaced
+    versions stay for readers that still use them; once there are none, they
+    can be deleted.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], date_col: str = "price_date"):
         self.spark = spark
@@ -112,17 +125,30 @@ class MonthStore:
         self.date_col = date_col
         self.schema: T.StructType | None = None
 
+    def month_folders(self) -> dict[str, str]:
+        """The folder that holds the current version of each month."""
+        months: dict[str, str] = {}
+        for version, entries in complete_folders(self.spark, self.path, "version").items():
+            if version.endswith("-all"):
+                months.clear()
+            for entry in entries:
+                if entry.startswith("price_month="):
+                    months[entry.partition("=")[2]] = f"{self.path}/version={version}/{entry}"
+        return months
+
     def exists(self) -> bool:
-        """Whether the store holds data (an empty table writes no files)."""
-        return _has_data(self.spark, self.path)
+        """Whether the store holds data (an empty table has no month)."""
+        return bool(self.month_folders())
 
     def read(self) -> DataFrame:
-        if not self.exists() and self.schema is not None:
+        folders = self.month_folders()
+        if not folders and self.schema is not None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(self.path)
+        return (self.spark.read.option("basePath", self.path).parquet(*folders.values())
+                .drop("version"))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rows range-partitioned and sorted on (month, key).
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        """Write rows as the next version, range-partitioned and sorted on (month, key).
 
         Each task then writes a contiguous run of the order: few files per
         month, sorted by series and date, so Parquet statistics let filters
@@ -130,15 +156,18 @@ class MonthStore:
         split across tasks by date.
         """
         order = ["price_month", *self.key]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows = rows.withColumn("price_month", month_of(F.col(self.date_col)))
+        self.schema = rows.schema
+        last = max(complete_folders(self.spark, self.path, "version"), default="0-")
+        # The unique part keeps the rest of a stopped write out of the way.
+        version = f"{int(last.split('-')[0]) + 1:08d}-{uuid.uuid4().hex[:8]}-{kind}"
+        (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+         .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+         .partitionBy("price_month").parquet(f"{self.path}/version={version}"))
 
     def create(self, rows: DataFrame) -> None:
-        """Write the whole table, partitioned by month."""
-        laid_out = self._laid_out(rows.withColumn("price_month", month_of(F.col(self.date_col))))
-        self.schema = laid_out.schema
-        (laid_out
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("price_month").parquet(self.path))
+        """Write the whole table; it replaces all earlier versions."""
+        self._write(rows, "all")
 
     def touched_months(self, batch: DataFrame) -> list[str]:
         """The months a batch touches: at most one value per calendar month."""
@@ -151,17 +180,8 @@ class MonthStore:
         return self.read().where(F.col("price_month").isin(*months)).drop("price_month")
 
     def overwrite_months(self, merged: DataFrame) -> None:
-        """Replace the months present in ``merged``; other months stay untouched.
-
-        ``merged`` is checkpointed first so the write does not read the files
-        it replaces.
-        """
-        checkpoint_root(self.spark)
-        stable = (merged.withColumn("price_month", month_of(F.col(self.date_col)))
-                  .checkpoint(eager=True))
-        (self._laid_out(stable)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("price_month").parquet(self.path))
+        """Replace the months present in ``merged``; other months stay untouched."""
+        self._write(merged, "months")
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str,

@@ -88,15 +88,34 @@ def test_untouched_months_are_not_rewritten(spark, tmp_path):
         "series_id string, price_date date, price_hour int, price decimal(10,5), unit string, "
         "created_at timestamp_ntz")
     stores.prices.create(rows)
-    feb = os.path.join(stores.prices.path, "price_month=2024-02")
-    before = sorted(os.listdir(feb))
+    before = stores.prices.month_folders()
+    files = sorted(os.listdir(before["2024-02"]))
     b = spark.createDataFrame([(SERIES, date(2024, 1, 5), 0, 9.0, "EUR/MWh")],
                               "series_id string, price_date date, price_hour int, price double, unit string")
     upsert_batch(stores, b, datetime(2024, 3, 1), refresh_stats=False)
-    assert sorted(os.listdir(feb)) == before
+    after = stores.prices.month_folders()
+    assert after["2024-02"] == before["2024-02"] and after["2024-01"] != before["2024-01"]
+    assert sorted(os.listdir(after["2024-02"])) == files
+    assert "price_month=2024-02" not in os.listdir(os.path.dirname(after["2024-01"]))
     assert {float(r.price) for r in stores.read_prices().collect()} == {9.0, 2.0}
 
 
+def test_a_write_that_stops_half_way_changes_nothing(spark, tmp_path):
+    stores = PriceStores(spark, str(tmp_path / "stores"))
+    schema = ("series_id string, price_date date, price_hour int, price decimal(10,5), unit string, "
+              "created_at timestamp_ntz")
+    january = [(SERIES, DAY, h, Decimal(h), "EUR/MWh", None) for h in range(3)]
+    stores.prices.create(spark.createDataFrame(january, schema))
+    stores.prices.overwrite_months(spark.createDataFrame(january[:1], schema))
+    written = os.path.dirname(stores.prices.month_folders()["2024-01"])
+    # Without its marker the folder looks as it does when the writer stops before the switch.
+    os.rename(os.path.join(written, "_SUCCESS"), str(tmp_path / "marker"))
+    restarted = PriceStores(spark, str(tmp_path / "stores"))
+    assert restarted.read_prices().count() == 3
+    restarted.prices.overwrite_months(spark.createDataFrame(january[:2], schema))
+    assert restarted.read_prices().count() == 2
+
+
 def test_highest_price_twice_peak_is_earliest_hour(spark):
     rows = spark.createDataFrame([(SERIES, DAY, h, p) for h, p in ((0, 5.0), (1, 9.0), (3, 9.0))],
                                  "series_id string, price_date date, price_hour int, price double")
