@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pricegrid.plans import (
     history_jobs,
     load_jobs,
+    load_report,
     payload_jobs,
+    planning_jobs,
     report,
     report_jobs,
     store_jobs,
@@ -76,6 +78,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "market_report": report.market_report,
     "hour_coverage": report_jobs.hour_coverage,
     "monthly_summary": report_jobs.monthly_summary,
+    "purchase_plan": planning_jobs.purchase_plan,
+    "zone_premium": planning_jobs.zone_premium,
+    "alert_history": planning_jobs.alert_history,
+    "forecast_prices": planning_jobs.forecast_prices,
+    "plan_refetch": planning_jobs.plan_refetch,
     "explode_payloads": payload_jobs.explode_payloads,
     "classify_payloads": payload_jobs.classify_payloads,
     "filter_zone": payload_jobs.filter_zone,
@@ -105,6 +112,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stamp_created_at": load_jobs.stamp_created_at,
     "refresh_daily_stats": load_jobs.refresh_daily_stats,
     "load_day_upsert": upsert_jobs.load_day_upsert,
+    "load_report": load_report.load_report,
 }
 
 # Streaming loads take (spark, landing folder, tables folder).

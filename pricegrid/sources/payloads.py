@@ -42,20 +42,24 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
             .drop("_payload"))
 
 
+def reject_reason() -> Column:
+    """Why a response of :func:`parse_bodies` is rejected: the first reason that applies, or null."""
+    return (F.when(F.col("http_status") != 200, F.lit("http_error"))
+            .when(~F.col("has_indicator"), F.lit("no_indicator"))
+            .when(F.coalesce(F.size("values"), F.lit(-1)) <= 0, F.lit("no_values"))
+            .when(~F.col("has_datetime"), F.lit("no_datetime"))
+            .when(~(F.col("has_value") | F.col("has_price")), F.lit("no_price")))
+
+
 def classify_payloads(responses: DataFrame) -> DataFrame:
     """Acceptance verdict per response with the first reason it is rejected.
 
     Reasons in order: http_error, no_indicator, no_values, no_datetime,
     no_price. ``reason`` is null and ``accepted`` true for a usable payload.
     """
-    p = parse_bodies(responses)
-    reason = (F.when(F.col("http_status") != 200, F.lit("http_error"))
-              .when(~F.col("has_indicator"), F.lit("no_indicator"))
-              .when(F.coalesce(F.size("values"), F.lit(-1)) <= 0, F.lit("no_values"))
-              .when(~F.col("has_datetime"), F.lit("no_datetime"))
-              .when(~(F.col("has_value") | F.col("has_price")), F.lit("no_price")))
-    return p.select("response_id", "series_id",
-                    reason.isNull().alias("accepted"), reason.alias("reason"))
+    reason = reject_reason()
+    return parse_bodies(responses).select("response_id", "series_id",
+                                          reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
 def explode_payloads(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
