@@ -23,7 +23,7 @@ from pricegrid.llm.common import WORD, free_name, named, stored
 
 # Documents whose probabilities one task moves together.
 GROUP_ROWS = 4096
-# Documents of a source that are left to the landing, besides the undecided ones.
+# Documents of each group that stay out of its flight, besides the undecided ones.
 LANDING_ROWS = 12
 _SURE = 1e-9
 
@@ -102,7 +102,7 @@ def landing(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
 def _decide(seed: int, last: bool):
     """Run the flight over one group of documents, and at the end the landing.
 
-    A few documents of all lengths stay out of the last flight: with them the
+    A few documents of all lengths stay out of every flight: with them the
     landing can meet the words that two undecided documents alone would miss.
     """
     def run(rows: pa.Table) -> pa.Table:
@@ -110,7 +110,8 @@ def _decide(seed: int, last: bool):
         order = np.lexsort((turn, -size))
         random = np.random.default_rng([seed, int(turn[order[0]]) & 0xFFFFFFFF, len(order)])
         chance = rows["chance"].to_numpy().copy()
-        kept = np.linspace(0, len(order) - 1, LANDING_ROWS).round().astype(int) if last else []
+        # More of the long ones: they must make up for the longest if it is left out.
+        kept = ((len(order) - 1) * np.linspace(0, 1, LANDING_ROWS) ** 3).round().astype(int)
         flown = np.delete(order, kept)
         chance[flown] = flight(chance[flown], size[flown], random)
         if last:
@@ -145,22 +146,26 @@ def mix_counts(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_rep
             .drop("source_key").withColumn("turn", F.xxhash64("doc_id", F.lit(seed))))
     most = max((r["rows"] for r in totals.values()), default=0)
     schema = rows.schema
-    decided = None
-    while True:
+
+    def moved(rows: DataFrame, last: bool) -> DataFrame:
         groups = F.ceil(F.col("rows") / GROUP_ROWS)
-        last = most <= GROUP_ROWS
-        rows = rows.groupBy("source", F.pmod(F.xxhash64("turn", "doc_id", "size", "rows"), groups)
+        return rows.groupBy("source", F.pmod(F.xxhash64("turn", "doc_id", "size", "rows"), groups)
                             .alias("part")).applyInArrow(_decide(seed, last), schema)
-        if last:
-            break
-        rows = stored(rows, "mix-flight")
+
+    decided = []
+    left = LANDING_ROWS + 2  # documents that a flight leaves undecided in a group, at most
+    while most > GROUP_ROWS:
+        # Sources that fit one group wait for the last round.
+        large = F.col("rows") > GROUP_ROWS
+        flown = stored(moved(rows.where(large), last=False), "mix-flight")
         undecided = (F.col("chance") > _SURE) & (F.col("chance") < 1 - _SURE)
-        done = rows.where(~undecided)
-        decided = done if decided is None else decided.unionByName(done)
-        # At most two documents of each group are undecided.
-        most = 2 * math.ceil(most / GROUP_ROWS)
-        rows = rows.where(undecided).withColumn("rows", F.ceil(F.col("rows") / GROUP_ROWS) * 2)
-    rows = rows if decided is None else rows.unionByName(decided)
+        decided.append(flown.where(~undecided))
+        rows = rows.where(~large).unionByName(flown.where(undecided).withColumn(
+            "rows", F.ceil(F.col("rows") / GROUP_ROWS) * left))
+        most = left * math.ceil(most / GROUP_ROWS)
+    rows = moved(rows, last=True)
+    for done in decided:
+        rows = rows.unionByName(done)
     return rows.select("doc_id", "source", "size", "source_size", "target",
                        (F.col("whole") + F.round("chance")).cast("long").alias("copies"))
 

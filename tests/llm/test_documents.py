@@ -174,6 +174,21 @@ def test_mix_meets_targets(docs, monkeypatch):
             assert taken == pytest.approx(own[0]["target"], rel=0.02)
 
 
+def test_mix_meets_targets_beside_a_large_source(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "GROUP_ROWS", 64)
+    random = np.random.default_rng(4)
+    rows = []
+    for source, count in (("a", 700), ("b", 50), ("c", 60), ("d", 40)):
+        sizes = [600, *random.integers(5, 120, count - 1).tolist()]
+        rows += [(f"{source}{i}", "w " * size, source) for i, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    taken, target = collections.Counter(), {}
+    for r in mixing.mix_counts(docs, weights=(7, 0.7, 0.8, 0.6)).collect():
+        taken[r["source"]] += r["size"] * r["copies"]
+        target[r["source"]] = r["target"]
+    assert taken == {s: pytest.approx(t, abs=5) for s, t in target.items()}
+
+
 def test_mixed_rows_are_whole_documents(odd_docs):
     ids = odd_docs.dropDuplicates(["doc_id"])
     copies = {r["doc_id"]: r["copies"] for r in mixing.mix_counts(ids).collect()}
