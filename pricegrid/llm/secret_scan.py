@@ -2,10 +2,11 @@
 
 Patterns find assignments (``token = "..."``), access keys, long hexadecimal
 strings and other long random-looking strings. Every value found is then
-counted over the whole corpus by the different owners and documents that hold
-it. A value that many owners share is a copied example; one that a single
-owner holds looks like a live credential. Random-looking strings are reported
-only when they look live.
+counted over the whole corpus by the different texts that hold it and their
+owners; copies of one text count once, whoever has them. A value that stands in
+texts of several owners, or in many texts of one, is a copied example; any other
+looks like a live credential. Random-looking strings are reported only when they
+look live.
 
 Only built-in expressions run here.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricegrid.llm.common import named, stored
+from pricegrid.llm.exact_dedup import normalised
 
 _ASSIGN = (r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
            r"([A-Za-z0-9+/_.=-]+)")
@@ -28,8 +30,10 @@ PATTERNS = (
     ("random", r"[A-Za-z0-9+/_-]{28,}", 0, 28),
 )
 BASE_KINDS = ("assign", "access", "hex")
-# A value held by more owners than this is taken for a copied example.
+# A value in different texts of more owners than this is taken for a copied example,
 MOST_OWNERS = 1
+# and so is one in more different texts than this, even if all have the same owner.
+MOST_TEXTS = 20
 
 
 def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
@@ -61,8 +65,9 @@ def _spans(number: int, kind: str, least: int) -> str:
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     owner_col: str = "source") -> DataFrame:
-    """doc_id, owner and all candidate spans of each document, in order of their start.
+    """doc_id, owner, text_hash and all candidate spans of each document, in order of their start.
 
+    Texts that differ in white space only have the same hash; it is null without spans.
     A span has start, kind (position in ``PATTERNS``), end (exclusive) and
     value. A random-looking string that overlaps a span of another kind is no
     candidate of its own. Null texts have no spans.
@@ -70,46 +75,55 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(named(id_col).alias("doc_id"), named(owner_col).alias("owner"),
                        named(text_col).alias("text"))
-    matches = rows.select("doc_id", "owner", *(
+    matches = rows.select("doc_id", "owner", "text", *(
         _matches(text, pattern, group, least).alias(kind)
         for kind, pattern, group, least in PATTERNS))
-    spans = matches.select("doc_id", "owner", *(
+    spans = matches.select("doc_id", "owner", F.when(
+        F.coalesce(*(F.col(kind)["hits"] for kind, *_ in PATTERNS)).isNotNull(),
+        F.xxhash64(normalised(F.col("text")))).alias("text_hash"), *(
         F.expr(_spans(i, kind, least)).alias(kind)
         for i, (kind, _, _, least) in enumerate(PATTERNS)))
-    return spans.select("doc_id", "owner", F.expr(
+    return spans.select("doc_id", "owner", "text_hash", F.expr(
         "array_sort(concat(assign, access, hex, filter(random, r -> not exists("
         "concat(assign, access, hex), b -> b.start < r.end and r.start < b.end))))").alias("spans"))
 
 
 def holders(candidates: DataFrame) -> DataFrame:
-    """Different owners and documents for each hash of a value.
+    """Different owners, texts and documents for each hash of a value.
 
-    Counted in two steps, first per owner, so that a value in a large share of
-    all documents is never gathered in one place.
+    A text that several owners have counts for the first of them only. Counted
+    in steps, so that a value in a large share of all documents is never
+    gathered in one place.
     """
-    return (candidates.select("doc_id", "owner", F.inline("spans"))
-            .groupBy(F.xxhash64("value").alias("value_hash"), "owner", "doc_id").agg(F.lit(1))
-            .groupBy("value_hash", "owner").agg(F.count("*").alias("documents"))
-            .groupBy("value_hash").agg(F.count("*").alias("owners"),
+    return (candidates.select("doc_id", "owner", "text_hash", F.inline("spans"))
+            .groupBy(F.xxhash64("value").alias("value_hash"), "text_hash", "owner", "doc_id")
+            .agg(F.lit(1))
+            .groupBy("value_hash", "text_hash").agg(F.min("owner").alias("owner"),
+                                                    F.count("*").alias("documents"))
+            .groupBy("value_hash", "owner").agg(F.count("*").alias("texts"),
+                                                F.sum("documents").alias("documents"))
+            .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("texts").alias("texts"),
                                        F.sum("documents").alias("documents")))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-         owner_col: str = "source", most_owners: int = MOST_OWNERS) -> DataFrame:
+         owner_col: str = "source", most_owners: int = MOST_OWNERS,
+         most_texts: int = MOST_TEXTS) -> DataFrame:
     """The secrets of each document: doc_id and an array of spans, one row per document.
 
-    A span has start, kind, end, value, owners, documents (over the corpus)
-    and live. A null owner counts as an owner of its own.
+    A span has start, kind, end, value, owners, texts, documents (as counted by
+    ``holders``) and live. A null owner counts as an owner of its own.
     """
     found = stored(find_candidates(docs, id_col, text_col, owner_col)
                    .withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
     held = stored(holders(found), "secret-holders")
     spans = found.select("row", F.inline("spans")).withColumn("value_hash", F.xxhash64("value"))
     judged = (spans.join(held, "value_hash")
-              .withColumn("live", F.col("owners") <= most_owners)
+              .withColumn("live", (F.col("owners") <= most_owners)
+                          & (F.col("texts") <= most_texts))
               .where(F.col("live") | (F.col("kind") < len(BASE_KINDS)))
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
-                  "start", "kind", "end", "value", "owners", "documents", "live"))).alias("secrets")))
+                  "start", "kind", "end", "value", "owners", "texts", "documents", "live"))).alias("secrets")))
     return (found.select("row", "doc_id").join(judged, "row", "left")
             .select("doc_id", F.coalesce("secrets", F.array().cast(
                 judged.schema["secrets"].dataType)).alias("secrets")))
