@@ -13,6 +13,7 @@ text and no token is shuffled.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -42,7 +43,9 @@ class WordTokenizer:
     Tokens never reach over the end of a word, so a text's tokens are those of
     its words with the spaces before them. Words not seen before are encoded
     together in one call. A text with other white space than spaces and line
-    feeds is encoded as a whole.
+    feeds is encoded as a whole, and so is one that holds an added token of the
+    vocabulary, such as ``<|endoftext|>``, which is a single token wherever it
+    stands. Added tokens are listed in the JSON file beside the ranks, if any.
     """
 
     _words = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -53,8 +56,13 @@ class WordTokenizer:
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._added: dict[str, int] = {}
+        described = os.path.splitext(ranks_file)[0] + ".json"
+        if os.path.exists(described):
+            with open(described, encoding="utf-8") as f:
+                self._added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
         self._encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks,
-                                           special_tokens={})
+                                           special_tokens=self._added)
         self._bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self._bytes[rank] = len(token)
@@ -75,6 +83,8 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit numbers."""
+        if any(token in text for token in self._added):
+            return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
         if self._odd_space.search(text):
             return self._encode(text)
         words = self._words.findall(text)
@@ -195,7 +205,8 @@ def pack(docs: DataFrame, length: int = 1024, id_col: str = "doc_id", text_col:
     that sequence. Pieces of a sequence lie side by side from 0. A null or
     empty text is one end token; repeated rows are packed as often as they
     occur. ``ranks_file`` is the vocabulary, readable on every executor; by
-    default the byte-level BPE in the folder TOKENIZER_DIR.
+    default the byte-level BPE in the folder TOKENIZER_DIR. The JSON file of the
+    same name beside it lists the added tokens.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = docs.select(named(id_col).alias("doc_id"), named(text_col).alias("text"))

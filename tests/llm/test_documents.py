@@ -22,11 +22,12 @@ COLUMNS = ("doc_id long, text string, source string, kept string, size string, c
 
 @pytest.fixture(scope="module")
 def odd_docs(spark):
-    """Made-up texts: nulls, blanks, ties, copies, other white space and a very long one."""
+    """Made-up texts: nulls, blanks, ties, copies, odd spaces, added tokens, a very long one."""
     base = " ".join(f"w{i % 37}x{i % 11}" for i in range(400))
     texts = [None, "", " \t\n", "a", "a b", "same text\nhere", "same  text here", "x " * 60_000,
              base, base + " end", base.replace("w5x5", "other"), "one two three four five six " * 3,
-             "l1 a\nl1 a\n\nl2 b\nl1 a", "ünïcode \U0001F600 wörds #$% ok", "same\x0btext\x0chere"]
+             "l1 a\nl1 a\n\nl2 b\nl1 a", "ünïcode \U0001F600 wörds #$% ok", "same\x0btext\x0chere",
+             "one <|endoftext|> two\n<|endoftext|><|endoftext|>  three"]
     rows = [(i + 1, t, None if i % 5 == 0 else f"s{i % 3}", "k", "s", None, "r", "ab", None)
             for i, t in enumerate(texts)]
     return spark.createDataFrame(rows + [rows[5]], COLUMNS)
