@@ -4,16 +4,18 @@ An assistant message whose text is ``{"tool_calls": [{"id", "name",
 "arguments"}, ...]}`` makes calls; a message of role ``tool`` with the text
 ``{"tool_call_id", "content"}`` answers one. An argument ``"$ID"`` stands for
 the result of call ID of the same conversation, which must then come first.
+Ids may be used again: an answer or a reference means the latest call with its
+id up to its own turn, and only without one the first call after it.
 
-Only built-in expressions run here. No conversation is gathered in one place,
-so a very long one is no harder than many short ones.
+Only built-in expressions run here. No conversation is gathered in one place;
+only the turns of one id are, without their texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricegrid.llm.common import named, stored
@@ -22,6 +24,8 @@ from pricegrid.llm.common import named, stored
 TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DECIMAL|DOUBLE|FLOAT",
          "boolean": "BOOLEAN", "array": "ARRAY", "object": "OBJECT"}
 KEY = ["conv_id", "call_id"]
+# A position behind all calls of a message.
+_END = 2**31 - 1
 # A tool's arguments by name: the type, with a question mark where it may be missing.
 Schemas = Mapping[str, Mapping[str, str]]
 
@@ -52,28 +56,70 @@ def argument_errors(name: Column, arguments: Column, schemas: Schemas) -> Column
 
 
 def calls_of(messages: DataFrame) -> DataFrame:
-    """One row per call id of a conversation: its first call, and how often the id occurs."""
-    listed = F.expr("explode(try_variant_get(try_parse_json(text), '$.tool_calls', 'array<variant>'))")
+    """One row per call, with its turn and its position in the message."""
     return (messages.where("role = 'assistant' and text like '%tool_calls%'")
-            .select("conv_id", "turn", listed.alias("call"))
-            .select("conv_id", F.expr("try_variant_get(call, '$.id', 'string')").alias("call_id"),
-                    F.struct("turn", F.expr("try_variant_get(call, '$.name', 'string')").alias("name"),
-                             F.expr("to_json(try_variant_get(call, '$.arguments', 'variant'))")
-                             .alias("arguments")).alias("call"))
-            .groupBy(*KEY).agg(F.min("call").alias("call"), F.count("*").alias("times"))
-            .select(*KEY, "call.*", "times"))
+            .selectExpr("conv_id", "turn", "posexplode(try_variant_get(try_parse_json(text), "
+                        "'$.tool_calls', 'array<variant>')) as (position, call)")
+            .selectExpr("monotonically_increasing_id() as number", "conv_id",
+                        "try_variant_get(call, '$.id', 'string') as call_id", "turn", "position",
+                        "try_variant_get(call, '$.name', 'string') as name",
+                        "to_json(try_variant_get(call, '$.arguments', 'variant')) as arguments"))
 
 
 def results_of(messages: DataFrame) -> DataFrame:
-    """One row per answered call id of a conversation: the first answer."""
+    """One row per answer."""
     return (messages.where("role = 'tool'")
-            .select("conv_id", F.col("turn").alias("result_turn"),
-                    F.try_parse_json("text").alias("answer"))
-            .select("conv_id", F.expr("try_variant_get(answer, '$.tool_call_id', 'string')")
-                    .alias("call_id"),
-                    F.struct("result_turn", F.expr("to_json(try_variant_get(answer, '$.content', "
-                                                   "'variant'))").alias("result")).alias("first"))
-            .groupBy(*KEY).agg(F.min("first").alias("first")).select(*KEY, "first.*"))
+            .select("conv_id", "turn", F.try_parse_json("text").alias("answer"))
+            .selectExpr("monotonically_increasing_id() as asker", "conv_id",
+                        "try_variant_get(answer, '$.tool_call_id', 'string') as call_id", "turn",
+                        "to_json(try_variant_get(answer, '$.content', 'variant')) as result"))
+
+
+def used_ids(calls: DataFrame) -> DataFrame:
+    """The first call of each id of a conversation, and how often the id is used."""
+    return calls.where("call_id is not null").groupBy(*KEY).agg(
+        F.min(F.struct("turn", "position", "number")).alias("first"), F.count("*").alias("times"))
+
+
+def calls_meant(asked: DataFrame, calls: DataFrame) -> DataFrame:
+    """The call that each id in ``asked`` (asker, conv_id, call_id, turn, position) means.
+
+    That is the latest call before this turn and position, else the first one
+    after. Returns asker, turn, number (of the call, null without any) and
+    early: whether the call comes later.
+    """
+    none = F.lit(None).cast("long")
+    places = [*KEY, "turn", "position"]
+    events = (calls.select(*places, "number", none.alias("asker"))
+              .unionByName(asked.select(*places, none.alias("number"), "asker")))
+    # At the same place the asker comes first, so that no call means itself.
+    so_far = (Window.partitionBy(*KEY).orderBy("turn", "position", F.col("number").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (events.where("conv_id is not null and call_id is not null")
+            .withColumn("latest", F.last("number", ignorenulls=True).over(so_far))
+            .where("asker is not null").drop("number")
+            .join(used_ids(calls).select(*KEY, "first.number"), KEY, "left")
+            .select("asker", "turn", F.coalesce("latest", "number").alias("number"),
+                    F.col("latest").isNull().alias("early")))
+
+
+def linked_results(answers: DataFrame, calls: DataFrame) -> DataFrame:
+    """All answers with the number of their call.
+
+    Of several answers to a call the first one after it has the number; the
+    others are marked as ``spare``. Answers without a call have negative numbers
+    of their own, so that a join deals them out evenly.
+    """
+    meant = stored(calls_meant(answers.withColumn("position", F.lit(_END)), calls)
+                   .where("number is not null"), "answered-calls")
+    chosen = (meant.groupBy("number").agg(F.min(F.struct("early", "turn", "asker")).alias("best"))
+              .select("number", "best.asker"))
+    return (answers.join(meant.select("asker", F.lit(True).alias("known")), "asker", "left")
+            .join(chosen, "asker", "left")
+            .select(F.coalesce("number", -1 - F.col("asker")).alias("number"),
+                    F.col("conv_id").alias("result_conv"),
+                    F.col("call_id").alias("result_id"), F.col("turn").alias("result_turn"),
+                    "result", (F.col("known") & F.col("number").isNull()).alias("spare")))
 
 
 def dependency_levels(calls: DataFrame) -> DataFrame:
@@ -83,44 +129,56 @@ def dependency_levels(calls: DataFrame) -> DataFrame:
     A call in or behind a cycle, or one that refers to no existing call, gets
     no row.
     """
-    needs = stored(calls.select(*KEY, F.explode_outer(F.array_distinct(F.regexp_extract_all(
-        "arguments", F.lit(r'"\$([^"\\]+)"'), F.lit(1)))).alias("needed")), "call-references")
-    placed = needs.where("needed is null").select(*KEY, F.lit(0).alias("level"))
-    waiting = needs.where("needed is not null")
+    needs = stored(calls.select("number", *KEY, "turn", "position", F.explode_outer(
+        F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$([^"\\]+)"'), F.lit(1))))
+        .alias("needed")), "call-references")
+    placed = needs.where("needed is null").select("number", F.lit(0).alias("level"))
+    asked = needs.where("needed is not null").select(
+        F.col("number").alias("asker"), "conv_id", F.col("needed").alias("call_id"), "turn",
+        F.when(F.col("needed") == F.col("call_id"), F.col("position")).otherwise(_END)
+        .alias("position"))
+    waiting = stored(calls_meant(asked, calls).select(
+        F.col("asker").alias("number"), F.col("number").alias("needed")), "call-references")
     while not waiting.isEmpty():
-        known = placed.select("conv_id", F.col("call_id").alias("needed"), "level")
-        ready = stored(waiting.join(known, ["conv_id", "needed"], "left").groupBy(*KEY)
+        known = placed.select(F.col("number").alias("needed"), "level")
+        ready = stored(waiting.join(known, "needed", "left").groupBy("number")
                        .agg((F.max("level") + 1).alias("level"),
                             F.max(F.col("level").isNull()).alias("open"))
                        .where("not open").drop("open"), "call-levels")
         if ready.isEmpty():
             break
         placed = placed.unionByName(ready)
-        waiting = stored(waiting.join(ready, KEY, "left_anti"), "call-references")
+        waiting = stored(waiting.join(ready, "number", "left_anti"), "call-references")
     return placed
 
 
 def link_calls(messages: DataFrame, schemas: Schemas, conv_col: str = "conv_id",
                turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """One row for each call id and each answer without a call.
-
-    Returns conv_id, call_id, turn and result_turn, name, level (topological
-    order within the conversation), errors and json: call and result with
-    sorted keys and no spaces. Errors name what is wrong with the arguments,
-    a missing result or call, an id used for several calls, and references
-    that cannot be resolved. Messages that are no valid JSON are ordinary text
-    and calls without an id share a null id, which links to nothing.
+    """One row for each call and each answer that belongs to no call or repeats another.
+
+    Returns conv_id, call_id, turn, position (in the message), result_turn,
+    name, level (topological order within the conversation), errors and json:
+    call and result with sorted keys and no spaces. Errors name what is wrong with the arguments,
+    a missing result or call, a further result, an id used for several calls,
+    and references that cannot be resolved. Messages that are no valid JSON are
+    ordinary text and a call without an id is linked to no result.
     """
     rows = messages.select(named(conv_col).alias("conv_id"), named(turn_col).alias("turn"),
                            named(role_col).alias("role"), named(text_col).alias("text"))
     calls = stored(calls_of(rows), "tool-calls")
-    linked = (calls.join(results_of(rows), KEY, "full").join(dependency_levels(calls), KEY, "left")
+    answers = stored(results_of(rows), "tool-results")
+    linked = (calls.join(used_ids(calls).select(*KEY, "times"), KEY, "left")
+              .join(dependency_levels(calls), "number", "left")
+              .withColumn("called", F.lit(True))
+              .join(linked_results(answers, calls), "number", "full")
+              .withColumn("conv_id", F.coalesce("conv_id", "result_conv"))
+              .withColumn("call_id", F.coalesce("call_id", "result_id"))
               .withColumn("variant", F.try_parse_json("arguments")))
-    called = F.col("times").isNotNull()
+    called = F.col("called").isNotNull()
     errors = F.concat(
         F.when(called, F.coalesce(argument_errors(F.col("name"), F.col("variant"), schemas),
                                   F.array(F.lit("no arguments"))))
-        .otherwise(F.array(F.lit("no call"))),
+        .otherwise(F.array(F.when(F.col("spare"), "repeated result").otherwise("no call"))),
         F.array_compact(F.array(
             F.when(F.col("result_turn").isNull(), F.lit("no result")),
             F.when(F.col("result_turn") < F.col("turn"), F.lit("result before call")),
@@ -128,5 +186,5 @@ def link_calls(messages: DataFrame, schemas: Schemas, conv_col: str = "conv_id",
             F.when(called & F.col("level").isNull(), F.lit("unresolved reference")))))
     json = F.to_json(F.struct(F.col("variant").alias("arguments"), F.col("call_id").alias("id"),
                               "name", F.try_parse_json("result").alias("result")))
-    return linked.select("conv_id", "call_id", "turn", "result_turn", "name", "level",
+    return linked.select("conv_id", "call_id", "turn", "position", "result_turn", "name", "level",
                          errors.alias("errors"), json.alias("json"))
