@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 * ``mixing``         balanced sampling of sources to target weights
 * ``packing``        token sequences of a fixed length with little padding
 * ``tool_calls``     tool calls linked to their results, ordered and validated
+* ``chat_repair``    cheapest edits that make broken conversations sound
+* ``lexical_search`` best documents for each query, by weighted terms
+* ``token_counts``   tokens of each text, without making them
 
 ``jobs`` applies them to a folder of tables.
 """

@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 from pricegrid.llm import (
     exact_dedup,
     language_id,
+    lexical_search,
     mixing,
     packing,
     quality_rules,
     secret_scan,
     simhash,
+    token_counts,
     toxicity,
     url_filter,
 )
 from pricegrid.sources.tables import read_table
 
+# Tokens up to which a document fits its model.
+TOKEN_LIMIT = 512
 # Score from which a document counts as toxic.
 TOXIC_SCORE = 0.7
 URL_RULES = (
@@ -106,3 +110,15 @@ def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Secrets of each document, told apart by how many sources hold them."""
     return secret_scan.digest(secret_scan.scan(read_table(spark, tables, "documents")))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted terms."""
+    return lexical_search.search(read_table(spark, tables, "documents"),
+                                 read_table(spark, tables, "benchmark"), best=50)
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds the token limit."""
+    counts = token_counts.token_counts(read_table(spark, tables, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
