@@ -32,6 +32,9 @@ END_TOKEN = 0
 # Pieces that a task packs together, and the bytes they may take.
 PACK_PIECES, PACK_BYTES = 1 << 15, 1 << 26
 _CACHED_WORDS = 300_000
+# Blanks in a row from which they are encoded apart, and what the vocabulary takes for one.
+LONG_RUN = 50_000
+_BLANK = r"[^\S\x1c-\x1f]"
 # How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
          r"""|\s+(?!\S)|\s+""")
@@ -46,10 +49,14 @@ class WordTokenizer:
     feeds is encoded as a whole, and so is one that holds an added token of the
     vocabulary, such as ``<|endoftext|>``, which is a single token wherever it
     stands. Added tokens are listed in the JSON file beside the ranks, if any.
+    Very long runs of blanks, for which the split pattern needs too much memory,
+    are cut out where the pattern would cut and encoded apart.
     """
 
     _words = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
     _odd_space = re.compile(r"[^\S \n]")
+    # Starts at the first blank of a run only, so that the search takes linear time.
+    _long_run = re.compile(rf"{_BLANK}(?<!{_BLANK}{_BLANK}){_BLANK}{{{LONG_RUN - 1},}}")
 
     def __init__(self, ranks_file: str):
         import tiktoken
@@ -63,6 +70,8 @@ class WordTokenizer:
                 self._added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
         self._encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks,
                                            special_tokens=self._added)
+        self._blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks,
+                                         special_tokens={})
         self._bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self._bytes[rank] = len(token)
@@ -83,6 +92,18 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit numbers."""
+        if len(text) < LONG_RUN:
+            return self._encode_text(text)
+        tokens, start = [], 0
+        for run in self._long_run.finditer(text):
+            # The last blank before other characters goes with them.
+            end = run.end() - (run.end() < len(text))
+            tokens += [self._encode_text(text[start:run.start()]),
+                       array("I", self._blanks.encode_ordinary(text[run.start():end])).tobytes()]
+            start = end
+        return b"".join([*tokens, self._encode_text(text[start:])])
+
+    def _encode_text(self, text: str) -> bytes:
         if any(token in text for token in self._added):
             return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
         if self._odd_space.search(text):

@@ -27,7 +27,8 @@ def odd_docs(spark):
     texts = [None, "", " \t\n", "a", "a b", "same text\nhere", "same  text here", "x " * 60_000,
              base, base + " end", base.replace("w5x5", "other"), "one two three four five six " * 3,
              "l1 a\nl1 a\n\nl2 b\nl1 a", "ünïcode \U0001F600 wörds #$% ok", "same\x0btext\x0chere",
-             "one <|endoftext|> two\n<|endoftext|><|endoftext|>  three"]
+             "one <|endoftext|> two\n<|endoftext|><|endoftext|>  three",
+             "run" + " " * 1_500_000 + "of\nblanks" + "\t" * 1_500_000, "-" * 1_500_000]
     rows = [(i + 1, t, None if i % 5 == 0 else f"s{i % 3}", "k", "s", None, "r", "ab", None)
             for i, t in enumerate(texts)]
     return spark.createDataFrame(rows + [rows[5]], COLUMNS)
