@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pricegrid.plans import (
+    fetch_jobs,
     history_jobs,
     load_jobs,
     load_report,
@@ -30,6 +31,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_mode": history_jobs.load_mode,
     "plan_ranges": history_jobs.plan_ranges,
     "period_windows": history_jobs.period_windows,
+    "fetch_ranges": fetch_jobs.fetch_ranges,
+    "fetch_days": fetch_jobs.fetch_days,
     "backfill_history": history_jobs.backfill_history,
     "daily_update": history_jobs.daily_update,
     "sync_history": history_jobs.sync_history,

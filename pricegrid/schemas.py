@@ -15,6 +15,7 @@ KEY = ["series_id", "price_date", "price_hour"]
 # Table names inside a tables folder.
 PRICE_SERIES = "price_series"
 API_RESPONSES = "api_responses"
+API_REQUEST_LOG = "api_request_log"
 LANDED_PRICES = "landed_prices"
 PRICE_HISTORY = "price_history"
 STORED_PRICES = "stored_prices"

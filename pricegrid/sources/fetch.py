@@ -13,6 +13,8 @@ column, a file or the archive.
 
 from __future__ import annotations
 
+import json
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -34,6 +36,7 @@ FETCH_SCHEMA = T.StructType([
     T.StructField("http_status", T.IntegerType()),
     T.StructField("body", T.StringType()),
     T.StructField("error", T.StringType()),
+    T.StructField("attempts", T.IntegerType()),
 ])
 
 
@@ -94,13 +97,22 @@ def day_requests(days: DataFrame, catalog: DataFrame) -> DataFrame:
                              F.lit("T00:00:00")).alias("end_text")))
 
 
-def fetch(requests: DataFrame, transport, parallelism: int = 8,
-          strict: bool = False) -> DataFrame:
-    """Call the transport once per request row in at most ``parallelism`` tasks.
+def _complete(status: int | None, body: str | None) -> bool:
+    """Whether an answer needs no further attempt."""
+    try:
+        return status == 200 and "indicator" in json.loads(body or "")
+    except (ValueError, TypeError):
+        return False
 
-    Returns one row per request with status and body; a transport error is
-    kept as status null and its message. With ``strict`` any answer other
-    than 200 fails the task, and so the job.
+
+def fetch(requests: DataFrame, transport, parallelism: int = 8, strict: bool = False,
+          attempts: int = 1, wait_seconds: float = 300) -> DataFrame:
+    """Call the transport for each request row in at most ``parallelism`` tasks.
+
+    A request without a complete answer is sent again after ``wait_seconds``, at
+    most ``attempts`` times in all. Returns one row per request with the last
+    status and body; a transport error is kept as status null and its message.
+    With ``strict`` any answer other than 200 fails the task, and so the job.
     """
     cols = ["series_id", "indicator_id", "geo_id", "range_start", "range_end",
             "start_text", "end_text"]
@@ -109,11 +121,16 @@ def fetch(requests: DataFrame, transport, parallelism: int = 8,
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for req in pdf.to_dict("records"):
-                status, body, error = None, None, None
-                try:
-                    status, body = transport(req)
-                except Exception as exc:
-                    error = f"{type(exc).__name__}: {exc}"
+                for sent in range(1, attempts + 1):
+                    if sent > 1:
+                        time.sleep(wait_seconds)
+                    status, body, error = None, None, None
+                    try:
+                        status, body = transport(req)
+                    except Exception as exc:
+                        error = f"{type(exc).__name__}: {exc}"
+                    if _complete(status, body):
+                        break
                 if strict and status != 200:
                     raise FetchFailed(f"{req['series_id']} {req['range_start']}: "
                                       f"status {status} {error or ''}")
@@ -122,7 +139,7 @@ def fetch(requests: DataFrame, transport, parallelism: int = 8,
                     "series_id": req["series_id"], "range_start": req["range_start"],
                     "range_end": req["range_end"],
                     "requested_at": datetime.now(timezone.utc).replace(tzinfo=None),
-                    "http_status": status, "body": body, "error": error}],
+                    "http_status": status, "body": body, "error": error, "attempts": sent}],
                     columns=[f.name for f in FETCH_SCHEMA.fields])
 
     return requests.select(*cols).repartition(parallelism).mapInPandas(call, FETCH_SCHEMA)
