@@ -3,9 +3,8 @@
 Landed rows of ``insert_only`` series go to the append-only history: a row
 is appended when its hourly key is not stored yet. Landed rows of
 ``upsert`` series are deduplicated (latest arrival wins) and merged into the
-month-partitioned price store, rewriting only the months they touch, and the
-daily statistics of every touched series and date are refreshed from the
-merged prices. Invalid rows are quarantined with their reasons.
+price store, writing only the rows they set, and the daily statistics of every
+touched series and date are refreshed from the merged prices. Invalid rows are quarantined with their reasons.
 
 Jobs that need a clock take ``now``; by default it is the latest arrival
 time in the input, so a rerun over the same tables gives the same tables.
@@ -25,17 +24,20 @@ from pricegrid.operators import merge as M
 from pricegrid.operators import quality as Q
 from pricegrid.plans.common import as_date, date_bounds_of, on_dates, raw_history_between
 from pricegrid.schemas import (
+    DAILY_STATS_SCHEMA,
     INSERT_ONLY,
     KEY,
     LANDED_PRICES,
     PRICE_HISTORY,
     PRICE_SERIES,
     STORED_DAILY_STATS,
+    STORED_PRICE_SCHEMA,
     UPSERT,
 )
 from pricegrid.session import run_folder
 from pricegrid.sources import tables as TB
-from pricegrid.sources.store import HistoryTable, MonthStore
+from pricegrid.sources.change_store import ChangeStore
+from pricegrid.sources.store import HistoryTable
 
 
 def default_now(spark: SparkSession, tables: str, table: str = LANDED_PRICES,
@@ -183,54 +185,44 @@ def load_landed_insert_only(spark: SparkSession, tables: str,
 
 # Upsert path -----------------------------------------------------------------
 
-class PriceStores:
-    """The month-partitioned price store and statistics store of one load."""
+# The two tables of an upsert store, which change together.
+PRICES, STATS = "prices", "stats"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.prices = MonthStore(spark, os.path.join(root, "stored_prices"), KEY)
-        self.stats = MonthStore(spark, os.path.join(root, "daily_stats"),
-                                ["series_id", "price_date"])
 
-    def seed(self, tables: str) -> "PriceStores":
-        """Import the stored tables into the month-partitioned layout once."""
-        if not self.prices.exists():
-            self.prices.create(TB.read_stored_prices(self.spark, tables))
-        if not self.stats.exists():
-            self.stats.create(TB.read_stored_stats(self.spark, tables))
-        return self
+def price_store(spark: SparkSession, path: str, tables: str | None = None) -> ChangeStore:
+    """The upsert store at a path: prices and their daily statistics.
 
-    def read_prices(self) -> DataFrame:
-        return self.prices.read().drop("price_month")
-
-    def read_stats(self) -> DataFrame:
-        return self.stats.read().drop("price_month")
+    With ``tables`` it starts from the stored tables there, else it starts empty.
+    """
+    if tables is None:
+        initial = {PRICES: spark.createDataFrame([], STORED_PRICE_SCHEMA),
+                   STATS: spark.createDataFrame([], DAILY_STATS_SCHEMA)}
+    else:
+        initial = {PRICES: TB.read_stored_prices(spark, tables),
+                   STATS: TB.read_stored_stats(spark, tables)}
+    return ChangeStore(spark, path, {PRICES: KEY, STATS: ["series_id", "price_date"]}, initial)
 
 
-def upsert_batch(stores: PriceStores, batch: DataFrame, now,
-                 refresh_stats: bool = True) -> None:
-    """Merge a deduplicated batch (key, price, unit) into the stores.
+def upsert_batch(store: ChangeStore, batch: DataFrame, now, refresh_stats: bool = True,
+                 merge=M.merge_upsert) -> None:
+    """Merge a deduplicated batch (key, price, unit) into a store.
 
-    Only the months the batch touches are read and rewritten. Prices are
-    written before statistics; statistics of every touched series and date
-    are recomputed from the merged prices.
+    Only the months the batch touches are read, and only the rows it sets are
+    written. Statistics of every touched series and date are recomputed from the
+    merged prices, and both tables switch in one step.
     """
-    months = stores.prices.touched_months(batch)
+    months = store.touched_months(batch)
     if not months:
         return
-    stored = stores.prices.read_months(months)
-    merged = M.merge_upsert(stored, batch, now)
-    stores.prices.overwrite_months(merged)
-    if refresh_stats:
-        touched = batch.select("series_id", "price_date").distinct()
-        prices = stores.prices.read_months(months)
-        stats = stores.stats.read_months(months) if stores.stats.exists() else None
-        fresh = D.daily_stats(prices.join(touched, ["series_id", "price_date"], "left_semi"))
-        if stats is None:
-            stores.stats.create(fresh.withColumn("created_at", ntz_literal(now)))
-        else:
-            stores.stats.overwrite_months(D.merge_stats(stats, fresh, now))
+    with store.change() as change:
+        stored = store.read(PRICES, months).join(batch.select(*KEY), KEY, "left_semi")
+        change.write(PRICES, merge(stored, batch, now))
+        if refresh_stats:
+            day = ["series_id", "price_date"]
+            touched = batch.select(*day).distinct()
+            prices = change.read(PRICES, months).join(touched, day, "left_semi")
+            stats = store.read(STATS, months).join(touched, day, "left_semi")
+            change.write(STATS, D.merge_stats(stats, D.daily_stats(prices), now))
 
 
 def upsert_landed_batch(valid: DataFrame) -> DataFrame:
@@ -262,9 +254,9 @@ def load_landed_upsert(spark: SparkSession, tables: str, now=None,
     out = out or run_folder(spark, "upsert_load")
     now = now if now is not None else default_now(spark, tables)
     batch, _ = stage_landed(spark, landed(spark, tables, UPSERT), out)
-    stores = PriceStores(spark, out).seed(tables)
-    upsert_batch(stores, batch, now)
-    return stores.read_prices().select(*KEY, "price", "unit", "created_at")
+    store = price_store(spark, os.path.join(out, "store"), tables)
+    upsert_batch(store, batch, now)
+    return store.read(PRICES).select(*KEY, "price", "unit", "created_at")
 
 
 def upsert_prices(spark: SparkSession, tables: str, since=None, now=None,
@@ -276,9 +268,9 @@ def upsert_prices(spark: SparkSession, tables: str, since=None, now=None,
         rows = rows.where(F.col("landed_at") >= ntz_literal(since))
     now = now if now is not None else default_now(spark, tables)
     batch, _ = stage_landed(spark, rows, out)
-    stores = PriceStores(spark, out).seed(tables)
-    upsert_batch(stores, batch, now, refresh_stats=False)
-    return stores.read_prices().select(*KEY, "price", "unit", "created_at")
+    store = price_store(spark, os.path.join(out, "store"), tables)
+    upsert_batch(store, batch, now, refresh_stats=False)
+    return store.read(PRICES).select(*KEY, "price", "unit", "created_at")
 
 
 def stamp_created_at(spark: SparkSession, tables: str, now=None) -> DataFrame:
@@ -311,8 +303,7 @@ def refresh_daily_stats(spark: SparkSession, tables: str, dates=None, now=None,
 def write_stats_table(spark: SparkSession, stats: DataFrame, name: str,
                       out: str | None = None) -> DataFrame:
     """Overwrite a statistics table (month-partitioned) and return it read back."""
-    out = out or run_folder(spark, name)
-    store = MonthStore(spark, out, ["series_id", "price_date"])
-    store.create(stats)
-    return store.read().drop("price_month").select(
+    store = price_store(spark, out or run_folder(spark, name))
+    store.replace({STATS: stats})
+    return store.read(STATS).select(
         "series_id", "price_date", *D.STATS_COLUMNS, "created_at")

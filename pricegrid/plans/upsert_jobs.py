@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pricegrid.functions.columns import wall_clock
 from pricegrid.operators import normalize as N
 from pricegrid.plans.common import as_date
-from pricegrid.plans.load_jobs import PriceStores, default_now, upsert_batch
+from pricegrid.plans.load_jobs import PRICES, default_now, price_store, upsert_batch
 from pricegrid.schemas import API_RESPONSES, KEY, PRICE_DECIMAL, PRICE_SERIES, PRICE_UNIT, UPSERT
 from pricegrid.session import run_folder
 from pricegrid.sources import payloads as P
@@ -87,8 +87,8 @@ def load_day_upsert(spark: SparkSession, tables: str, now=None, out: str | None
     """Apply every one-day answer of the upsert series; return the merged price table.
 
     Steps: write each run's rows as a processed CSV, stage the typed batch
-    (replacing the previous stage), write the merged prices, then upsert the
-    statistics of every touched series and date from the merged prices.
+    (replacing the previous stage), write the merged prices and the statistics of
+    every touched series and date, and switch to both in one step.
     A failed run writes no prices; the verdict of every run is kept as
     ``run_report`` in the run folder. ``day`` limits the load to one day and
     ``fail_fast=True`` raises on a failed run before anything is written.
@@ -119,9 +119,9 @@ def load_day_upsert(spark: SparkSession, tables: str, now=None, out: str | None
                   F.col("price_hour").alias("hora"), F.col("price").alias("precio_kwh"),
                   F.col("unit").alias("unidad"))
      .write.mode("overwrite").parquet(os.path.join(out, "staging")))
-    stores = PriceStores(spark, os.path.join(out, "store")).seed(tables)
-    upsert_batch(stores, batch, now)
-    return stores.read_prices().select(*KEY, "price", "unit", "created_at")
+    store = price_store(spark, os.path.join(out, "store"), tables)
+    upsert_batch(store, batch, now)
+    return store.read(PRICES).select(*KEY, "price", "unit", "created_at")
 
 
 def load_one_day(spark: SparkSession, tables: str, day, now=None,

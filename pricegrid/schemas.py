@@ -122,3 +122,10 @@ MAX_UNIT_LENGTH = 10
 
 # Clock of the series' local hours.
 DEFAULT_TIME_ZONE = "Europe/Madrid"
+
+# Rows of an upsert store: prices and their daily statistics.
+STORED_PRICE_SCHEMA = ("series_id string, price_date date, price_hour int, price decimal(10,5), "
+                       "unit string, created_at timestamp_ntz")
+DAILY_STATS_SCHEMA = ("series_id string, price_date date, avg_price decimal(10,5), "
+                      "max_price decimal(10,5), min_price decimal(10,5), peak_hour int, "
+                      "valley_hour int, created_at timestamp_ntz")

@@ -3,15 +3,12 @@
 * :class:`HistoryTable` is append-only: its content is the union of its
   base files and every batch appended later, read in one scan. Appending
   never rewrites stored files.
-* :class:`MonthStore` is an upsert table in calendar months. A merge reads
-  only the months a batch touches and writes new versions of them beside the
-  old ones; Spark's completion marker then switches to them in one step.
+* Upsert tables are kept in a
+  :class:`~pricegrid.sources.change_store.ChangeStore`.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,35 +17,36 @@ from pricegrid.functions.columns import parse_hour_text
 from pricegrid.schemas import HISTORY_SCHEMA
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the store's file system."""
-    return _exists(spark, path)
+    hpath, fs = _file_system(spark, path)
+    return fs.exists(hpath)
 
 
-def complete_folders(spark: SparkSession, path: str, label: str) -> dict[str, list[str]]:
-    """Completely written folders ``<label>=<value>`` below a path: value and entries, in order.
+def list_folder(spark: SparkSession, path: str) -> list[str] | None:
+    """The sorted names in a folder, or None if there is no such folder."""
+    hpath, fs = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return None
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath))
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Write the marker that makes a folder count."""
+    hpath, fs = _file_system(spark, f"{path}/_SUCCESS")
+    fs.create(hpath, False).close()
 
-    Spark writes the marker ``_SUCCESS`` last, so a folder without it is the
-    rest of a write that stopped half-way.
-    """
-    if not _exists(spark, path):
-        return {}
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = {}
-    for folder in sorted((f.getPath() for f in fs.listStatus(hpath)), key=lambda f: f.getName()):
-        if folder.getName().startswith(f"{label}="):
-            entries = [f.getPath().getName() for f in fs.listStatus(folder)]
-            if "_SUCCESS" in entries:
-                found[folder.getName().partition("=")[2]] = entries
-    return found
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made."""
+    hpath, fs = _file_system(spark, path)
+    fs.delete(hpath, True)
 
 
 class TableExists(RuntimeError):
@@ -64,8 +62,8 @@ class HistoryTable:
         self.base_paths = list(base_paths or [])
 
     def _paths(self) -> list[str]:
-        paths = [p for p in self.base_paths if _exists(self.spark, p)]
-        if _exists(self.spark, self.append_dir):
+        paths = [p for p in self.base_paths if path_exists(self.spark, p)]
+        if path_exists(self.spark, self.append_dir):
             paths.append(self.append_dir)
         return paths
 
@@ -108,82 +106,6 @@ def month_of(date_col) -> F.Column:
     return F.date_format(date_col, "yyyy-MM")
 
 
-class MonthStore:
-    """An upsert table kept as versions of its calendar months.
-
-    Every write makes one folder ``version=<number>-all`` or ``-months`` with
-    the months it holds, and each month is read from its latest complete
-    folder. A write that stops half-way therefore changes nothing. Replaced
-    versions stay for readers that still use them; once there are none, they
-    can be deleted.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: list[str], date_col: str = "price_date"):
-        self.spark = spark
-        self.path = path
-        self.key = key
-        self.date_col = date_col
-        self.schema: T.StructType | None = None
-
-    def month_folders(self) -> dict[str, str]:
-        """The folder that holds the current version of each month."""
-        months: dict[str, str] = {}
-        for version, entries in complete_folders(self.spark, self.path, "version").items():
-            if version.endswith("-all"):
-                months.clear()
-            for entry in entries:
-                if entry.startswith("price_month="):
-                    months[entry.partition("=")[2]] = f"{self.path}/version={version}/{entry}"
-        return months
-
-    def exists(self) -> bool:
-        """Whether the store holds data (an empty table has no month)."""
-        return bool(self.month_folders())
-
-    def read(self) -> DataFrame:
-        folders = self.month_folders()
-        if not folders and self.schema is not None:
-            return self.spark.createDataFrame([], self.schema)
-        return (self.spark.read.option("basePath", self.path).parquet(*folders.values())
-                .drop("version"))
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        """Write rows as the next version, range-partitioned and sorted on (month, key).
-
-        Each task then writes a contiguous run of the order: few files per
-        month, sorted by series and date, so Parquet statistics let filters
-        on series or date skip row groups. A series holding many rows is
-        split across tasks by date.
-        """
-        order = ["price_month", *self.key]
-        rows = rows.withColumn("price_month", month_of(F.col(self.date_col)))
-        self.schema = rows.schema
-        last = max(complete_folders(self.spark, self.path, "version"), default="0-")
-        # The unique part keeps the rest of a stopped write out of the way.
-        version = f"{int(last.split('-')[0]) + 1:08d}-{uuid.uuid4().hex[:8]}-{kind}"
-        (rows.repartitionByRange(*order).sortWithinPartitions(*order)
-         .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-         .partitionBy("price_month").parquet(f"{self.path}/version={version}"))
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the whole table; it replaces all earlier versions."""
-        self._write(rows, "all")
-
-    def touched_months(self, batch: DataFrame) -> list[str]:
-        """The months a batch touches: at most one value per calendar month."""
-        rows = (batch.select(month_of(F.col(self.date_col)).alias("m"))
-                .where(F.col("m").isNotNull()).distinct().collect())
-        return sorted(r["m"] for r in rows)
-
-    def read_months(self, months: list[str]) -> DataFrame:
-        """Stored rows of some months only (partition pruning)."""
-        return self.read().where(F.col("price_month").isin(*months)).drop("price_month")
-
-    def overwrite_months(self, merged: DataFrame) -> None:
-        """Replace the months present in ``merged``; other months stay untouched."""
-        self._write(merged, "months")
-
-
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str,
                       header: bool = False) -> None:
     """One file per partition value; rewritten partitions replace their old files.
@@ -194,7 +116,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt:
     the values written again; a new folder is written directly.
     """
     spark = df.sparkSession
-    mode = "dynamic" if _exists(spark, path) else "static"
+    mode = "dynamic" if path_exists(spark, path) else "static"
     writer = (df.repartition(*partition_cols).write.mode("overwrite")
               .option("partitionOverwriteMode", mode).partitionBy(*partition_cols))
     if fmt == "csv":
@@ -233,7 +155,7 @@ def read_prices_csv(spark: SparkSession, paths: list[str] | str,
     schema = T.StructType(text + (list(label_schema.fields) if label_schema else []))
     paths = [paths] if isinstance(paths, str) else list(paths)
     for p in paths:
-        if not _exists(spark, p):
+        if not path_exists(spark, p):
             raise FileNotFoundError(p)
     raw = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

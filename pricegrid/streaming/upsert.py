@@ -3,7 +3,7 @@
 Landed rows arrive as Parquet files in a landing folder, in arrival
 (``seq``) order. Each micro-batch keeps the rows of upsert series, sets the
 invalid ones aside with their reasons, keeps the latest valid row per hourly
-key and merges it into the month-partitioned price store; the statistics of
+key and merges it into the price store; the statistics of
 every touched series and date are then recomputed from the merged prices.
 
 The store remembers the ``seq`` that set each price, and a row only
@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricegrid.operators import daily as D
 from pricegrid.operators import merge as M
 from pricegrid.operators import quality as Q
-from pricegrid.plans.load_jobs import PriceStores
+from pricegrid.plans.load_jobs import PRICES, price_store, upsert_batch
 from pricegrid.schemas import KEY, PRICE_DECIMAL, PRICE_SERIES, UPSERT
 from pricegrid.session import run_folder
 from pricegrid.sources import tables as TB
@@ -66,34 +65,19 @@ def merge_latest(stored: DataFrame, batch: DataFrame, now) -> DataFrame:
 
 
 class UpsertSink:
-    """The price and statistics stores a streaming upsert writes."""
+    """The price and statistics store that a streaming upsert changes."""
 
     def __init__(self, spark: SparkSession, tables: str, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self.stores = PriceStores(spark, os.path.join(folder, "stores"))
-        if not self.stores.prices.exists():
-            seed = TB.read_stored_prices(spark, tables).withColumn(
-                "source_seq", F.lit(None).cast("bigint"))
-            self.stores.prices.create(seed)
-        if not self.stores.stats.exists():
-            self.stores.stats.create(TB.read_stored_stats(spark, tables))
+        self.store = price_store(spark, os.path.join(folder, "store"), tables)
+        self.store.initial[PRICES] = self.store.initial[PRICES].withColumn(
+            "source_seq", F.lit(None).cast("bigint"))
 
     def apply(self, valid: DataFrame, now) -> None:
-        batch = M.dedup_hours(valid.select(*KEY, "seq", "price", "unit"))
-        months = self.stores.prices.touched_months(batch)
-        if not months:
-            return
-        stored = self.stores.prices.read_months(months)
-        self.stores.prices.overwrite_months(merge_latest(stored, batch, now))
-        touched = batch.select("series_id", "price_date").distinct()
-        prices = self.stores.prices.read_months(months).join(
-            touched, ["series_id", "price_date"], "left_semi")
-        stats = self.stores.stats.read_months(months)
-        self.stores.stats.overwrite_months(D.merge_stats(stats, D.daily_stats(prices), now))
+        upsert_batch(self.store, M.dedup_hours(valid.select(*KEY, "seq", "price", "unit")), now,
+                     merge=merge_latest)
 
     def prices(self) -> DataFrame:
-        return self.stores.read_prices().select(*KEY, "price", "unit", "created_at")
+        return self.store.read(PRICES).select(*KEY, "price", "unit", "created_at")
 
 
 def stream_upsert_stats(spark: SparkSession, landing: str, tables: str,

@@ -59,16 +59,17 @@ def test_upsert_reads_only_touched_months(spark, tmp_path):
     from datetime import datetime
     from decimal import Decimal
 
-    from pricegrid.plans.load_jobs import PriceStores
+    from pricegrid.plans.load_jobs import PRICES, price_store
 
-    stores = PriceStores(spark, str(tmp_path / "stores"))
+    store = price_store(spark, str(tmp_path / "store"))
     rows = spark.createDataFrame(
         [("s", date(2024, m, 1), 0, Decimal(m), "EUR/MWh", datetime(2024, m, 2)) for m in range(1, 7)],
         "series_id string, price_date date, price_hour int, price decimal(10,5), unit string, "
         "created_at timestamp_ntz")
-    stores.prices.create(rows)
-    plan = plan_of(stores.prices.read_months(["2024-03"]))
-    assert "PartitionFilters: [isnotnull(price_month" in plan and "2024-03" in plan
+    store.replace({PRICES: rows})
+    march = store.read(PRICES, ["2024-03"])
+    assert [r.price for r in march.collect()] == [3]
+    assert all("price_month=2024-03" in f for f in march.inputFiles())
 
 
 def test_checkpoint_root_is_the_session_setting(spark):

@@ -9,7 +9,7 @@ import pytest
 from pricegrid.operators import daily as D
 from pricegrid.operators import merge as M
 from pricegrid.plans import history_jobs, load_jobs
-from pricegrid.plans.load_jobs import PriceStores, upsert_batch
+from pricegrid.plans.load_jobs import PRICES, STATS, price_store, upsert_batch
 from pricegrid.sources.store import HistoryTable, TableExists
 
 SERIES = "1001:8741"
@@ -57,63 +57,88 @@ def test_create_never_replaces_unless_asked(spark, tmp_path):
     assert table.read().count() == 1
 
 
+STORED = ("series_id string, price_date date, price_hour int, price decimal(10,5), unit string, "
+          "created_at timestamp_ntz")
+
+
+def store_with(spark, path, rows):
+    store = price_store(spark, str(path))
+    store.replace({PRICES: spark.createDataFrame(rows, STORED)})
+    return store
+
+
+def one_price(spark, day, hour, price):
+    return spark.createDataFrame([(SERIES, day, hour, price, "EUR/MWh")], "series_id string, "
+                                 "price_date date, price_hour int, price double, unit string")
+
+
 def test_upsert_and_statistics(spark, tmp_path):
     created = datetime(2024, 1, 6, 3)
     now = datetime(2024, 1, 7, 3)
-    stores = PriceStores(spark, str(tmp_path / "stores"))
-    stored = spark.createDataFrame(
-        [(SERIES, DAY, 0, Decimal("10"), "EUR/MWh", created), (SERIES, DAY, 1, Decimal("20"), "EUR/MWh", created)],
-        "series_id string, price_date date, price_hour int, price decimal(10,5), unit string, "
-        "created_at timestamp_ntz")
-    stores.prices.create(stored)
+    store = store_with(spark, tmp_path / "store", [
+        (SERIES, DAY, 0, Decimal("10"), "EUR/MWh", created), (SERIES, DAY, 1, Decimal("20"), "EUR/MWh", created)])
     b = M.dedup_hours(batch(spark)).select("series_id", "price_date", "price_hour", "price", "unit")
-    upsert_batch(stores, b, now)
-    got = {r.price_hour: r for r in stores.read_prices().collect()}
+    upsert_batch(store, b, now)
+    got = {r.price_hour: r for r in store.read(PRICES).collect()}
     assert {h: float(r.price) for h, r in got.items()} == {0: 10.0, 1: 25.0, 2: 35.0}
     assert got[0].created_at == created and got[1].created_at == created
     assert got[2].created_at == now
-    stats = stores.read_stats().collect()[0]
+    stats = store.read(STATS).collect()[0]
     assert stats.avg_price == Decimal("23.33333")
     assert (stats.max_price, stats.min_price) == (Decimal("35.00000"), Decimal("10.00000"))
     assert (stats.peak_hour, stats.valley_hour) == (2, 0)
-    upsert_batch(stores, b, datetime(2030, 1, 1))
-    assert sorted(stores.read_prices().collect()) == sorted(got.values())
-
-
-def test_untouched_months_are_not_rewritten(spark, tmp_path):
-    stores = PriceStores(spark, str(tmp_path / "stores"))
-    rows = spark.createDataFrame(
-        [(SERIES, date(2024, 1, 5), 0, Decimal("1"), "EUR/MWh", None),
-         (SERIES, date(2024, 2, 5), 0, Decimal("2"), "EUR/MWh", None)],
-        "series_id string, price_date date, price_hour int, price decimal(10,5), unit string, "
-        "created_at timestamp_ntz")
-    stores.prices.create(rows)
-    before = stores.prices.month_folders()
-    files = sorted(os.listdir(before["2024-02"]))
-    b = spark.createDataFrame([(SERIES, date(2024, 1, 5), 0, 9.0, "EUR/MWh")],
-                              "series_id string, price_date date, price_hour int, price double, unit string")
-    upsert_batch(stores, b, datetime(2024, 3, 1), refresh_stats=False)
-    after = stores.prices.month_folders()
-    assert after["2024-02"] == before["2024-02"] and after["2024-01"] != before["2024-01"]
-    assert sorted(os.listdir(after["2024-02"])) == files
-    assert "price_month=2024-02" not in os.listdir(os.path.dirname(after["2024-01"]))
-    assert {float(r.price) for r in stores.read_prices().collect()} == {9.0, 2.0}
-
-
-def test_a_write_that_stops_half_way_changes_nothing(spark, tmp_path):
-    stores = PriceStores(spark, str(tmp_path / "stores"))
-    schema = ("series_id string, price_date date, price_hour int, price decimal(10,5), unit string, "
-              "created_at timestamp_ntz")
-    january = [(SERIES, DAY, h, Decimal(h), "EUR/MWh", None) for h in range(3)]
-    stores.prices.create(spark.createDataFrame(january, schema))
-    stores.prices.overwrite_months(spark.createDataFrame(january[:1], schema))
-    written = os.path.dirname(stores.prices.month_folders()["2024-01"])
-    # Without its marker the folder looks as it does when the writer stops before the switch.
-    os.rename(os.path.join(written, "_SUCCESS"), str(tmp_path / "marker"))
-    restarted = PriceStores(spark, str(tmp_path / "stores"))
-    assert restarted.read_prices().count() == 3
-    restarted.prices.overwrite_months(spark.createDataFrame(january[:2], schema))
-    assert restarted.read_prices().count() == 2
+    upsert_batch(store, b, datetime(2030, 1, 1))
+    assert sorted(store.read(PRICES).collect()) == sorted(got.values())
+
+
+def test_a_change_rewrites_no_month(spark, tmp_path):
+    store = store_with(spark, tmp_path / "store", [
+        (SERIES, date(2024, m, 5), 0, Decimal(m), "EUR/MWh", None) for m in (1, 2, 3)])
+    before = store.content(PRICES)
+    upsert_batch(store, one_price(spark, date(2024, 1, 5), 0, 9.0), datetime(2024, 3, 1))
+    after = store.content(PRICES)
+    assert after.months == before.months and len(after.changes) == 1
+    assert spark.read.parquet(*after.changes).count() == 1
+    assert {float(r.price) for r in store.read(PRICES).collect()} == {9.0, 2.0, 3.0}
+    store.fold()
+    folded = store.content(PRICES)
+    assert not folded.changes
+    assert {m for m in folded.months if folded.months[m] != before.months[m]} == {"2024-01"}
+    assert {float(r.price) for r in store.read(PRICES).collect()} == {9.0, 2.0, 3.0}
+
+
+def test_many_small_changes_keep_the_store_small(spark, tmp_path):
+    path = tmp_path / "store"
+    store = store_with(spark, path, [(SERIES, date(2024, 1, d), h, Decimal(h), "EUR/MWh", None)
+                                     for d in range(1, 29) for h in range(24)])
+    store.fold_after = 20
+    sizes = []
+    for n in range(100):
+        with store.change() as change:
+            change.write(PRICES, spark.createDataFrame(
+                [(SERIES, date(2024, 1, 1 + n % 28), n % 24, Decimal(1000 + n), "EUR/MWh", None)], STORED)
+                .coalesce(1))
+        sizes.append(sum(f.stat().st_size for f in path.rglob("*.parquet")))
+    prices = {(r.price_date.day, r.price_hour): int(r.price) for r in store.read(PRICES).collect()}
+    want = {(d, h): h for d in range(1, 29) for h in range(24)}
+    want |= {(1 + n % 28, n % 24): 1000 + n for n in range(100)}
+    assert prices == want
+    assert max(sizes[60:]) <= 1.2 * max(sizes[:60])
+
+
+def test_a_load_that_stops_half_way_leaves_both_tables_as_they_were(spark, tmp_path, monkeypatch):
+    store = store_with(spark, tmp_path / "store", [(SERIES, DAY, h, Decimal(h), "EUR/MWh", None) for h in range(3)])
+    upsert_batch(store, one_price(spark, DAY, 0, 5.0), datetime(2024, 3, 1))
+    before = [sorted(store.read(t).collect()) for t in (PRICES, STATS)]
+    with monkeypatch.context() as stopped:
+        # The prices are written; then the statistics fail.
+        stopped.setattr(D, "merge_stats", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upsert_batch(store, one_price(spark, DAY, 1, 50.0), datetime(2024, 3, 1))
+    restarted = price_store(spark, str(tmp_path / "store"))
+    assert [sorted(restarted.read(t).collect()) for t in (PRICES, STATS)] == before
+    upsert_batch(restarted, one_price(spark, DAY, 1, 50.0), datetime(2024, 3, 1))
+    assert restarted.read(STATS).collect()[0].max_price == 50
 
 
 def test_highest_price_twice_peak_is_earliest_hour(spark):
