@@ -49,6 +49,21 @@ def new_rows_scoped(batch: DataFrame, history: DataFrame) -> DataFrame:
     return batch.join(scoped, KEY, "left_anti")
 
 
+def stored_hours(rows: DataFrame) -> DataFrame:
+    """The stored hours of each series and date as one number: bit h stands for hour h."""
+    return rows.groupBy("series_id", "price_date").agg(
+        F.bit_or(F.expr("shiftleft(1, price_hour)")).alias("hours"))
+
+
+def new_rows_by_hours(batch: DataFrame, hours: DataFrame) -> DataFrame:
+    """The rows of :func:`new_rows` with a date and hour, looked up in :func:`stored_hours`.
+
+    ``hours`` has one row per series and date.
+    """
+    is_free = F.expr("getbit(coalesce(hours, 0), price_hour) = 0")
+    return batch.join(hours, ["series_id", "price_date"], "left").where(is_free).drop("hours")
+
+
 def dedup_hours(rows: DataFrame, order_col: str = "seq") -> DataFrame:
     """One row per hourly key: the one with the greatest ``order_col``.
 

@@ -22,26 +22,44 @@ def as_date(value) -> date | None:
     return date.fromisoformat(str(value))
 
 
-def raw_history_between(spark: SparkSession, tables: str, first: date, last: date) -> DataFrame:
-    """Raw history rows whose date lies in [first, last].
+Span = tuple[date, date]
+
+
+def raw_history_between(spark: SparkSession, tables: str, *spans: Span) -> DataFrame:
+    """Raw history rows whose date lies in one of some spans (first and last date).
 
     The bounds are written on the stored timestamp column itself, so the
     Parquet scan receives them as pushed filters and skips row groups.
     """
-    return on_dates(read_table(spark, tables, PRICE_HISTORY), first, last)
+    return on_dates(read_table(spark, tables, PRICE_HISTORY), *spans)
 
 
-def date_bounds_of(batch: DataFrame) -> tuple[date, date]:
-    """First and last date of a batch; without any dated row a range that holds nothing."""
-    row = batch.agg(F.min("price_date").alias("lo"), F.max("price_date").alias("hi")).first()
-    return (row["lo"], row["hi"]) if row["lo"] else (date(1970, 1, 2), date(1970, 1, 1))
+def touched_spans(batch: DataFrame) -> list[Span]:
+    """The calendar months a batch touches, neighbours joined, as first and last date.
 
-
-def on_dates(history: DataFrame, first: date, last: date) -> DataFrame:
-    """Stored history rows from ``first`` to ``last``, as a filter that reaches the scan."""
-    lo = datetime.combine(first, time())
-    hi = datetime.combine(last + timedelta(days=1), time())
-    return history.where((F.col("fecha") >= ntz_literal(lo)) & (F.col("fecha") < ntz_literal(hi)))
+    A row that lands years late adds its own month only. There is at most one
+    span for every other month, however large the batch is.
+    """
+    months = (batch.select(F.trunc("price_date", "month").alias("m")).where("m is not null")
+              .distinct().collect())
+    spans: list[Span] = []
+    for first in sorted(r["m"] for r in months):
+        last = (first + timedelta(days=31)).replace(day=1) - timedelta(days=1)
+        if spans and spans[-1][1] + timedelta(days=1) == first:
+            spans[-1] = spans[-1][0], last
+        else:
+            spans.append((first, last))
+    return spans
+
+
+def on_dates(history: DataFrame, *spans: Span) -> DataFrame:
+    """Stored history rows within some spans, as a filter that reaches the scan."""
+    within = F.lit(False)
+    for first, last in spans:
+        lo = datetime.combine(first, time())
+        hi = datetime.combine(last + timedelta(days=1), time())
+        within |= (F.col("fecha") >= ntz_literal(lo)) & (F.col("fecha") < ntz_literal(hi))
+    return history.where(within)
 
 
 def stored_span(spark: SparkSession, tables: str) -> Period | None:
@@ -74,7 +92,7 @@ def history_for(spark: SparkSession, tables: str, *periods: Period) -> DataFrame
     """Canonical history rows of the union of some periods (one pruned scan)."""
     first = min(p.start for p in periods)
     last = max(p.end for p in periods)
-    rows = history_prices(raw_history_between(spark, tables, first, last))
+    rows = history_prices(raw_history_between(spark, tables, (first, last)))
     cond = None
     for p in periods:
         c = p.contains(F.col("price_date"))

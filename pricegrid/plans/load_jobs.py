@@ -22,7 +22,7 @@ from pricegrid.functions.columns import ntz_literal
 from pricegrid.operators import daily as D
 from pricegrid.operators import merge as M
 from pricegrid.operators import quality as Q
-from pricegrid.plans.common import as_date, date_bounds_of, on_dates, raw_history_between
+from pricegrid.plans.common import as_date, on_dates, raw_history_between, touched_spans
 from pricegrid.schemas import (
     DAILY_STATS_SCHEMA,
     INSERT_ONLY,
@@ -89,11 +89,11 @@ def batch_dates(spark: SparkSession, tables: str) -> DataFrame:
 
 def existing_for_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Stored history rows on the series and dates the landed rows touch."""
-    history = TB.read_table(spark, tables, PRICE_HISTORY).withColumn(
-        "price_date", F.to_date("fecha"))
     dates = landed(spark, tables).select(
         "series_id", Q.parse_iso_date_text("fecha").alias("price_date")).where(
         F.col("price_date").isNotNull())
+    history = raw_history_between(spark, tables, *touched_spans(dates)).withColumn(
+        "price_date", F.to_date("fecha"))
     return (M.existing_for_dates(history, dates)
             .select("series_id", "fecha", "hora", "precio_kwh", "unidad"))
 
@@ -113,14 +113,15 @@ NEW_ROW_COLUMNS = ["seq", "series_id", "price_date", "price_hour", "price", "uni
 
 def new_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Valid insert-only landed rows whose hour is not in the history."""
-    return (M.new_rows(insert_only_batch(spark, tables), TB.read_history(spark, tables))
+    batch = insert_only_batch(spark, tables)
+    return (M.new_rows(batch, stored_near(history_table(spark, tables), batch))
             .select(*NEW_ROW_COLUMNS))
 
 
 def new_rows_scoped(spark: SparkSession, tables: str) -> DataFrame:
     """The rows of :func:`new_rows`, checked only against stored rows on the batch's dates."""
     batch = insert_only_batch(spark, tables)
-    stored = raw_history_between(spark, tables, *date_bounds_of(batch))
+    stored = raw_history_between(spark, tables, *touched_spans(batch))
     return (M.new_rows_scoped(batch, TB.history_prices(stored))
             .select(*NEW_ROW_COLUMNS))
 
@@ -132,8 +133,8 @@ def history_table(spark: SparkSession, tables: str, append_dir: str | None = Non
 
 
 def stored_near(table: HistoryTable, batch: DataFrame) -> DataFrame:
-    """Stored history between the batch's first and last date; the scan skips the rest."""
-    return TB.history_prices(on_dates(table.read(), *date_bounds_of(batch)))
+    """Stored history of the months the batch touches; the scan skips the rest."""
+    return TB.history_prices(on_dates(table.read(), *touched_spans(batch)))
 
 
 def append_counted(table: HistoryTable, rows: DataFrame) -> int:

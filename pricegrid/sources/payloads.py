@@ -42,6 +42,11 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
             .drop("_payload"))
 
 
+def _parsed(responses: DataFrame) -> DataFrame:
+    """Responses with their parsed values, unless they have them already."""
+    return responses if "values" in responses.columns else parse_bodies(responses)
+
+
 def reject_reason() -> Column:
     """Why a response of :func:`parse_bodies` is rejected: the first reason that applies, or null."""
     return (F.when(F.col("http_status") != 200, F.lit("http_error"))
@@ -58,13 +63,14 @@ def classify_payloads(responses: DataFrame) -> DataFrame:
     no_price. ``reason`` is null and ``accepted`` true for a usable payload.
     """
     reason = reject_reason()
-    return parse_bodies(responses).select("response_id", "series_id",
+    return _parsed(responses).select("response_id", "series_id",
                                           reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
 def explode_payloads(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per element of indicator.values of each status-200 response.
 
+    The responses may be parsed already (:func:`parse_bodies`).
     ``value_index`` is the 0-based position in the array. Payload flags
     (``has_value``, ``has_geo``) and the columns named in ``keep`` ride
     along so that later per-payload decisions need no second pass.
@@ -72,7 +78,7 @@ def explode_payloads(responses: DataFrame, keep: list[str] | None = None) -> Dat
     keep = keep or []
     base = ["response_id", "series_id"] + [c for c in keep
                                            if c not in ("response_id", "series_id")]
-    p = parse_bodies(responses.where(F.col("http_status") == 200))
+    p = _parsed(responses.where(F.col("http_status") == 200))
     # The outer form keeps Spark from adding a filter that parses the bodies again.
     exploded = p.select(*base, "has_value", "has_geo",
                         F.posexplode_outer("values").alias("value_index", "v")

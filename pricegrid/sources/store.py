@@ -111,13 +111,16 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt:
     """One file per partition value; rewritten partitions replace their old files.
 
     Rows are hash-partitioned on the partition columns, so every value is
-    written by one task; Spark chooses the number of tasks by the data's size. Into an existing
+    written by one task. A folder takes about as long to write whether it is
+    small or not, so the folders are dealt to all ``spark.sql.shuffle.partitions``
+    tasks, which Spark would merge by size otherwise. Into an existing
     folder the write is a dynamic partition overwrite, which replaces only
     the values written again; a new folder is written directly.
     """
     spark = df.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     mode = "dynamic" if path_exists(spark, path) else "static"
-    writer = (df.repartition(*partition_cols).write.mode("overwrite")
+    writer = (df.repartition(tasks, *partition_cols).write.mode("overwrite")
               .option("partitionOverwriteMode", mode).partitionBy(*partition_cols))
     if fmt == "csv":
         writer.option("header", header).csv(path)

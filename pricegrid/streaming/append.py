@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 
 from pricegrid.operators import merge as M
 from pricegrid.operators import normalize as N
-from pricegrid.schemas import HISTORY_SCHEMA, INSERT_ONLY, PRICE_HISTORY, PRICE_SERIES
+from pricegrid.plans.common import touched_spans
+from pricegrid.schemas import HISTORY_SCHEMA, INSERT_ONLY, KEY, PRICE_HISTORY, PRICE_SERIES
 from pricegrid.session import run_folder
 from pricegrid.sources import tables as TB
 from pricegrid.sources.store import path_exists, to_history_rows
@@ -45,42 +46,70 @@ RESPONSE_SCHEMA = T.StructType([
 APPENDS_SCHEMA = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("batch", T.LongType())])
 
 
+HOURS_SCHEMA = "series_id string, price_date date, hours int, batch bigint"
+# The batch number under which the hours of the table before the stream are kept.
+_BEFORE = -1
+
+
 class AppendSink:
-    """History = the stored table plus one folder of appended rows per batch."""
+    """History = the stored table plus one folder of appended rows per batch.
+
+    Beside the rows, an index keeps which hours of each series and date are
+    stored, as one number. Micro-batches look up hours there and never read the
+    history; the stored table is read once, when the stream first starts.
+    """
 
     def __init__(self, spark: SparkSession, base_path: str, folder: str):
         self.spark = spark
         self.base_path = base_path
         self.appends = os.path.join(folder, "appends")
+        self.index = os.path.join(folder, "stored_hours")
+        if not path_exists(spark, os.path.join(self.index, f"batch={_BEFORE}", "_SUCCESS")):
+            self._write_hours(_BEFORE, TB.history_prices(spark.read.parquet(base_path)))
+
+    def _write_hours(self, batch_id: int, rows: DataFrame) -> None:
+        (M.stored_hours(rows.select(*KEY)).write.mode("overwrite")
+         .parquet(os.path.join(self.index, f"batch={batch_id}")))
+
+    def stored_hours(self, rows: DataFrame, excluding_batch: int | None = None) -> DataFrame:
+        """The stored hours of each series and date, for the months that some rows touch."""
+        near = F.lit(False)
+        for first, last in touched_spans(rows):
+            near |= F.col("price_date").between(F.lit(first), F.lit(last))
+        hours = self.spark.read.schema(HOURS_SCHEMA).parquet(self.index).where(near)
+        if excluding_batch is not None:
+            hours = hours.where(F.col("batch") != excluding_batch)
+        return hours.groupBy("series_id", "price_date").agg(F.bit_or("hours").alias("hours"))
 
-    def history(self, excluding_batch: int | None = None) -> DataFrame:
+    def history(self) -> DataFrame:
+        """All rows of the stored table and the stream."""
         base = self.spark.read.parquet(self.base_path).select(
             "series_id", "fecha", "hora", "precio_kwh", "unidad")
-        if not path_exists(self.spark, self.appends):
-            return base
-        added = self.spark.read.schema(APPENDS_SCHEMA).parquet(self.appends)
-        if excluding_batch is not None:
-            added = added.where(F.col("batch") != excluding_batch)
-        return base.unionByName(added.drop("batch"))
+        return base.unionByName(self.appended())
 
     def write_batch(self, batch_id: int, rows: DataFrame) -> None:
+        """Write a batch's rows, then their hours; writing it again replaces both."""
         target = os.path.join(self.appends, f"batch={batch_id}")
         to_history_rows(rows).write.mode("overwrite").parquet(target)
+        written = self.spark.read.schema(HISTORY_SCHEMA).parquet(target)
+        self._write_hours(batch_id, TB.history_prices(written))
 
     def appended(self) -> DataFrame:
-        """Every row appended by the stream, in canonical columns."""
+        """Every row appended by the stream, in the stored layout."""
         if not path_exists(self.spark, self.appends):
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         return self.spark.read.schema(APPENDS_SCHEMA).parquet(self.appends).drop("batch")
 
 
-def new_rows_of_batch(responses: DataFrame, catalog: DataFrame,
-                      history: DataFrame) -> DataFrame:
+def new_rows_of_batch(responses: DataFrame, catalog: DataFrame, sink: AppendSink,
+                      batch_id: int) -> DataFrame:
     """Rows of one micro-batch to append: new keys, from their first response."""
     series = catalog.where(F.col("write_policy") == INSERT_ONLY).select("series_id")
     kept = responses.join(series, "series_id", "left_semi")
-    rows = N.normalize_responses(kept, catalog, keep=["requested_at"])
-    fresh = M.new_rows(rows, TB.history_prices(history))
+    staged = os.path.join(sink.appends + "_staged", f"batch={batch_id}")
+    N.normalize_responses(kept, catalog, keep=["requested_at"]).write.mode("overwrite").parquet(staged)
+    rows = sink.spark.read.parquet(staged)
+    fresh = M.new_rows_by_hours(rows, sink.stored_hours(rows, excluding_batch=batch_id))
     return M.first_carrier_rows(fresh, ["requested_at", "response_id"])
 
 
@@ -97,7 +126,7 @@ def stream_append_new(spark: SparkSession, landing: str, tables: str,
     catalog = TB.read_table(spark, tables, PRICE_SERIES)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = new_rows_of_batch(batch, catalog, sink.history(excluding_batch=batch_id))
+        rows = new_rows_of_batch(batch, catalog, sink, batch_id)
         sink.write_batch(batch_id, rows)
 
     stream = (spark.readStream.schema(RESPONSE_SCHEMA)

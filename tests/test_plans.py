@@ -5,6 +5,7 @@ from datetime import date
 
 from pricegrid.operators import merge
 from pricegrid.plans import load_jobs, report_jobs, store_jobs
+from pricegrid.plans.common import touched_spans
 
 
 def plan_of(df) -> str:
@@ -21,11 +22,16 @@ def test_period_bounds_reach_the_scan(spark, data_root):
 
 def test_stored_hours_are_looked_up_on_the_dates_of_the_batch(spark, data_root):
     table = load_jobs.history_table(spark, os.path.join(data_root, "sf0.01"))
-    batch = spark.createDataFrame([("a", date(2024, 3, 5)), ("b", date(2024, 3, 7)), ("b", None)],
-                                  "series_id string, price_date date")
-    plan = plan_of(load_jobs.stored_near(table, batch))
-    assert "GreaterThanOrEqual(fecha,2024-03-05T00:00)" in plan
-    assert "LessThan(fecha,2024-03-08T00:00)" in plan
+    # Made-up batch: one row lands two years late.
+    batch = spark.createDataFrame([("a", date(2024, 2, 5)), ("b", date(2024, 3, 7)), ("b", None),
+                                   ("a", date(2022, 3, 31))], "series_id string, price_date date")
+    assert touched_spans(batch) == [(date(2022, 3, 1), date(2022, 3, 31)),
+                                    (date(2024, 2, 1), date(2024, 3, 31))]
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    pushed = plan_of(load_jobs.stored_near(table, batch)).split("PushedFilters:")[1]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for bound in ("2022-03-01", "2022-04-01", "2024-02-01", "2024-04-01"):
+        assert f"(fecha,{bound}T00:00)" in pushed
 
 
 def test_first_response_of_an_hour_keeps_its_repeats(spark):

@@ -229,5 +229,20 @@ def test_stream_survives_a_batch_with_nothing_new(spark, data_root, tmp_path):
                                               "series_id string, price_date date, price_hour int, "
                                               "price double, unit string"))
     assert sink.history().count() == base + 1
-    assert sink.history(excluding_batch=1).count() == base
     assert sink.appended().count() == 1
+
+
+def test_stored_hours_give_the_rows_that_the_history_gives(spark, data_root, tmp_path):
+    from pricegrid.sources import tables as TB
+    from pricegrid.streaming.append import AppendSink
+
+    path = os.path.join(data_root, "odd", "price_history.parquet")
+    sink = AppendSink(spark, path, str(tmp_path / "stream"))
+    batch = load_jobs.insert_only_batch(spark, os.path.join(data_root, "odd"))
+    want = M.new_rows(batch, TB.history_prices(spark.read.parquet(path)))
+    found = M.new_rows_by_hours(batch, sink.stored_hours(batch))
+    assert sorted(r.seq for r in found.collect()) == sorted(r.seq for r in want.collect())
+    sink.write_batch(4, found.drop("seq"))
+    assert M.new_rows_by_hours(batch, sink.stored_hours(batch)).count() == 0
+    again = M.new_rows_by_hours(batch, sink.stored_hours(batch, excluding_batch=4))
+    assert again.count() == found.count()
