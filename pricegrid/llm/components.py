@@ -10,13 +10,13 @@ from pricegrid.llm.common import stored
 
 def _fingerprint(edges: DataFrame):
     return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"),
-                           F.expr("sum(cast(b as decimal(38, 0)))")).first())
+                           F.expr("sum(cast(xxhash64(b) as decimal(38, 0)))")).first())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of an edge table can reach.
 
-    ``edges`` has two bigint columns, read as undirected edges; the result has
+    ``edges`` has two columns of numbers or texts, read as undirected edges; the result has
     ``node`` and ``component`` for every node of an edge between two different
     nodes. The edges are contracted in alternating steps: first every node
     hands its larger neighbours to its smallest one, then every node hands its

@@ -19,6 +19,7 @@ from pricegrid.llm import (
     secret_scan,
     simhash,
     token_counts,
+    tool_calls,
     toxicity,
     url_filter,
 )
@@ -112,6 +113,11 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     return secret_scan.digest(secret_scan.scan(read_table(spark, tables, "documents")))
 
 
+def linked_tool_calls(spark: SparkSession, tables: str) -> DataFrame:
+    """Every tool call of the chats, linked to its result, ordered, validated and serialised."""
+    return tool_calls.link_calls(read_table(spark, tables, "tool_messages"))
+
+
 def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
     """The 50 documents that share most with each benchmark item, by weighted terms."""
     return lexical_search.search(read_table(spark, tables, "documents"),

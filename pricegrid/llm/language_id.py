@@ -8,9 +8,8 @@ two sizes lie close together, the answer is marked as not accepted.
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +23,12 @@ LEVEL = 6
 PART_BYTES = 1_000
 # The least share by which the second size must exceed the best one.
 LEAST_MARGIN = 0.01
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
-def distinct_words(text: str) -> list[str]:
-    """The different words of a text in lower case, in order of appearance."""
-    return list(dict.fromkeys(_LETTERS.findall(text.lower())))
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case, in order."""
+    return _LETTERS.findall(text.lower())
 
 
 def _as_bytes(words: list[str]) -> bytes:
@@ -40,7 +39,7 @@ def build_dictionary(texts: list[str]) -> bytes:
     """The words found in most texts; the most frequent come last, where they cost least."""
     found: dict[str, int] = {}
     for text in texts:
-        for word in distinct_words(text):
+        for word in set(words_of(text)):
             found[word] = found.get(word, 0) + 1
     return _as_bytes(sorted(found, key=lambda w: (found[w], w)))[-DICTIONARY_BYTES:]
 
@@ -89,7 +88,7 @@ def classify(text: str | None, compressors: dict) -> tuple[str, float, bool]:
     The score is the best size's advantage over the second, as a share that
     reaches 1 at a fifth. Equal sizes go to the more frequent language.
     """
-    words = distinct_words(text or "")
+    words = words_of(text or "")
     if not words or not compressors:
         return UNDETERMINED, 0.0, False
     content = _as_bytes(words)

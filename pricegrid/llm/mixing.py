@@ -2,8 +2,9 @@
 
 Every source gets a target in words. A document is taken a whole number of
 times: as often as the target covers the whole source, and once more if the
-sample for the rest contains it. All documents of a source have the same
-probability of being in that sample. The sample is balanced: the flight phase
+sample for the rest contains it. All documents of a source start with the same
+probability of being in that sample; those that the landing decides may end with
+another. The sample is balanced: the flight phase
 moves the probabilities of three documents at a time along the direction that
 changes neither their expected number nor their expected words, until one of
 them is decided. So the totals of a source are kept until a few documents are
@@ -175,8 +176,6 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: f
         seed: int = 7) -> DataFrame:
     """The mixed documents: each row as often as the mix takes it, columns unchanged.
 
-    The counts have a row for each document, so they are never broadcast: the
-    documents are joined to them by a merge join at every size.
     Rows that repeat an id count as one document here, so repeat ids no more
     than the texts they stand for.
     """
@@ -184,6 +183,6 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: f
     counts = mix_counts(docs, weights, most_repeats, id_col, text_col, source_col, seed)
     taken = stored(counts.where("copies > 0").groupBy(F.col("doc_id").alias(key))
                    .agg(F.max("copies").alias(copies)), "mix-copies")
-    return (docs.join(taken.hint("merge"), named(id_col).eqNullSafe(named(key)))
+    return (docs.join(taken, named(id_col).eqNullSafe(named(key)))
             .withColumn(copy, F.explode(F.sequence(F.lit(1), named(copies))))
             .select(*map(named, docs.columns)))

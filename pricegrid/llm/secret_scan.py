@@ -30,6 +30,8 @@ PATTERNS = (
     ("random", r"[A-Za-z0-9+/_-]{28,}", 0, 28),
 )
 BASE_KINDS = ("assign", "access", "hex")
+# Matches of a text whose spans are put together at a time.
+BLOCK = 256
 # A value in different texts of more owners than this is taken for a copied example,
 MOST_OWNERS = 1
 # and so is one in more different texts than this, even if all have the same owner.
@@ -49,18 +51,26 @@ def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
 
 
 def _spans(number: int, kind: str, least: int) -> str:
-    """SQL that turns the matches in column ``kind`` into spans in code points."""
+    """SQL that turns the matches in column ``kind`` into spans in code points.
+
+    Starts are running sums, taken block by block: an array grows by being
+    copied, so one that grew by all matches of a long text would take quadratic time.
+    """
     fits = f"length(m.values[i]) >= {least}"
     if kind == "random":
         fits += " and m.hits[i] rlike '[0-9]' and m.hits[i] rlike '[a-z]' and m.hits[i] rlike '[A-Z]'"
     empty = "cast(array() as array<struct<start: int, kind: int, end: int, value: string>>)"
-    return (f"coalesce(transform(array({kind}), m -> aggregate(sequence(0, size(m.hits) - 1), "
-            f"named_struct('at', 0, 'found', {empty}), (a, i) -> named_struct("
-            "'at', a.at + length(m.gaps[i]) + length(m.hits[i]), "
-            f"'found', if({fits}, array_append(a.found, named_struct("
-            f"'start', a.at + length(m.gaps[i]), 'kind', {number}, "
-            "'end', a.at + length(m.gaps[i]) + length(m.hits[i]), 'value', m.values[i])), a.found)), "
-            f"a -> a.found))[0], {empty})")
+    blocks = f"sequence(0, (size(m.hits) - 1) div {BLOCK})"
+    block = f"sequence(b * {BLOCK}, least((b + 1) * {BLOCK}, size(m.hits)) - 1)"
+    length = "length(m.gaps[i]) + length(m.hits[i])"
+    starts = (f"aggregate(transform({blocks}, b -> aggregate({block}, 0, (a, i) -> a + {length})), "
+              "array(0), (a, n) -> array_append(a, element_at(a, -1) + n))")
+    spans = (f"aggregate({block}, named_struct('at', starts[b], 'found', {empty}), (a, i) -> named_struct("
+             f"'at', a.at + {length}, 'found', if({fits}, array_append(a.found, named_struct("
+             f"'start', a.at + length(m.gaps[i]), 'kind', {number}, 'end', a.at + {length}, "
+             "'value', m.values[i])), a.found)), a -> a.found)")
+    return (f"coalesce(transform(array({kind}), m -> transform(array({starts}), starts -> "
+            f"flatten(transform({blocks}, b -> {spans})))[0])[0], {empty})")
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -84,8 +94,8 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.expr(_spans(i, kind, least)).alias(kind)
         for i, (kind, _, _, least) in enumerate(PATTERNS)))
     return spans.select("doc_id", "owner", "text_hash", F.expr(
-        "array_sort(concat(assign, access, hex, filter(random, r -> not exists("
-        "concat(assign, access, hex), b -> b.start < r.end and r.start < b.end))))").alias("spans"))
+        "transform(array(concat(assign, access, hex)), base -> array_sort(concat(base, filter("
+        "random, r -> not exists(base, b -> b.start < r.end and r.start < b.end)))))[0]").alias("spans"))
 
 
 def holders(candidates: DataFrame) -> DataFrame:

@@ -1,190 +1,171 @@
 """Tool calls in chats: linked to their results, ordered, validated and serialised.
 
-An assistant message whose text is ``{"tool_calls": [{"id", "name",
-"arguments"}, ...]}`` makes calls; a message of role ``tool`` with the text
-``{"tool_call_id", "content"}`` answers one. An argument ``"$ID"`` stands for
-the result of call ID of the same conversation, which must then come first.
-Ids may be used again: an answer or a reference means the latest call with its
-id up to its own turn, and only without one the first call after it.
-
-Only built-in expressions run here. No conversation is gathered in one place;
-only the turns of one id are, without their texts.
+A message may make calls, and a message of role ``tool`` answers the call it
+names. The tools that a chat offers, with their parameters, stand in its system
+messages. An argument that is ``$`` and the id of a call of the same chat stands
+for that call's result. Ids may be used again: an answer or an argument means the
+latest call with its id before it.
+
+A result can be used only after it is known, so an argument that names no
+earlier call but a later one, or its own, is an error. The order of the calls in the
+chat is therefore also their topological order: every call comes after all calls whose
+results it uses.
+
+Only built-in expressions run here. No chat is gathered in one place; only the
+places of one id in a chat are, without their texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricegrid.llm.common import named, stored
+from pricegrid.operators.positions import positions_in_order
 
-# Argument types of a schema, and how Spark names the type of a JSON value.
+# Parameter types, and how Spark names the types of the JSON values that fit.
 TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DECIMAL|DOUBLE|FLOAT",
-         "boolean": "BOOLEAN", "array": "ARRAY", "object": "OBJECT"}
-KEY = ["conv_id", "call_id"]
+         "boolean": "BOOLEAN"}
 # A position behind all calls of a message.
 _END = 2**31 - 1
-# A tool's arguments by name: the type, with a question mark where it may be missing.
-Schemas = Mapping[str, Mapping[str, str]]
-
-
-def argument_errors(name: Column, arguments: Column, schemas: Schemas) -> Column:
-    """What is wrong with a call's arguments (a variant), as an array of texts.
-
-    A reference to another call's result fits every type.
-    """
-    errors = F.array(F.lit("unknown tool"))
-    keys = F.coalesce(F.json_object_keys(F.to_json(arguments)), F.array().cast("array<string>"))
-    for tool, schema in schemas.items():
-        wrong = []
-        for key, kind in schema.items():
-            value = F.try_variant_get(arguments, f"$.{key}", "variant")
-            reference = F.coalesce(F.try_variant_get(arguments, f"$.{key}", "string")
-                                   .startswith("$"), F.lit(False))
-            fits = F.schema_of_variant(value).rlike(f"^({TYPES[kind.rstrip('?')]})") | reference
-            missing = F.lit(None) if kind.endswith("?") else F.lit(f"missing {key}")
-            wrong.append(F.when(~F.array_contains(keys, key), missing)
-                         .when(~F.coalesce(fits, F.lit(False)), F.lit(f"{key} is no {kind.rstrip('?')}")))
-        extra = F.transform(F.array_except(keys, F.array(*map(F.lit, schema))),
-                            lambda k: F.concat(F.lit("unexpected "), k))
-        errors = F.when(name == tool, F.concat(F.array_compact(F.array(*wrong)), extra)
-                        ).otherwise(errors)
-    return F.when(F.schema_of_variant(arguments).startswith("OBJECT"), errors).otherwise(
-        F.array(F.lit("arguments are no object")))
 
 
 def calls_of(messages: DataFrame) -> DataFrame:
-    """One row per call, with its turn and its position in the message."""
-    return (messages.where("role = 'assistant' and text like '%tool_calls%'")
-            .selectExpr("conv_id", "turn", "posexplode(try_variant_get(try_parse_json(text), "
-                        "'$.tool_calls', 'array<variant>')) as (position, call)")
-            .selectExpr("monotonically_increasing_id() as number", "conv_id",
-                        "try_variant_get(call, '$.id', 'string') as call_id", "turn", "position",
-                        "try_variant_get(call, '$.name', 'string') as name",
-                        "to_json(try_variant_get(call, '$.arguments', 'variant')) as arguments"))
-
-
-def results_of(messages: DataFrame) -> DataFrame:
-    """One row per answer."""
-    return (messages.where("role = 'tool'")
-            .select("conv_id", "turn", F.try_parse_json("text").alias("answer"))
-            .selectExpr("monotonically_increasing_id() as asker", "conv_id",
-                        "try_variant_get(answer, '$.tool_call_id', 'string') as call_id", "turn",
-                        "to_json(try_variant_get(answer, '$.content', 'variant')) as result"))
+    """One row per call: its turn, position in the message, and step in the chat from 1."""
+    calls = (messages.select("chat", "turn", F.posexplode("calls").alias("position", "call"))
+             .select("chat", "turn", "position", "call.call_id", "call.tool", "call.arguments",
+                     F.monotonically_increasing_id().alias("number")))
+    return stored(positions_in_order(calls, ["chat"], ["turn", "position", "number"], "step"),
+                  "tool-calls")
 
 
-def used_ids(calls: DataFrame) -> DataFrame:
-    """The first call of each id of a conversation, and how often the id is used."""
-    return calls.where("call_id is not null").groupBy(*KEY).agg(
-        F.min(F.struct("turn", "position", "number")).alias("first"), F.count("*").alias("times"))
+def offered_tools(messages: DataFrame) -> DataFrame:
+    """The different parameters of the tools that each chat offers, in one array."""
+    parameters = messages.select("chat", F.explode("tools").alias("offered")).distinct()
+    return parameters.groupBy("chat").agg(F.collect_list("offered").alias("offered"))
 
 
 def calls_meant(asked: DataFrame, calls: DataFrame) -> DataFrame:
-    """The call that each id in ``asked`` (asker, conv_id, call_id, turn, position) means.
+    """The call that each id in ``asked`` (asker, chat, call_id, turn, position) means.
 
-    That is the latest call before this turn and position, else the first one
-    after. Returns asker, turn, number (of the call, null without any) and
-    early: whether the call comes later.
+    That is the latest call before this turn and position. Returns asker, turn and number
+    (of the call), the latter null if all calls with the id come later. Ids that
+    no call of the chat has give no row.
     """
-    none = F.lit(None).cast("long")
-    places = [*KEY, "turn", "position"]
+    none, places = F.lit(None).cast("long"), ["chat", "call_id", "turn", "position"]
     events = (calls.select(*places, "number", none.alias("asker"))
-              .unionByName(asked.select(*places, none.alias("number"), "asker")))
+              .unionByName(asked.select(*places, none.alias("number"), "asker"))
+              .where("call_id is not null"))
+    one_id = Window.partitionBy("chat", "call_id")
     # At the same place the asker comes first, so that no call means itself.
-    so_far = (Window.partitionBy(*KEY).orderBy("turn", "position", F.col("number").isNotNull())
+    so_far = (one_id.orderBy("turn", "position", F.col("number").isNotNull())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (events.where("conv_id is not null and call_id is not null")
-            .withColumn("latest", F.last("number", ignorenulls=True).over(so_far))
-            .where("asker is not null").drop("number")
-            .join(used_ids(calls).select(*KEY, "first.number"), KEY, "left")
-            .select("asker", "turn", F.coalesce("latest", "number").alias("number"),
-                    F.col("latest").isNull().alias("early")))
+    return (events.withColumn("latest", F.last("number", ignorenulls=True).over(so_far))
+            .withColumn("exists", F.max("number").over(one_id).isNotNull())
+            .where("asker is not null and exists")
+            .select("asker", "turn", F.col("latest").alias("number")))
 
 
-def linked_results(answers: DataFrame, calls: DataFrame) -> DataFrame:
+def answers_to(messages: DataFrame, calls: DataFrame) -> DataFrame:
     """All answers with the number of their call.
 
-    Of several answers to a call the first one after it has the number; the
-    others are marked as ``spare``. Answers without a call have negative numbers
-    of their own, so that a join deals them out evenly.
+    Of several answers to a call the first one has the number; the others are
+    marked as ``spare``. Answers without a call have negative numbers of their own,
+    so that a join deals them out evenly.
     """
+    answers = stored(messages.where("role = 'tool'").select(
+        F.monotonically_increasing_id().alias("asker"), "chat", F.col("answered_call").alias("call_id"),
+        "turn", F.col("text").alias("result")), "tool-results")
     meant = stored(calls_meant(answers.withColumn("position", F.lit(_END)), calls)
                    .where("number is not null"), "answered-calls")
-    chosen = (meant.groupBy("number").agg(F.min(F.struct("early", "turn", "asker")).alias("best"))
-              .select("number", "best.asker"))
+    first = (meant.groupBy("number").agg(F.min(F.struct("turn", "asker")).alias("first"))
+             .select("number", "first.asker"))
     return (answers.join(meant.select("asker", F.lit(True).alias("known")), "asker", "left")
-            .join(chosen, "asker", "left")
+            .join(first, "asker", "left")
             .select(F.coalesce("number", -1 - F.col("asker")).alias("number"),
-                    F.col("conv_id").alias("result_conv"),
-                    F.col("call_id").alias("result_id"), F.col("turn").alias("result_turn"),
-                    "result", (F.col("known") & F.col("number").isNull()).alias("spare")))
+                    F.col("chat").alias("answer_chat"), F.col("call_id").alias("answer_id"),
+                    F.col("turn").alias("result_turn"), "result",
+                    (F.col("known") & F.col("number").isNull()).alias("spare")))
 
 
-def dependency_levels(calls: DataFrame) -> DataFrame:
-    """Topological level of each call: 0 without references, else above all it refers to.
+def references(calls: DataFrame) -> DataFrame:
+    """The arguments of each call that stand for results: known ones and later ones.
 
-    Level by level, the calls whose references are all placed are placed next.
-    A call in or behind a cycle, or one that refers to no existing call, gets
-    no row.
+    Returns number, and the parameters' names in ``results`` and ``later``.
     """
-    needs = stored(calls.select("number", *KEY, "turn", "position", F.explode_outer(
-        F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$([^"\\]+)"'), F.lit(1))))
-        .alias("needed")), "call-references")
-    placed = needs.where("needed is null").select("number", F.lit(0).alias("level"))
-    asked = needs.where("needed is not null").select(
-        F.col("number").alias("asker"), "conv_id", F.col("needed").alias("call_id"), "turn",
-        F.when(F.col("needed") == F.col("call_id"), F.col("position")).otherwise(_END)
-        .alias("position"))
-    waiting = stored(calls_meant(asked, calls).select(
-        F.col("asker").alias("number"), F.col("number").alias("needed")), "call-references")
-    while not waiting.isEmpty():
-        known = placed.select(F.col("number").alias("needed"), "level")
-        ready = stored(waiting.join(known, "needed", "left").groupBy("number")
-                       .agg((F.max("level") + 1).alias("level"),
-                            F.max(F.col("level").isNull()).alias("open"))
-                       .where("not open").drop("open"), "call-levels")
-        if ready.isEmpty():
-            break
-        placed = placed.unionByName(ready)
-        waiting = stored(waiting.join(ready, "number", "left_anti"), "call-references")
-    return placed
-
-
-def link_calls(messages: DataFrame, schemas: Schemas, conv_col: str = "conv_id",
-               turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
+    asked = (calls.select("number", "chat", "turn", "position", F.explode("values"))
+             .select("number", "chat", "turn", "position", "key",
+                     F.try_variant_get("value", "$", "string").alias("text"))
+             .where("text like '$%'")
+             .select(F.struct("number", "key").alias("asker"), "chat",
+                     F.expr("substring(text, 2)").alias("call_id"), "turn", "position"))
+    # Askers are numbers in the search, so each argument gets one.
+    asked = stored(asked.withColumn("argument", F.col("asker"))
+                   .withColumn("asker", F.monotonically_increasing_id()), "call-references")
+    found = (calls_meant(asked, calls).select("asker", F.col("number").isNull().alias("is_later"))
+             .join(asked.select("asker", "argument.*"), "asker"))
+    return found.groupBy("number").agg(
+        F.collect_list(F.when(~F.col("is_later"), F.col("key"))).alias("results"),
+        F.collect_list(F.when(F.col("is_later"), F.col("key"))).alias("later"))
+
+
+def _argument_errors() -> str:
+    """SQL for what is wrong with a call's arguments, as an array of texts."""
+    kind = " ".join(f"when '{name}' then '^({kinds})'" for name, kinds in TYPES.items())
+    return f"""
+        case when values is null then array('arguments are no object')
+             when coalesce(size(wanted), 0) <= 0 then array('unknown tool')
+             else concat(
+                transform(filter(wanted, w -> w.required and not map_contains_key(values, w.parameter)),
+                          w -> concat('missing ', w.parameter)),
+                transform(filter(wanted, w -> map_contains_key(values, w.parameter)
+                                              and not array_contains(results, w.parameter)
+                                              and not array_contains(later, w.parameter)
+                                              and not coalesce(schema_of_variant(values[w.parameter])
+                                                               rlike (case w.type {kind} end), false)),
+                          w -> concat(w.parameter, ' is no ', w.type)),
+                transform(later, k -> concat(k, ' uses a later result')),
+                transform(filter(map_keys(values), k -> not exists(wanted, w -> w.parameter = k)),
+                          k -> concat('unexpected ', k))) end"""
+
+
+def link_calls(messages: DataFrame, chat_col: str = "chat_id") -> DataFrame:
     """One row for each call and each answer that belongs to no call or repeats another.
 
-    Returns conv_id, call_id, turn, position (in the message), result_turn,
-    name, level (topological order within the conversation), errors and json:
-    call and result with sorted keys and no spaces. Errors name what is wrong with the arguments,
-    a missing result or call, a further result, an id used for several calls,
-    and references that cannot be resolved. Messages that are no valid JSON are
-    ordinary text and a call without an id is linked to no result.
+    ``messages`` has the chat's id, turn, role, text, tools (array of tool,
+    parameter, type, required), calls (array of call_id, tool, arguments) and
+    answered_call. Returns chat_id, call_id, turn, position (in the message),
+    step (in the chat, a topological order), result_turn, tool, errors (sorted) and json:
+    call and result with sorted keys and no spaces. Errors name what is wrong
+    with the arguments, a missing result or call, a further result, and an id
+    used for several calls. A call without an id is linked to no result.
+    Arguments that only look like references are ordinary values.
     """
-    rows = messages.select(named(conv_col).alias("conv_id"), named(turn_col).alias("turn"),
-                           named(role_col).alias("role"), named(text_col).alias("text"))
-    calls = stored(calls_of(rows), "tool-calls")
-    answers = stored(results_of(rows), "tool-results")
-    linked = (calls.join(used_ids(calls).select(*KEY, "times"), KEY, "left")
-              .join(dependency_levels(calls), "number", "left")
-              .withColumn("called", F.lit(True))
-              .join(linked_results(answers, calls), "number", "full")
-              .withColumn("conv_id", F.coalesce("conv_id", "result_conv"))
-              .withColumn("call_id", F.coalesce("call_id", "result_id"))
-              .withColumn("variant", F.try_parse_json("arguments")))
-    called = F.col("called").isNotNull()
+    rows = messages.select(F.struct(named(chat_col).alias("id")).alias("chat"), "turn", "role", "text",
+                           "tools", "calls", "answered_call")
+    calls = calls_of(rows).withColumn("values", F.expr(
+        "if(schema_of_variant(try_parse_json(arguments)) like 'OBJECT%', "
+        "from_json(arguments, 'map<string, variant>'), null)"))
+    times = (calls.where("call_id is not null").groupBy("chat", "call_id")
+             .agg(F.count("*").alias("times")))
+    none = "cast(array() as array<string>)"
+    checked = (calls.join(offered_tools(rows), "chat", "left").join(references(calls), "number", "left")
+               .join(times, ["chat", "call_id"], "left")
+               .withColumn("wanted", F.expr("filter(offered, o -> o.tool = tool)"))
+               .withColumn("results", F.expr(f"coalesce(results, {none})"))
+               .withColumn("later", F.expr(f"coalesce(later, {none})"))
+               .select("number", "chat", "call_id", "turn", "position", "step", "tool", "arguments",
+                       "times", F.expr(_argument_errors()).alias("wrong")))
+    linked = checked.join(answers_to(rows, calls), "number", "full")
+    called = F.col("step").isNotNull()
     errors = F.concat(
-        F.when(called, F.coalesce(argument_errors(F.col("name"), F.col("variant"), schemas),
-                                  F.array(F.lit("no arguments"))))
+        F.when(called, F.col("wrong"))
         .otherwise(F.array(F.when(F.col("spare"), "repeated result").otherwise("no call"))),
-        F.array_compact(F.array(
-            F.when(F.col("result_turn").isNull(), F.lit("no result")),
-            F.when(F.col("result_turn") < F.col("turn"), F.lit("result before call")),
-            F.when(F.col("times") > 1, F.lit("repeated id")),
-            F.when(called & F.col("level").isNull(), F.lit("unresolved reference")))))
-    json = F.to_json(F.struct(F.col("variant").alias("arguments"), F.col("call_id").alias("id"),
-                              "name", F.try_parse_json("result").alias("result")))
-    return linked.select("conv_id", "call_id", "turn", "position", "result_turn", "name", "level",
-                         errors.alias("errors"), json.alias("json"))
+        F.array_compact(F.array(F.when(F.col("result_turn").isNull() & called, F.lit("no result")),
+                                F.when(F.col("times") > 1, F.lit("repeated id")))))
+    call_id = F.coalesce("call_id", "answer_id")
+    json = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), call_id.alias("id"),
+                              "result", "tool"))
+    return linked.select(F.coalesce("chat.id", "answer_chat.id").alias("chat_id"),
+                         call_id.alias("call_id"), "turn", "position", "step", "result_turn", "tool",
+                         F.array_sort(errors).alias("errors"), json.alias("json"))

@@ -24,14 +24,18 @@ from pyspark.sql import functions as F
 
 from pricegrid.llm.common import named, stored
 
-# Common insults in four languages; callers may pass a lexicon of their own.
+# Common insults in four languages, from general knowledge and not from any labelled
+# text; callers may pass a lexicon of their own.
 INSULTS = frozenset("""
-    idiot idiots idiotic moron morons moronic stupid dumb imbecile loser losers pathetic
-    worthless scum trash garbage clown disgusting vermin filth filthy retard retarded bastard
-    bitch asshole dickhead jerk fool ugly shit fuck fucking crap hate
-    idiota estúpido imbécil basura escoria asqueroso inútil
-    dummkopf trottel abschaum ekelhaft wertlos arschloch scheisse
-    crétin débile ordure salaud connard dégoûtant minable
+    arsehole ass asshole bastard bitch brainless clown coward cretin cunt dickhead dumb dumbass
+    fool fuck fucker fucking idiot idiotic idiots imbecile jackass jerk liar loser losers moron
+    morons motherfucker pathetic pig prick rat retard scum shit shithead slut stupid trash twat
+    useless vermin wanker whore worthless
+    arschloch blödmann depp dreckskerl dumm dummkopf hurensohn idioten miststück schlampe schwein
+    trottel versager vollidiot wichser
+    abruti bouffon bête con conne connard connasse crétin débile enculé imbécile merde ordure
+    pute salaud salope
+    cabrón estúpida estúpido gilipollas hijoputa idiota imbécil inútil mierda pendejo puta tonto
 """.split())
 YOU = frozenset("you your yours yourself u ur du dich dein deine ihr tu tú te usted vous toi".split())
 NEAR = 5
@@ -85,14 +89,18 @@ def features(text: Column, lexicon: frozenset[str] = INSULTS,
     return array_to_vector(measure(F.coalesce(text, F.lit(""))))
 
 
-def typical_words(texts: DataFrame) -> frozenset[str]:
-    """Words that set toxic documents apart, from rows with ``text`` and ``label``."""
+def typical_words(texts: DataFrame, most: int = MOST_WORDS) -> frozenset[str]:
+    """Words that set toxic documents apart, from rows with ``text`` and ``label``.
+
+    Every task that scores texts holds them all, so at most ``most`` are kept,
+    those in most toxic documents first.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
     counts = (texts.select("label", F.explode(words).alias("word")).groupBy("word")
               .agg(F.sum("label").alias("toxic"), F.count("*").alias("documents")))
     found = (counts.where((F.col("toxic") >= LEAST_TOXIC)
                           & (F.col("toxic") >= LEAST_SHARE * F.col("documents")))
-             .orderBy(F.desc("toxic"), "word").limit(MOST_WORDS))
+             .orderBy(F.desc("toxic"), "word").limit(most))
     return frozenset(r["word"] for r in found.collect())
 
 
@@ -115,14 +123,15 @@ class ToxicityModel:
             "score", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "calibrated")))
 
 
-def fit(docs: DataFrame, labels: DataFrame,
-        lexicon: frozenset[str] = INSULTS) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, lexicon: frozenset[str] = INSULTS,
+        most_words: int = MOST_WORDS) -> ToxicityModel:
     """Fit on documents (``doc_id``, ``text``) with labels (``doc_id``, ``label`` 0 or 1).
 
     At most about ``TRAINING_ROWS`` labels are used, chosen by the hash of
     their id: two thirds for the trees, the rest for the calibration. Here
     the typical words of each third come from the other two, so that no
-    document is measured by words that it taught itself. That many labels are
+    document is measured by words that it taught itself; at most ``most_words``
+    are kept. That many labels are
     broadcast, so only the sampled texts are looked at and none is shuffled.
     With no labelled document for the trees or the calibration the model
     scores every document 0.
@@ -135,7 +144,7 @@ def fit(docs: DataFrame, labels: DataFrame,
                    .select((turn % 3).alias("third"), "label", "text"), "toxicity-texts")
     thirds = [texts.where(F.col("third") == k).select(
         "third", "label", features(F.col("text"), lexicon,
-                                   typical_words(texts.where(F.col("third") != k))).alias("features"))
+                                   typical_words(texts.where(F.col("third") != k), most_words)).alias("features"))
         for k in range(3)]
     sample = stored(reduce(DataFrame.unionByName, thirds), "toxicity-sample").coalesce(2)
     for_trees, held = sample.where("third > 0"), sample.where("third = 0")
@@ -145,7 +154,7 @@ def fit(docs: DataFrame, labels: DataFrame,
     output = trees.transform(held).withColumn("raw", vector_to_array("probability")[1])
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label",
                                      predictionCol="calibrated").fit(output.select("raw", "label"))
-    return ToxicityModel(trees, calibration, lexicon, typical_words(texts))
+    return ToxicityModel(trees, calibration, lexicon, typical_words(texts, most_words))
 
 
 def scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
