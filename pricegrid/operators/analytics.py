@@ -446,7 +446,9 @@ def hour_coverage(prices: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> Data
                   F.count(F.when(F.col("price").isNull(), 1)).alias("null_prices")))
     dates = (daily.groupBy("series_id").agg(F.min(day).alias("first"), F.max(day).alias("last"))
              .select("series_id", F.explode(F.sequence("first", "last")).alias("price_date")))
-    midnight = lambda d: F.unix_timestamp(F.to_utc_timestamp(d.cast("timestamp"), time_zone))
+    zero = F.lit(0)
+    midnight = lambda d: F.unix_timestamp(F.make_timestamp_ltz(
+        F.year(d), F.month(d), F.day(d), zero, zero, zero, F.lit(time_zone)))
     hours = F.round((midnight(F.date_add(day, 1)) - midnight(day)) / 3600).cast("int")
     count = lambda name: F.coalesce(F.col(name), F.lit(0))
     present = count("hours_present")

@@ -153,7 +153,7 @@ def append_new(spark: SparkSession, tables: str, append_dir: str | None = None)
     return spark.createDataFrame([(n,)], "rows_appended bigint")
 
 
-def create_or_replace(spark: SparkSession, tables: str, replace: bool = True,
+def create_or_replace(spark: SparkSession, tables: str, replace: bool = False,
                       target: str | None = None) -> DataFrame:
     """Create the history table from the valid insert-only batch; replace only on request."""
     table = HistoryTable(spark, target or run_folder(spark, "history"))

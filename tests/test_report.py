@@ -217,14 +217,18 @@ def test_report_section_row_counts(spark, data_root, section, job):
     assert keys == getattr(report_jobs, job)(spark, folder, start, end).count()
 
 
-def test_hour_coverage_on_clock_change_days(spark):
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York"])
+def test_hour_coverage_on_clock_change_days(spark, session_zone):
     spring = [(SERIES, date(2024, 3, 31), h, 10.0) for h in range(24) if h != 2]
     autumn = [(SERIES, date(2024, 10, 27), h, 10.0) for h in range(24)] + \
              [(SERIES, date(2024, 10, 27), 2, None)]
     rows = spark.createDataFrame(spring + autumn,
                                  "series_id string, price_date date, price_hour int, price double")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
     got = {r.price_date: r for r in A.hour_coverage(rows).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert len(got) == 211
+    assert {d for d, r in got.items() if r.expected_hours != 24} == {date(2024, 3, 31), date(2024, 10, 27)}
     s, a, gap = got[date(2024, 3, 31)], got[date(2024, 10, 27)], got[date(2024, 5, 1)]
     assert (s.row_count, s.expected_hours, s.missing_hours, s.repeated_rows) == (23, 23, 0, 0)
     assert (a.row_count, a.expected_hours, a.missing_hours, a.repeated_rows, a.null_prices) == \
