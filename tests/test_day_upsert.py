@@ -122,3 +122,31 @@ def test_history_loads_report_failed_empty_and_repeated_answers(spark, tmp_path,
         2: (None, 1), 3: ("no_values", 0), 4: ("http_error", 0)}
     assert {r.range_start: r.http_status for r in result.skipped.collect()} == {days[2]: 200,
                                                                                 days[3]: 500}
+
+
+def test_each_series_gets_the_load_that_its_history_asks_for(spark, tmp_path):
+    from pricegrid.plans import history_jobs
+
+    # Made-up series: "new" has one stored row, "known" has three, "empty" has none and no answer.
+    day = date(2024, 1, 5)
+    answers = [("new", "backfill", [v(0, 1.0), v(1, 2.0), v(2, 3.0)]), ("new", "daily", [v(3, 4.0)]),
+               ("known", "backfill", [v(7, 5.0), v(8, 6.0)]), ("known", "daily", [v(2, 9.0), v(3, 7.0)])]
+    rows = [(i, series, kind, day, day, datetime(2024, 1, 10, i), 200, body(values))
+            for i, (series, kind, values) in enumerate(answers)]
+    history = [("new", 0), ("known", 0), ("known", 1), ("known", 2)]
+    folder = str(tmp_path)
+    for name, table in {
+        "api_responses": spark.createDataFrame(
+            rows, "response_id bigint, series_id string, request_kind string, range_start date, "
+                  "range_end date, requested_at timestamp_ntz, http_status int, body string"),
+        "price_series": spark.createDataFrame(
+            [(s, 1001, 8741, "insert_only") for s in ("new", "known", "empty")],
+            "series_id string, indicator_id int, geo_id int, write_policy string"),
+        "price_history": spark.createDataFrame(
+            [(s, datetime(2024, 1, 5), h, 9.0, "EUR/MWh") for s, h in history],
+            "series_id string, fecha timestamp_ntz, hora int, precio_kwh double, unidad string"),
+    }.items():
+        table.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    report = history_jobs.sync_history(spark, folder, min_rows=3).collect()
+    assert {r.series_id: (r.stored_rows, r.mode, r.rows_appended) for r in report} == {
+        "new": (1, "initial", 2), "known": (3, "daily", 1), "empty": (0, "initial", 0)}

@@ -87,3 +87,26 @@ def test_run_log_grows_by_one_report_per_run(spark, data_root, tmp_path):
     rows = load_report(spark, folder, log).count()
     assert rows > 0 and load_report(spark, folder, log).count() == rows
     assert spark.read.parquet(log).count() == 2 * rows
+
+
+def test_zone_premium_known_answers(spark):
+    # Zones a and b share an indicator; b is 2 dearer, then 1 cheaper. Zone c stands alone.
+    rows = [("a", DAY, 0, 10.0), ("b", DAY, 0, 12.0), ("a", DAY, 1, 20.0), ("b", DAY, 1, 19.0),
+            ("a", DAY, 2, 50.0), ("b", DAY, 2, None), ("c", DAY, 0, 1.0)]
+    catalog = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2)], "series_id string, indicator_id int")
+    got = {r.series_id: (r.hours, r.avg_premium, r.cheaper_pct, round(r.correlation, 6))
+           for r in planning.zone_premium(spark.createDataFrame(rows, PRICES), catalog).collect()}
+    assert got == {"a": (2, -0.5, 50.0, 1.0), "b": (2, 0.5, 50.0, 1.0)}
+
+
+def test_plan_refetch_known_answers(spark):
+    # Published from 29 March to 3 April 2024: one whole day and two hours of another are missing.
+    days = [date(2024, 3, 29) + timedelta(days=d) for d in range(6)]
+    rows = [("a", d, h, 1.0) for d in days for h in range(24)
+            if d != days[1] and not (d == days[2] and h == 2) and not (d == days[4] and h in (5, 6))]
+    catalog = spark.createDataFrame([("a", days[0], None), ("b", days[4], days[5])],
+                                    "series_id string, active_from date, active_to date")
+    got = planning.plan_refetch(spark.createDataFrame(rows, PRICES), catalog, days[-1], range_days=1)
+    assert sorted((r.series_id, r.range_start, r.range_end, r.missing_hours) for r in got.collect()) == [
+        ("a", days[1], days[1], 24), ("a", days[4], days[4], 2),
+        ("b", days[4], days[4], 24), ("b", days[5], days[5], 24)]
