@@ -103,9 +103,14 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block verdict of each page's URL."""
     pages = read_table(spark, tables, "pages")
+    return url_filter.judge(pages, URL_RULES, url_filter.fit(labelled_urls(pages)))
+
+
+def labelled_urls(pages: DataFrame) -> DataFrame:
+    """URLs with the verdict of their rule as label, or that of the host's words without a rule."""
     url = F.col("url")
-    model = url_filter.fit(pages.select("url", url_filter.label_by_words(url).alias("label")))
-    return url_filter.judge(pages, URL_RULES, model)
+    return pages.select("url", F.coalesce(url_filter.label_by_rules(url, URL_RULES),
+                                          url_filter.label_by_words(url)).alias("label"))
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
