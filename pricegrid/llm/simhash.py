@@ -7,11 +7,16 @@ comparing all pairs: the fingerprint is cut into so few segments that in one
 of them two linked fingerprints differ by at most one bit. Every segment is
 indexed as it is and with each of its bits left out in turn, and an equality
 join on these signatures finds the pairs, whose distance is then verified.
+
+One segment has about 21 bits for a distance of four. Billions of fingerprints
+would share each such key with thousands of others, so for them two or three
+segments of a finer cut make one key of up to 32 bits. The links are the same.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +29,8 @@ from pricegrid.llm.components import connected_components
 
 SEED = 42
 _WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
+# Fingerprints that may share a signature on average before keys get longer.
+SHARING = 128
 _SLICE = 1 << 16  # hashes counted at once, which bounds the memory for long texts
 
 
@@ -60,40 +67,58 @@ def fingerprint(text: Column, words_per_shingle: int) -> Column:
     return simhash(F.coalesce(text, F.lit("")))
 
 
-def segments(distance: int) -> list[tuple[int, int]]:
-    """First bit and width of the fewest segments, one of which differs by at most one bit."""
-    count = distance // 2 + 1
+def keys(distance: int, together: int) -> list[int]:
+    """Bit masks of the keys, one of which differs by at most one bit between linked fingerprints.
+
+    Each mask joins ``together`` segments of the coarsest cut that allows this.
+    With one segment, half of the differing bits may meet in each other one.
+    With more, each differing bit can spoil one segment, and one spoilt
+    segment may be in the key.
+    """
+    count = distance // 2 + 1 if together == 1 else distance + together - 1
     cuts = [64 * k // count for k in range(count + 1)]
-    return [(lo, hi - lo) for lo, hi in zip(cuts, cuts[1:], strict=False)]
+    parts = [(1 << hi) - (1 << lo) for lo, hi in zip(cuts, cuts[1:], strict=False)]
+    return [sum(chosen) for chosen in combinations(parts, together)]
+
+
+def segments_together(prints: int, distance: int) -> int:
+    """How many segments make one key, so that few of this many fingerprints share it."""
+    for together in (1, 2):
+        if prints >> min(mask.bit_count() for mask in keys(distance, together)) < SHARING:
+            return together
+    return 3
 
 
-def _signatures(prints: DataFrame, distance: int, bit: int) -> DataFrame:
+def _signatures(prints: DataFrame, masks: list[int], bit: int) -> DataFrame:
     """Signatures of one side of the join.
 
-    Bit numbers up to 63 stand for a segment without that bit and those from
-    64 for a whole segment. Of two segments that differ in one bit only, one
-    has that bit set and the other has not, so each side lists only the
-    signatures whose left-out bit has its own value.
+    ``left_out`` is the number of the mask times 65 plus the left-out bit, or
+    plus 64 for a whole key. Of two keys that differ in one bit only, one has
+    that bit set and the other has not, so each side lists only the signatures
+    whose left-out bit has its own value.
     """
-    keys = []
-    for number, (low, width) in enumerate(segments(distance)):
-        part = f"(shiftrightunsigned(print, {low}) & {(1 << width) - 1 if width < 64 else -1}L)"
-        keys.append(f"array(struct({64 + number} as left_out, {part} as rest))")
-        keys.append(f"transform(filter(sequence(0, {width - 1}), i -> getbit({part}, i) = {bit}), "
-                    f"i -> struct(i + {low} as left_out, {part} & ~shiftleft(1L, i) as rest))")
-    return prints.selectExpr("print", "node", f"inline(concat({', '.join(keys)}))")
+    found = []
+    for number, mask in enumerate(masks):
+        part = f"(print & {mask - (mask >> 63 << 64)}L)"
+        bits = ", ".join(str(k) for k in range(64) if mask >> k & 1)
+        found.append(f"array(struct({65 * number + 64} as left_out, {part} as rest))")
+        found.append(f"transform(filter(array({bits}), i -> getbit(print, i) = {bit}), "
+                     f"i -> struct(i + {65 * number} as left_out, {part} & ~shiftleft(1L, i) as rest))")
+    return prints.selectExpr("print", "node", f"inline(concat({', '.join(found)}))")
 
 
-def links(prints: DataFrame, distance: int) -> DataFrame:
+def links(prints: DataFrame, distance: int, together: int = 1) -> DataFrame:
     """Pairs of fingerprints that differ in 1 to ``distance`` bits.
 
     ``prints`` has one row for each different fingerprint: ``print`` and
     ``node``. The distance is part of the join condition, so that only real
-    links leave the join.
+    links leave the join. ``together`` segments make one key; it changes the
+    work, not the pairs.
     """
-    a, b = (_signatures(prints, distance, bit).alias(side) for bit, side in ((0, "a"), (1, "b")))
+    masks = keys(distance, together)
+    a, b = (_signatures(prints, masks, bit).alias(side) for bit, side in ((0, "a"), (1, "b")))
     return (a.join(b, F.expr("a.left_out = b.left_out and a.rest = b.rest and "
-                             "(a.left_out < 64 or a.print < b.print) and "
+                             "(a.left_out % 65 < 64 or a.print < b.print) and "
                              f"bit_count(a.print ^ b.print) <= {distance}"))
             .selectExpr("a.node as a", "b.node as b").distinct())
 
@@ -112,7 +137,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                 fingerprint(named(text_col), words_per_shingle).alias("print")),
                     "fingerprints")
     nodes = stored(prints.groupBy("print").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
-    found = connected_components(links(nodes, distance))
+    together = segments_together(nodes.count(), distance)
+    found = connected_components(links(nodes, distance, together))
     groups = stored(nodes.join(found, "node", "left")
                     .select("print", F.coalesce("component", "node").alias("component_id")),
                     "fingerprint-groups")

@@ -97,15 +97,16 @@ def test_near_groups(docs):
     assert left.columns == docs.columns
 
 
-@pytest.mark.parametrize("distance", [1, 4, 5])
-def test_links_are_all_close_pairs(spark, distance):
+@pytest.mark.parametrize(("distance", "together"), [(0, 1), (1, 1), (4, 1), (5, 1), (4, 2), (4, 3),
+                                                    (3, 2)])
+def test_links_are_all_close_pairs(spark, distance, together):
     random = np.random.default_rng(3)
     base = random.integers(0, 2**63, 30, dtype=np.uint64)
     prints = {int(b) ^ sum(1 << int(k) for k in random.choice(64, n, replace=False))
               for b in base for n in (0, 1, 2, 3, 4, 6)}
     nodes = {n: np.uint64(p).astype(np.int64).item() for n, p in enumerate(prints)}
     frame = spark.createDataFrame([(p, n) for n, p in nodes.items()], "print long, node long")
-    got = {tuple(sorted(r)) for r in simhash.links(frame, distance).collect()}
+    got = {tuple(sorted(r)) for r in simhash.links(frame, distance, together).collect()}
     unsigned = dict(enumerate(prints))
     assert got == {(a, b) for a, b in itertools.combinations(unsigned, 2)
                    if (unsigned[a] ^ unsigned[b]).bit_count() <= distance}
@@ -254,3 +255,9 @@ def test_empty_tables(spark, odd_docs):
 def test_packed_job_has_checksums(spark, data_root):
     rows = jobs.packed_sequences(spark, os.path.join(data_root, "sf0.001")).collect()
     assert rows and all(0 <= r["ids_crc32"] < 2**32 for r in rows)
+
+
+def test_keys_get_longer_with_the_number_of_fingerprints():
+    chosen = [simhash.segments_together(n, 4) for n in (0, 10**6, 10**9, 10**11)]
+    assert chosen == [1, 1, 2, 3]
+    assert [len(simhash.keys(4, t)) for t in (1, 2, 3)] == [3, 10, 20]
