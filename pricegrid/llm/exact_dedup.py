@@ -23,7 +23,7 @@ from pricegrid.llm.common import BLANKS, free_name, named, stored
 # comparison, which changes the work but not the result.
 BITS_PER_TEXT = 12
 LEAST_BITS, MOST_BITS = 1 << 20, 1 << 29
-_BLOCK = 1 << 13  # bytes of the filter that travel as one row
+_BLOCK = 1 << 13  # bytes of the filter that travel as one row, at most
 
 
 def normalised(text: Column) -> Column:
@@ -53,6 +53,28 @@ def _put(filter_: np.ndarray, places: np.ndarray) -> None:
                      np.uint8(1) << (places & np.uint64(7)).astype(np.uint8).ravel())
 
 
+def _packed(block: np.ndarray) -> bytes:
+    """A block as the two-byte positions of its set bits where these are shorter.
+
+    One task sets few bits of a large filter, so what it sends grows with its
+    texts and not with the filter.
+    """
+    used = np.flatnonzero(block)
+    if len(used) < _BLOCK // 2:
+        byte, bit = np.nonzero(np.unpackbits(block[used, None], axis=1, bitorder="little"))
+        if 2 * len(byte) < _BLOCK:
+            return (used[byte] * 8 + bit).astype("<u2").tobytes()
+    return block.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    if len(packed) == _BLOCK:
+        return np.frombuffer(packed, np.uint8).copy()
+    bits = np.zeros(8 * _BLOCK, np.uint8)
+    bits[np.frombuffer(packed, "<u2")] = 1
+    return np.packbits(bits, bitorder="little")
+
+
 def _filters_of_partition(bits: int):
     def run(batches):
         seen, again = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
@@ -66,8 +88,8 @@ def _filters_of_partition(bits: int):
             if seen[at:at + _BLOCK].any():
                 yield pa.RecordBatch.from_pydict({
                     "block": pa.array([at // _BLOCK], pa.int32()),
-                    "seen": [seen[at:at + _BLOCK].tobytes()],
-                    "again": [again[at:at + _BLOCK].tobytes()]})
+                    "seen": [_packed(seen[at:at + _BLOCK])],
+                    "again": [_packed(again[at:at + _BLOCK])]})
     return run
 
 
@@ -76,13 +98,13 @@ def _merge_blocks(batches):
     merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
         for row in batch.to_pylist():
-            seen, again = (np.frombuffer(row[k], np.uint8) for k in ("seen", "again"))
+            seen, again = (_unpacked(row[k]) for k in ("seen", "again"))
             if row["block"] in merged:
                 s, a = merged[row["block"]]
                 a |= again | (s & seen)
                 s |= seen
             else:
-                merged[row["block"]] = seen.copy(), again.copy()
+                merged[row["block"]] = seen, again
     for block, (_, again) in merged.items():
         if again.any():
             yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()),

@@ -67,6 +67,16 @@ def test_bloom_filters_find_every_repeated_hash(spark):
     assert sum(r["maybe"] for r in rows if times[r["hash"]] == 1) < 2_000
 
 
+@pytest.mark.parametrize("bits", [0, 1, 300, 4095, 4096, 30_000, 65_536])
+def test_filter_blocks_come_back_whole(bits):
+    block = np.zeros(65_536, np.uint8)
+    block[np.random.default_rng(1).choice(65_536, bits, replace=False)] = 1
+    block = np.packbits(block)
+    sent = exact_dedup._packed(block)
+    assert len(sent) == min(2 * bits, 8192)
+    assert (exact_dedup._unpacked(sent) == block).all()
+
+
 def brute_fingerprint(text):
     text = "".join(c.lower() if c.isascii() else c for c in text)
     words = re.findall(WORD, text)
