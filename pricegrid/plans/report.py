@@ -37,7 +37,11 @@ from pricegrid.session import checkpoint_root
 
 @dataclass
 class MarketReport:
-    """Every figure of the report, one DataFrame each."""
+    """Every figure of the report, one DataFrame each.
+
+    ``shared`` are the persisted frames that the figures are computed from;
+    :meth:`release` frees them when the figures have been read.
+    """
 
     kpis: DataFrame
     exceedance: DataFrame
@@ -57,9 +61,14 @@ class MarketReport:
     worst_risk_hour: DataFrame
     insights: DataFrame
     recommendations: DataFrame
+    shared: tuple[DataFrame, ...] = ()
 
     def figures(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {f.name: getattr(self, f.name) for f in fields(self) if f.name != "shared"}
+
+    def release(self) -> None:
+        for frame in self.shared:
+            frame.unpersist()
 
     def long(self) -> DataFrame:
         """All figures stacked: one row per series, section, item and position."""
@@ -170,8 +179,8 @@ def build_report(rows: DataFrame, period: Period, threshold: float = DEFAULT_THR
 
     Grouped passes over the rows: per series, per series and hour of day,
     per series and day, and per series and distinct price (histogram and
-    exact percentiles). The small per-series and per-hour results are persisted and
-    every figure is a projection or a second-level aggregate of them.
+    exact percentiles). Their results are persisted, and every figure is a
+    projection or a second-level aggregate of them.
     """
     cur = A.in_period(rows, period)
     s = series_figures(rows, period, threshold).persist(StorageLevel.MEMORY_AND_DISK)
@@ -213,7 +222,7 @@ def build_report(rows: DataFrame, period: Period, threshold: float = DEFAULT_THR
                      .select("series_id", F.col("_max.hour").alias("max_hour"),
                              F.col("_max.avg").alias("max_avg"), F.col("_min.hour").alias("min_hour"),
                              F.col("_min.avg").alias("min_avg")))
-    counts = A.price_counts(cur)
+    counts = A.price_counts(cur).persist(StorageLevel.MEMORY_AND_DISK)
     return MarketReport(
         kpis=s.select("series_id", "avg_price", "max_price", "min_price", "std_price",
                       "row_count", "priced_rows"),
@@ -246,6 +255,7 @@ def build_report(rows: DataFrame, period: Period, threshold: float = DEFAULT_THR
                             spread_pct, bands),
         recommendations=R.recommendations_from(
             s.where(F.col("dearest_band").isNotNull()), bands),
+        shared=(s, hourly, counts),
     )
 
 
@@ -253,14 +263,16 @@ def market_report(spark: SparkSession, tables: str, start=None, end=None,
                   threshold: float = DEFAULT_THRESHOLD, bands: bool = True) -> DataFrame:
     """Every figure of the price-risk report for all series, as one long table.
 
-    The period slice is persisted while the figures are computed and released
-    afterwards; the finished report, a few hundred rows for each series, lies
+    The period slice and the grouped results are persisted while the figures are
+    computed and released afterwards; the finished report, a few hundred rows for each series, lies
     in the checkpoint folder.
     """
     period = resolve_period(spark, tables, start, end)
     rows = history_for(spark, tables, period, period.previous()).persist(
         StorageLevel.MEMORY_AND_DISK)
     checkpoint_root(spark)
-    finished = build_report(rows, period, threshold, bands=bands).long().checkpoint(eager=True)
+    report = build_report(rows, period, threshold, bands=bands)
+    finished = report.long().checkpoint(eager=True)
+    report.release()
     rows.unpersist()
     return finished

@@ -142,7 +142,9 @@ def test_value_labels(spark, tables):
 
 
 def test_market_report_holds_every_section(spark, tables):
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
     long = report.market_report(spark, tables, START, END)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= held
     sections = {r.section for r in long.select("section").distinct().collect()}
     assert {"kpis", "bands", "percentiles", "histogram", "insights",
             "recommendations", "hourly_risk", "weekday"} <= sections
