@@ -117,7 +117,9 @@ def links(prints: DataFrame, distance: int, together: int = 1) -> DataFrame:
     """
     masks = keys(distance, together)
     a, b = (_signatures(prints, masks, bit).alias(side) for bit, side in ((0, "a"), (1, "b")))
-    return (a.join(b, F.expr("a.left_out = b.left_out and a.rest = b.rest and "
+    # Spark takes the signatures, dozens for each fingerprint, to be as small as the
+    # fingerprints. Without the hint it would gather and broadcast them.
+    return (a.join(b.hint("merge"), F.expr("a.left_out = b.left_out and a.rest = b.rest and "
                              "(a.left_out % 65 < 64 or a.print < b.print) and "
                              f"bit_count(a.print ^ b.print) <= {distance}"))
             .selectExpr("a.node as a", "b.node as b").distinct())

@@ -122,6 +122,14 @@ def test_links_are_all_close_pairs(spark, distance, together):
                    if (unsigned[a] ^ unsigned[b]).bit_count() <= distance}
 
 
+def test_signatures_are_not_broadcast(spark):
+    # Made-up fingerprints: so few that Spark would broadcast them if it could choose.
+    prints = spark.range(1000).selectExpr("xxhash64(id) as print", "id as node")
+    plan = simhash.links(prints, distance=4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 580)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in connected_components(
