@@ -10,6 +10,7 @@ removed.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,9 +23,16 @@ from pricegrid.sources.store import delete_folder, list_folder, mark_complete, m
 
 # Changes after which they are folded into the stored months.
 FOLD_AFTER = 16
+# Rows that one task sorts for a join on their key, which take some dozens of megabytes.
+ROWS_PER_TASK = 100_000
 _WHOLE, _MONTHS, _CHANGES = "whole", "months", "changes"
 
 
+def tasks_for(rows: int) -> int:
+    """How many tasks should share so many rows, so that none grows with their number."""
+    return max(1, math.ceil(rows / ROWS_PER_TASK))
+
+
 @dataclass
 class Content:
     """Where a table's rows are: a folder for each month, and the changes after them."""
@@ -50,6 +58,8 @@ class ChangeStore:
         self.initial, self.fold_after = initial, fold_after
         # The folders of each complete version, which never change, by part.
         self._known: dict[str, dict[str, list[str]]] = {}
+        # The rows of each folder by month, counted when first needed.
+        self._counts: dict[str, dict[str, int]] = {}
         # Folders this object wrote, and those of them that the last fold replaced.
         self._written: set[str] = set()
         self._replaced: set[str] = set()
@@ -95,7 +105,7 @@ class ChangeStore:
              pending: str | None = None) -> DataFrame:
         """The current rows of a table, of some months only if given."""
         content, key, month = self.content(table, pending), self.keys[table], month_of(self.date_col)
-        base = self.initial[table].where(F.lit(False) if content.whole else ~month.isin(*content.months))
+        base = self._base(table, content)
         if months is not None:
             # The bounds on the date itself reach the scan.
             first, last = (F.lit(f"{m}-01").cast("date") for m in (min(months), max(months)))
@@ -109,12 +119,40 @@ class ChangeStore:
         changes = self._scan(content.changes)
         if months is not None:
             changes = changes.where(month.isin(*months))
+        tasks = tasks_for(self.row_count(table, months, pending))
         rest = [c for c in changes.columns if c not in (*key, "version")]
-        latest = (changes.groupBy(*key).agg(F.max_by(F.struct(*rest), "version").alias("latest"))
+        latest = (changes.repartition(tasks, *key)
+                  .groupBy(*key).agg(F.max_by(F.struct(*rest), "version").alias("latest"))
                   .select(*key, "latest.*"))
-        return (base.join(latest.select(*key), key, "left_anti")
+        # Sorted keys take little room in files and much in memory, so Spark would broadcast
+        # millions of them without the hint.
+        return (base.repartition(tasks, *key)
+                .join(latest.select(*key).hint("merge"), key, "left_anti")
                 .unionByName(latest, allowMissingColumns=True))
 
+    def _base(self, table: str, content: Content) -> DataFrame:
+        """The initial rows that still count: those of months that the store has not written."""
+        written = month_of(self.date_col).isin(*content.months)
+        return self.initial[table].where(F.lit(False) if content.whole else ~written)
+
+    def row_count(self, table: str, months: list[str] | None = None,
+                  pending: str | None = None) -> int:
+        """How many rows :meth:`read` goes through, replaced ones included.
+
+        Each folder is counted once, by month, as it never changes.
+        """
+        content = self.content(table, pending)
+        parts = {f: self._scan([f]) for f in (*content.months.values(), *content.changes)
+                 if f not in self._counts}
+        start = f"{table} before {sorted(content.months)}, {content.whole}"
+        if start not in self._counts:
+            parts[start] = self._base(table, content)
+        for name, rows in parts.items():
+            found = rows.groupBy(month_of(self.date_col).alias("m")).count().collect()
+            self._counts[name] = {r["m"]: r["count"] for r in found}
+        return sum(n for name in (start, *content.months.values(), *content.changes)
+                   for m, n in self._counts[name].items() if months is None or m in months)
+
     def _scan(self, folders: list[str]) -> DataFrame:
         return self.spark.read.option("basePath", self.path).parquet(*folders).drop("part")
 

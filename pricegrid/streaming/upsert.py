@@ -26,6 +26,7 @@ from pricegrid.plans.load_jobs import PRICES, price_store, upsert_batch
 from pricegrid.schemas import KEY, PRICE_DECIMAL, PRICE_SERIES, UPSERT
 from pricegrid.session import run_folder
 from pricegrid.sources import tables as TB
+from pricegrid.sources.change_store import tasks_for
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -73,8 +74,12 @@ class UpsertSink:
             "source_seq", F.lit(None).cast("bigint"))
 
     def apply(self, valid: DataFrame, now) -> None:
-        upsert_batch(self.store, M.dedup_hours(valid.select(*KEY, "seq", "price", "unit")), now,
-                     merge=merge_latest)
+        # Each task gets a limited number of rows, which a file may exceed, and they are
+        # deduplicated once for all that the merge does with them.
+        rows = valid.select(*KEY, "seq", "price", "unit").repartition(tasks_for(valid.count()), *KEY)
+        latest = run_folder(self.store.spark, "latest_prices")
+        M.dedup_hours(rows).write.parquet(latest)
+        upsert_batch(self.store, self.store.spark.read.parquet(latest), now, merge=merge_latest)
 
     def prices(self) -> DataFrame:
         return self.store.read(PRICES).select(*KEY, "price", "unit", "created_at")

@@ -1,11 +1,12 @@
 """Physical plans: pruned scans, no Python outside the fetcher, month pruning."""
 
 import os
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pricegrid.operators import merge
 from pricegrid.plans import load_jobs, report_jobs, store_jobs
 from pricegrid.plans.common import touched_spans
+from pricegrid.sources import change_store
 
 
 def plan_of(df) -> str:
@@ -113,3 +114,21 @@ def test_read_table_prunes_and_filters(spark, data_root):
     read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "unidad" not in read_schema and "fecha_creacion" not in read_schema
     assert df.columns == ["series_id", "price"] and df.count() > 0
+
+
+def days_of_prices(days):
+    return [("1", date(2024, 1, 1) + timedelta(days=d), h) for d in range(days) for h in range(24)]
+
+
+def test_upsert_tasks_follow_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_store, "ROWS_PER_TASK", 24)
+    batch = spark.createDataFrame(days_of_prices(28), "series_id string, price_date date, price_hour int")
+    batch = batch.selectExpr("*", "double(price_hour) as price", "'EUR/MWh' as unit")
+    store = load_jobs.price_store(spark, str(tmp_path / "store"))
+    load_jobs.upsert_batch(store, batch, datetime(2024, 3, 1))
+    [changes] = store.content(load_jobs.PRICES).changes
+    files = spark.read.parquet(changes).groupBy("_metadata.file_path").count().collect()
+    assert len(files) > 20 and max(r["count"] for r in files) < 72
+    prices = store.read(load_jobs.PRICES)
+    assert "BroadcastHashJoin" not in plan_of(prices)
+    assert prices.count() == 28 * 24
