@@ -28,6 +28,7 @@ from pricegrid.plans.common import touched_spans
 from pricegrid.schemas import HISTORY_SCHEMA, INSERT_ONLY, KEY, PRICE_HISTORY, PRICE_SERIES
 from pricegrid.session import run_folder
 from pricegrid.sources import tables as TB
+from pricegrid.sources.change_store import tasks_for
 from pricegrid.sources.store import path_exists, to_history_rows
 
 RESPONSE_SCHEMA = T.StructType([
@@ -109,7 +110,11 @@ def new_rows_of_batch(responses: DataFrame, catalog: DataFrame, sink: AppendSink
     staged = os.path.join(sink.appends + "_staged", f"batch={batch_id}")
     N.normalize_responses(kept, catalog, keep=["requested_at"]).write.mode("overwrite").parquet(staged)
     rows = sink.spark.read.parquet(staged)
-    fresh = M.new_rows_by_hours(rows, sink.stored_hours(rows, excluding_batch=batch_id))
+    # The number of tasks follows the rows. Dealt by day, they need no other shuffle below,
+    # and the hint keeps Spark from broadcasting the stored hours, whose files are small.
+    tasks, day = tasks_for(rows.count()), ["series_id", "price_date"]
+    stored = sink.stored_hours(rows, excluding_batch=batch_id).repartition(tasks, *day)
+    fresh = M.new_rows_by_hours(rows.repartition(tasks, *day), stored.hint("merge"))
     return M.first_carrier_rows(fresh, ["requested_at", "response_id"])
 
 

@@ -1,12 +1,16 @@
 """Physical plans: pruned scans, no Python outside the fetcher, month pruning."""
 
+import json
 import os
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from pricegrid.operators import merge
 from pricegrid.plans import load_jobs, report_jobs, store_jobs
 from pricegrid.plans.common import touched_spans
 from pricegrid.sources import change_store
+from pricegrid.streaming import append
 
 
 def plan_of(df) -> str:
@@ -132,3 +136,21 @@ def test_upsert_tasks_follow_the_rows(spark, tmp_path, monkeypatch):
     prices = store.read(load_jobs.PRICES)
     assert "BroadcastHashJoin" not in plan_of(prices)
     assert prices.count() == 28 * 24
+
+
+def test_streaming_append_tasks_follow_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_store, "ROWS_PER_TASK", 24)
+    spark.createDataFrame([("1", datetime(2024, 1, 1), 0, 1.0, "EUR/MWh")],
+                          "series_id string, fecha timestamp_ntz, hora int, precio_kwh double, unidad string"
+                          ).write.parquet(str(tmp_path / "history"))
+    # The answer is made up for the test.
+    values = [{"value": h, "datetime": f"{d}T{h:02}:00:00"} for _, d, h in days_of_prices(100)]
+    responses = spark.createDataFrame(
+        [(1, "1", "daily", None, None, datetime(2024, 6, 1), 200, json.dumps({"indicator": {"values": values}}))],
+        append.RESPONSE_SCHEMA)
+    catalog = spark.createDataFrame([("1", 8741, "insert_only")], "series_id string, geo_id int, write_policy string")
+    sink = append.AppendSink(spark, str(tmp_path / "history"), str(tmp_path / "stream"))
+    rows = append.new_rows_of_batch(responses, catalog, sink, 0)
+    assert "BroadcastHashJoin" not in plan_of(rows)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 40
+    assert rows.count() == 100 * 24 - 1
